@@ -94,7 +94,7 @@ def midnight(date_text: Column | str) -> Column:
 
 def at_time(date_text: Column | str, time_us: Column | str) -> Column:
     """Timestamp (no zone) of a ``YYYYMMDD`` day plus microseconds of day."""
-    return F.timestampadd("MICROSECOND", _col(time_us), midnight(date_text))
+    return F.timestamp_add("MICROSECOND", _col(time_us), midnight(date_text))
 
 
 def minute_floor_us(time_us: Column | str) -> Column:

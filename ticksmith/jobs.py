@@ -1,42 +1,309 @@
 """Jobs over a data folder: each reads the stored tables it needs and returns a DataFrame.
 
 Every function here takes ``(spark, folder)``, where ``folder`` holds one
-Parquet dataset per table, and returns the plan without running it.
+Parquet dataset per table (``option_ticks``, ``feed_lines``,
+``symbol_lists``, ``fetch_requests``), and returns the plan without running
+it, except for the jobs that write (stored tables, report files, streams):
+those write below the session's ``spark.checkpoint.dir`` and return what
+they wrote, read back.
 """
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ticksmith.functions.scalars import clock_text
+from ticksmith.operators import prep, streams
+from ticksmith.plans import count, equity, index, mbm, nbbo, runner, turning
+from ticksmith.session import checkpoint_dir
+from ticksmith.sources import feed, requests, sinks, tables, whitelist
+from ticksmith.streaming import count_stream, feed_stream
+
+
+def _ticks(spark: SparkSession, folder: str) -> DataFrame:
+    return tables.option_ticks(spark, folder)
 
-from ticksmith.operators import prep
-from ticksmith.plans import count
-from ticksmith.sources import tables
 
+def _prepared(spark: SparkSession, folder: str) -> DataFrame:
+    return prep.prepare(_ticks(spark, folder))
 
-def prepared(spark: SparkSession, folder: str) -> DataFrame:
-    return prep.prepare(tables.option_ticks(spark, folder))
 
+def _work_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder for one run of a writing job, below the shared checkpoint folder."""
+    return os.path.join(checkpoint_dir(spark), "ticksmith", f"{name}-{uuid.uuid4().hex}")
+
+
+# Typed ticks and quality ---------------------------------------------------
 
 def prep_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed tick table in the quote layout."""
-    return prepared(spark, folder)
+    """Typed tick table in the quote layout, repeats counted once, unreadable rows left out."""
+    return _prepared(spark, folder)
 
 
 def tick_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Row, repeat, type, unreadable and pre-open counts per contract and day."""
-    return prep.tick_quality_summary(tables.option_ticks(spark, folder))
+    return prep.tick_quality_summary(_ticks(spark, folder))
+
+
+def convert_time(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct raw tick time with its clock text."""
+    times = _ticks(spark, folder).select("c2").distinct()
+    return times.select("c2", clock_text(F.col("c2")).alias("clock"))
+
+
+# Stream views ---------------------------------------------------------------
+
+def quote_ordinal(spark: SparkSession, folder: str) -> DataFrame:
+    """Quotes so far at every tick of a contract's day."""
+    return streams.quote_ordinal(_prepared(spark, folder))
+
+
+def tick_row_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Position and quotes so far within each exchange of a contract's day."""
+    return streams.tick_row_index(_prepared(spark, folder))
+
 
+def ffill_quotes(spark: SparkSession, folder: str) -> DataFrame:
+    """Prepared ticks with missing exchange and condition carried forward."""
+    return streams.ffill_quotes(_prepared(spark, folder))
+
+
+def quote_dwell(spark: SparkSession, folder: str) -> DataFrame:
+    """Time until the next non-trade tick."""
+    return streams.quote_dwell(_prepared(spark, folder))
+
+
+def quote_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Each quote with the next quote of its contract's day."""
+    return streams.quote_pairs(_prepared(spark, folder))
+
+
+def ticks_head_tail(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last five ticks of every contract's day."""
+    return streams.ticks_head_tail(_prepared(spark, folder), 5)
+
+
+def trade_side(spark: SparkSession, folder: str) -> DataFrame:
+    """Trades against the midpoint of the quote before them."""
+    return streams.trade_side(_prepared(spark, folder))
+
+
+# Count report -----------------------------------------------------------------
 
 def count_cc(spark: SparkSession, folder: str) -> DataFrame:
     """The count report over all contracts and days."""
-    return count.count_cc(prepared(spark, folder))
+    return count.count_cc(_prepared(spark, folder))
 
 
 def condition_counts_long(spark: SparkSession, folder: str) -> DataFrame:
     """Quotes per contract, day and condition value."""
-    return count.condition_counts_long(prepared(spark, folder))
+    return count.condition_counts_long(_prepared(spark, folder))
 
 
 def underlying_condition_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The count report rolled up to underlying and day."""
-    return count.underlying_condition_counts(prepared(spark, folder))
+    return count.underlying_condition_counts(_prepared(spark, folder))
+
+
+def condition_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The count report kept by a stream over the tick table, read back after it caught up."""
+    work = _work_dir(spark, "condition-counts")
+    result = os.path.join(work, "counts")
+    count_stream.count_stream(spark, folder, result, os.path.join(work, "checkpoint"),
+                              file_pattern="option_ticks.parquet")
+    return count_stream.read_counts(spark, result)
+
+
+# Turning report -----------------------------------------------------------------
+
+def turning_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Quote pairs where the next quote lifts the bid or lowers the offer."""
+    return turning.turning(_prepared(spark, folder))
+
+
+def turning_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Quotes, pairs and turning pairs per contract and day."""
+    return turning.turning_summary(_prepared(spark, folder))
+
+
+# Minute report ---------------------------------------------------------------------
+
+def stream_minute_span(spark: SparkSession, folder: str) -> DataFrame:
+    """First and last minute with a non-trade tick."""
+    return mbm.stream_minute_span(_prepared(spark, folder))
+
+
+def mbm_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Minute boundaries of the minute report."""
+    return mbm.mbm_grid(_prepared(spark, folder))
+
+
+def minute_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Closing prices and condition time shares per contract and minute."""
+    return mbm.mbm(_prepared(spark, folder))
+
+
+# Best bid and offer -------------------------------------------------------------------
+
+def quote_pivot(spark: SparkSession, folder: str) -> DataFrame:
+    """One quote entry per sequence number and exchange."""
+    return nbbo.quote_pivot(_prepared(spark, folder))
+
+
+def exchange_quote_carry(spark: SparkSession, folder: str) -> DataFrame:
+    """Each exchange's latest quote at every quote step."""
+    return nbbo.exchange_quote_carry(_prepared(spark, folder))
+
+
+def nbbo_exchanges(spark: SparkSession, folder: str) -> DataFrame:
+    """Exchanges quoting each contract's day, in flag order."""
+    return nbbo.nbbo_exchanges(_prepared(spark, folder))
+
+
+def best_bid_offer(spark: SparkSession, folder: str) -> DataFrame:
+    """Best bid and offer after every quote step, with flags of the exchanges at the best."""
+    return nbbo.nbbo(_prepared(spark, folder))
+
+
+# Equity trade report -----------------------------------------------------------------
+
+def equity_scope(spark: SparkSession, folder: str) -> DataFrame:
+    return equity.equity_scope(_prepared(spark, folder))
+
+
+def equity_q1(spark: SparkSession, folder: str) -> DataFrame:
+    return equity.equity_q1(_prepared(spark, folder))
+
+
+def equity_q5(spark: SparkSession, folder: str) -> DataFrame:
+    return equity.equity_q5(_prepared(spark, folder))
+
+
+def equity_q5_nbbo(spark: SparkSession, folder: str) -> DataFrame:
+    return equity.equity_q5_nbbo(_prepared(spark, folder))
+
+
+def equity_context(spark: SparkSession, folder: str) -> DataFrame:
+    return equity.equity_context(_prepared(spark, folder))
+
+
+def trade_fill_check(spark: SparkSession, folder: str) -> DataFrame:
+    return equity.trade_fill_check(_prepared(spark, folder))
+
+
+def equity_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The equity trade report, one wide row per eligible trade."""
+    return equity.equity_report(_prepared(spark, folder))
+
+
+# Index trade report --------------------------------------------------------------------
+
+def index_scope(spark: SparkSession, folder: str) -> DataFrame:
+    return index.index_scope(_ticks(spark, folder))
+
+
+def fill_check(spark: SparkSession, folder: str) -> DataFrame:
+    return index.fill_check(_ticks(spark, folder))
+
+
+def index_match(spark: SparkSession, folder: str) -> DataFrame:
+    return index.index_match(_ticks(spark, folder))
+
+
+def index_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    return index.index_sweep(_ticks(spark, folder))
+
+
+def index_level_start(spark: SparkSession, folder: str) -> DataFrame:
+    return index.index_level_start(_ticks(spark, folder))
+
+
+def index_q2_q4_q5(spark: SparkSession, folder: str) -> DataFrame:
+    return index.index_q2_q4_q5(_ticks(spark, folder))
+
+
+def index_context(spark: SparkSession, folder: str) -> DataFrame:
+    return index.index_context(_ticks(spark, folder))
+
+
+def index_trade_summary(spark: SparkSession, folder: str) -> DataFrame:
+    return index.index_trade_summary(_ticks(spark, folder))
+
+
+def index_report(spark: SparkSession, folder: str) -> DataFrame:
+    """The index trade report, one wide row per I or S trade."""
+    return index.index_report(_ticks(spark, folder))
+
+
+def index_match_rate(spark: SparkSession, folder: str) -> DataFrame:
+    return index.index_match_rate(_ticks(spark, folder))
+
+
+# Ingest -----------------------------------------------------------------------------------
+
+def tick_parse(spark: SparkSession, folder: str) -> DataFrame:
+    """Every non-empty feed line split into fields."""
+    return feed.tick_parse(tables.feed_lines(spark, folder)).drop("line")
+
+
+def feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed records stored as the tick table, then read back from it."""
+    out = os.path.join(_work_dir(spark, "feed-ingest"), "ticks")
+    sinks.write_ticks(feed.feed_records(tables.feed_lines(spark, folder)), out)
+    return sinks.read_ticks(spark, out)
+
+
+def feed_line_quarantine(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed lines that are not stored, with the reason."""
+    return feed.feed_quarantine(tables.feed_lines(spark, folder))
+
+
+def feed_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """The feed ingested by a stream that ran until it caught up, read back from its table."""
+    work = _work_dir(spark, "feed-stream")
+    table = os.path.join(work, "ticks")
+    feed_stream.ingest_feed_stream(
+        spark, folder, table, os.path.join(work, "quarantine"), os.path.join(work, "checkpoint"),
+        file_pattern="feed_lines.parquet",
+    )
+    return feed_stream.read_ingested(spark, table)
+
+
+def fetch_request_validation(spark: SparkSession, folder: str) -> DataFrame:
+    return requests.fetch_request_validation(tables.fetch_requests(spark, folder))
+
+
+def trading_days(spark: SparkSession, folder: str) -> DataFrame:
+    return requests.trading_days(tables.fetch_requests(spark, folder))
+
+
+def ticks_in_trading_days(spark: SparkSession, folder: str) -> DataFrame:
+    return requests.ticks_in_trading_days(_ticks(spark, folder))
+
+
+def fetch_request_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Feed records of every valid request, whitelisted where the request names a list."""
+    return requests.fetch_request_ingest(
+        tables.fetch_requests(spark, folder), tables.feed_lines(spark, folder), tables.symbol_lists(spark, folder)
+    )
+
+
+def whitelist_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    return whitelist.whitelist_normalize(tables.symbol_lists(spark, folder))
+
+
+def whitelist_semi(spark: SparkSession, folder: str) -> DataFrame:
+    return whitelist.whitelist_semi(_ticks(spark, folder), tables.symbol_lists(spark, folder))
+
+
+# Report files ------------------------------------------------------------------------------
+
+def report_runner(spark: SparkSession, folder: str) -> DataFrame:
+    """The count report written as CSV per date and underlying by the runner, read back."""
+    out = os.path.join(_work_dir(spark, "reports"), "count")
+    runner.run(spark, f"{folder.rstrip('/')}/option_ticks.parquet", out, "count")
+    return sinks.read_report_csv(spark, out)

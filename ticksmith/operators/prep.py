@@ -74,7 +74,11 @@ def checked_ticks(ticks: DataFrame) -> DataFrame:
 
 def prepare(ticks: DataFrame) -> DataFrame:
     """The prepared tick table (see the module docstring)."""
-    raw = distinct_ticks(ticks)
+    return prepare_rows(distinct_ticks(ticks))
+
+
+def prepare_rows(raw: DataFrame) -> DataFrame:
+    """Type and re-lay rows that are already free of repeats; unreadable rows are dropped."""
     lay = _layout(raw)
     kept = raw.filter(_problems(lay).isNull())
     lay = _layout(kept)

@@ -21,6 +21,7 @@ shuffle join (with skew splitting) when it is not.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -91,6 +92,69 @@ def _order_exprs(order: Sequence[str], reverse: bool) -> list[Column]:
     return [F.col(c).desc_nulls_last() if reverse else F.col(c).asc_nulls_first() for c in order]
 
 
+@dataclass(frozen=True)
+class Run:
+    """One running value: ``out`` from ``value`` (see :func:`running`)."""
+
+    out: str
+    value: Column
+    how: str = "sum"
+    inclusive: bool = True
+    reverse: bool = False
+
+
+def running_many(
+    df: DataFrame,
+    part: Sequence[str],
+    order: Sequence[str],
+    runs: Sequence[Run],
+    null_safe: bool = False,
+) -> DataFrame:
+    """Add several independent running values in one pass; ``df`` must carry ``_chunk``.
+
+    All values share one window over ``(part, chunk)``, one table of
+    per-chunk summaries and one join back, so a batch costs the same plan
+    depth as a single value.
+    """
+    keys = [*part, CHUNK]
+    order_key = F.struct(*[F.col(c) for c in order])
+    locals_, summaries, carries, finals = [], [], [], []
+    for i, r in enumerate(runs):
+        end = Window.currentRow if r.inclusive else -1
+        w = (
+            Window.partitionBy(*keys)
+            .orderBy(*_order_exprs(order, r.reverse))
+            .rowsBetween(Window.unboundedPreceding, end)
+        )
+        before = (
+            Window.partitionBy(*part)
+            .orderBy(F.col(CHUNK).desc() if r.reverse else F.col(CHUNK).asc())
+            .rowsBetween(Window.unboundedPreceding, -1)
+        )
+        loc, summ, car = f"_loc{i}", f"_sum{i}", f"_car{i}"
+        if r.how == "sum":
+            locals_.append(F.coalesce(F.sum(r.value).over(w), F.lit(0)).alias(loc))
+            summaries.append(F.coalesce(F.sum(r.value), F.lit(0)).alias(summ))
+            carries.append(F.coalesce(F.sum(summ).over(before), F.lit(0)).alias(car))
+            finals.append((r.out, F.col(loc) + F.coalesce(F.col(car), F.lit(0))))
+        elif r.how == "last":
+            pick = F.when(r.value.isNotNull(), order_key)
+            summary = F.min_by(r.value, pick) if r.reverse else F.max_by(r.value, pick)
+            locals_.append(F.last(r.value, ignorenulls=True).over(w).alias(loc))
+            summaries.append(summary.alias(summ))
+            carries.append(F.last(summ, ignorenulls=True).over(before).alias(car))
+            finals.append((r.out, F.coalesce(F.col(loc), F.col(car))))
+        else:
+            raise ValueError(f"unknown running aggregate {r.how!r}")
+
+    win = df.select("*", *locals_)
+    chunks = win.groupBy(*keys).agg(*summaries)
+    chunks = chunks.select(*keys, *carries)
+    joined = join_keys(win, chunks, keys, how="left", null_safe=null_safe)
+    temp = [f"_loc{i}" for i in range(len(runs))] + [f"_car{i}" for i in range(len(runs))]
+    return joined.withColumns(dict(finals)).drop(*temp)
+
+
 def running(
     df: DataFrame,
     part: Sequence[str],
@@ -110,43 +174,7 @@ def running(
     With ``reverse`` the stream is read backwards, so 'last' gives the next
     non-null value after (or at) the row and 'sum' a suffix sum.
     """
-    keys = [*part, CHUNK]
-    end = Window.currentRow if inclusive else -1
-    w = (
-        Window.partitionBy(*keys)
-        .orderBy(*_order_exprs(order, reverse))
-        .rowsBetween(Window.unboundedPreceding, end)
-    )
-    order_key = F.struct(*[F.col(c) for c in order])
-    if how == "sum":
-        local = F.coalesce(F.sum(value).over(w), F.lit(0))
-        summary = F.coalesce(F.sum(value), F.lit(0))
-    elif how == "last":
-        local = F.last(value, ignorenulls=True).over(w)
-        pick = F.when(value.isNotNull(), order_key)
-        summary = F.min_by(value, pick) if reverse else F.max_by(value, pick)
-    else:
-        raise ValueError(f"unknown running aggregate {how!r}")
-
-    win = df.withColumn("_local", local)
-    chunks = win.groupBy(*keys).agg(summary.alias("_chunk_value"))
-    chunk_order = F.col(CHUNK).desc() if reverse else F.col(CHUNK).asc()
-    before = (
-        Window.partitionBy(*part)
-        .orderBy(chunk_order)
-        .rowsBetween(Window.unboundedPreceding, -1)
-    )
-    if how == "sum":
-        carry = F.coalesce(F.sum("_chunk_value").over(before), F.lit(0))
-    else:
-        carry = F.last("_chunk_value", ignorenulls=True).over(before)
-    chunks = chunks.select(*keys, carry.alias("_carry"))
-    joined = join_keys(win, chunks, keys, how="left", null_safe=null_safe)
-    if how == "sum":
-        result = F.col("_local") + F.coalesce(F.col("_carry"), F.lit(0))
-    else:
-        result = F.coalesce(F.col("_local"), F.col("_carry"))
-    return joined.withColumn(out, result).drop("_local", "_carry")
+    return running_many(df, part, order, [Run(out, value, how, inclusive, reverse)], null_safe=null_safe)
 
 
 def positions(

@@ -47,8 +47,11 @@ def checkpoint_dir(spark: SparkSession) -> str:
     there is no fallback to a local folder.
     """
     path = spark.conf.get("spark.checkpoint.dir", None)
+    context_dir = spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
+        path = context_dir
     if not path:
         raise RuntimeError("spark.checkpoint.dir is not set on this session")
+    if not context_dir:
+        spark.sparkContext.setCheckpointDir(path)
     return path
