@@ -220,3 +220,18 @@ def lookup(
     l = left.withColumns(dict(zip(left_tmp, left_keys)))
     cond = [F.col(a) == F.col(b) for a, b in zip(left_tmp, tmp)]
     return l.join(r, cond, how).drop(*tmp, *left_tmp)
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` to the session's checkpoint folder and continue from the written copy.
+
+    Reports build many steps on the same ordered stream; each step joins a
+    stream with a summary of itself, so without a cut the plan grows with
+    every step and every branch repeats the work below it. A reliable
+    checkpoint keeps the plan small, runs the shared part once and survives
+    lost executors, because the copy lives in the shared checkpoint folder.
+    """
+    from ticksmith.session import checkpoint_dir
+
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ticksmith.operators.prep import QUOTE, STREAM, STREAM_ORDER, TRADE
-from ticksmith.operators.sequence import Run, add_chunks, lookup, running_many
+from ticksmith.operators.sequence import Run, add_chunks, lookup, materialize, running_many
 from ticksmith.plans.nbbo import nbbo, nbbo_before
 
 # Trade conditions the report keeps.
@@ -45,9 +45,9 @@ def _scope_chunked(prepared: DataFrame) -> DataFrame:
     eligible = (F.col("type") == F.lit(TRADE)) & F.col("condition").isin(*ELIGIBLE_CONDITIONS)
     rows = prepared.filter((is_quote | eligible) & F.col("exchange").isNotNull())
     rows = add_chunks(rows, EXCHANGE_STREAM, "seq")
-    return running_many(rows, EXCHANGE_STREAM, STREAM_ORDER, [
+    return materialize(running_many(rows, EXCHANGE_STREAM, STREAM_ORDER, [
         Run("_xn", F.lit(1)), Run("xqn", is_quote.cast("long")),
-    ])
+    ]))
 
 
 def _quotes_of(scope: DataFrame) -> DataFrame:

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from ticksmith.functions.scalars import clock_text, is_digits, is_plain_number, trade_side
 from ticksmith.operators.prep import QUOTE, STREAM, TRADE
-from ticksmith.operators.sequence import Run, add_chunks, lookup, running, running_many
+from ticksmith.operators.sequence import Run, add_chunks, lookup, materialize, running, running_many
 
 # Trade conditions of the index report.
 INDEX_CONDITIONS = ["I", "S"]
@@ -54,7 +54,7 @@ def _scope_chunked(ticks: DataFrame) -> DataFrame:
     )
     rows = rows.filter(F.col("seq").isNotNull() & F.col("time").isNotNull())
     rows = add_chunks(rows, STREAM, "seq")
-    return running(rows, STREAM, INDEX_ORDER, (F.col("type") == F.lit(QUOTE)).cast("long"), "qn")
+    return materialize(running(rows, STREAM, INDEX_ORDER, (F.col("type") == F.lit(QUOTE)).cast("long"), "qn"))
 
 
 def index_scope(ticks: DataFrame) -> DataFrame:
@@ -91,14 +91,14 @@ def _quote_table(scope: DataFrame) -> DataFrame:
         Run("start_s", F.when(s_change, F.col("qn")), how="last"),
         Run("start_b", F.when(b_change, F.col("qn")), how="last"),
     ])
-    return q.select(
+    return materialize(q.select(
         *STREAM, "qn", "seq", "time", "bb", "bb_size", "bo", "bo_size",
         F.col("c15").alias("quote_condition"),
         F.col("_next").isNull().alias("is_last"),
         F.col("_next.bb").alias("n_bb"), F.col("_next.bb_size").alias("n_bb_size"),
         F.col("_next.bo").alias("n_bo"), F.col("_next.bo_size").alias("n_bo_size"),
         "start_s", "start_b", "q2_qn", "q4_qn",
-    )
+    ))
 
 
 def _fits(z: Column, x: Column, prefix: str = "") -> Column:
@@ -199,7 +199,7 @@ def _swept(scope: DataFrame) -> DataFrame:
     q1 = (F.when(head, F.col("pair_q1")).when(partner, F.col("_pt.pair_q1")).otherwise(F.col("solo_q1")))
     ind = (F.when(head, F.col("pair_ind")).when(partner, F.col("_pt.pair_ind")).otherwise(F.col("solo_ind")))
     paired = F.when(head, F.col("_nt.seq")).when(partner, F.col("_pt.seq"))
-    return t.withColumns({"q1_qn": q1, "indicator": ind.cast("int"), "paired_seq": paired})
+    return materialize(t.withColumns({"q1_qn": q1, "indicator": ind.cast("int"), "paired_seq": paired}))
 
 
 def index_sweep(ticks: DataFrame) -> DataFrame:

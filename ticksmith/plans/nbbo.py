@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticksmith.operators.prep import STREAM, STREAM_ORDER, quotes
-from ticksmith.operators.sequence import add_chunks, lookup, positions, running
+from ticksmith.operators.sequence import add_chunks, lookup, materialize, positions, running
 
 INF = float("inf")
 PRICE_FIELDS = ["bid_size", "bid_price", "ask_size", "ask_price"]
@@ -79,7 +79,7 @@ def nbbo(prepared: DataFrame) -> DataFrame:
     in code-point order: '1' where that exchange's price equals the best.
     ``next_seq`` is the following step, under which the state takes effect.
     """
-    pivot = quote_pivot(prepared)
+    pivot = materialize(quote_pivot(prepared))
     carry = exchange_quote_carry(prepared, pivot)
     state = carry.groupBy(*STREAM, "seq").agg(
         F.array_sort(F.collect_list(F.struct("exchange", "bid_price", "ask_price"))).alias("_x"),
@@ -96,7 +96,7 @@ def nbbo(prepared: DataFrame) -> DataFrame:
     state = state.select(*STREAM, "seq", "nbb", "nbo", flags_b.alias("nbb_ex"), flags_o.alias("nbo_ex"))
     state = add_chunks(state, STREAM, "seq")
     state = running(state, STREAM, ["seq"], F.col("seq"), "next_seq", how="last", inclusive=False, reverse=True)
-    return state.select(*STREAM, "seq", "next_seq", "nbb", "nbo", "nbb_ex", "nbo_ex")
+    return materialize(state.select(*STREAM, "seq", "next_seq", "nbb", "nbo", "nbb_ex", "nbo_ex"))
 
 
 def nbbo_before(nbbo_rows: DataFrame, targets: DataFrame, seq_col: str, steps: int = 2) -> DataFrame:
