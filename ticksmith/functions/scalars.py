@@ -105,3 +105,11 @@ def minute_floor_us(time_us: Column | str) -> Column:
 def minute_of(date_text: Column | str, time_us: Column | str) -> Column:
     """The trading day at midnight plus a microsecond-of-day time, cut to the minute."""
     return at_time(date_text, minute_floor_us(time_us))
+
+
+# Reference SQL (DuckDB) over ``option_ticks``: clock text of every distinct raw time.
+CONVERT_TIME_SQL = """
+SELECT c2, CASE WHEN regexp_full_match(c2, '[0-9]{5,}') THEN
+         printf('%02d:%02d:%02d', (CAST(c2[1:5] AS BIGINT) // 3600) % 24, (CAST(c2[1:5] AS BIGINT) // 60) % 60,
+                CAST(c2[1:5] AS BIGINT) % 60) || '.' || c2[6:] END AS clock
+FROM (SELECT DISTINCT c2 FROM option_ticks)"""

@@ -305,5 +305,5 @@ def whitelist_semi(spark: SparkSession, folder: str) -> DataFrame:
 def report_runner(spark: SparkSession, folder: str) -> DataFrame:
     """The count report written as CSV per date and underlying by the runner, read back."""
     out = os.path.join(_work_dir(spark, "reports"), "count")
-    runner.run(spark, f"{folder.rstrip('/')}/option_ticks.parquet", out, "count")
-    return sinks.read_report_csv(spark, out)
+    written = runner.run(spark, f"{folder.rstrip('/')}/option_ticks.parquet", out, "count")
+    return sinks.read_report_csv(spark, out, written.schema)

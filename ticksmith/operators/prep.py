@@ -139,3 +139,47 @@ def tick_quality_summary(ticks: DataFrame) -> DataFrame:
         (F.col("rows") - F.col("_distinct")).alias("repeated_rows"),
         "quotes", "trades", "bad_rows", "pre_open", "first_seq", "last_seq",
     )
+
+
+# Reference SQL (DuckDB) over the raw table ``option_ticks``: the prepared rows as a CTE
+# named ``prep``, and the stream order with Spark's null placement.
+PLAIN_NUMBER_SQL = "'[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'"
+PREPARED_CTE_SQL = f"""
+WITH raw AS (SELECT DISTINCT * FROM option_ticks),
+lay AS (
+  SELECT date, underlying, product, c1, c2, c3, c6,
+         CASE WHEN c1 = 'FT' THEN c8 ELSE c7 END AS sb,
+         CASE WHEN c1 = 'FT' THEN c9 ELSE c8 END AS pb,
+         CASE WHEN c1 = 'FT' THEN '0' ELSE c11 END AS sa,
+         CASE WHEN c1 = 'FT' THEN '0' ELSE c12 END AS pa,
+         CASE WHEN c1 = 'FT' THEN c12 ELSE c14 END AS ex,
+         CASE WHEN c1 = 'FT' THEN c13 ELSE c15 END AS cond
+  FROM raw
+),
+prep AS (
+  SELECT date, underlying, product, c1 AS type, CAST(c2 AS BIGINT) AS time, CAST(c3 AS BIGINT) AS seq,
+         c6 AS symbol,
+         CAST(round(CAST(sb AS DOUBLE)) AS INTEGER) AS bid_size, round(CAST(pb AS DOUBLE), 2) AS bid_price,
+         CAST(round(CAST(sa AS DOUBLE)) AS INTEGER) AS ask_size, round(CAST(pa AS DOUBLE), 2) AS ask_price,
+         ex AS exchange, cond AS condition
+  FROM lay
+  WHERE coalesce(regexp_full_match(c2, '[0-9]+'), false) AND coalesce(regexp_full_match(c3, '[0-9]+'), false)
+    AND coalesce(regexp_full_match(sb, {PLAIN_NUMBER_SQL}), false)
+    AND coalesce(regexp_full_match(pb, {PLAIN_NUMBER_SQL}), false)
+    AND coalesce(regexp_full_match(sa, {PLAIN_NUMBER_SQL}), false)
+    AND coalesce(regexp_full_match(pa, {PLAIN_NUMBER_SQL}), false)
+)
+"""
+STREAM_ORDER_SQL = ", ".join(f"{c} ASC NULLS FIRST" for c in STREAM_ORDER)
+PREP_QUOTES_SQL = PREPARED_CTE_SQL + "SELECT * FROM prep"
+TICK_QUALITY_SUMMARY_SQL = PREPARED_CTE_SQL + """,
+kept AS (SELECT date, product, count(*) FILTER (WHERE time < 34200000000) AS pre_open,
+                min(seq) AS first_seq, max(seq) AS last_seq, count(*) AS n_kept
+         FROM prep GROUP BY date, product),
+per AS (SELECT date, product, count(*) AS n_distinct, count(*) FILTER (WHERE c1 = 'F@') AS quotes,
+               count(*) FILTER (WHERE c1 = 'FT') AS trades FROM raw GROUP BY date, product),
+tot AS (SELECT date, product, count(*) AS rows FROM option_ticks GROUP BY date, product)
+SELECT tot.date, tot.product, rows, rows - n_distinct AS repeated_rows, quotes, trades,
+       n_distinct - coalesce(n_kept, 0) AS bad_rows, coalesce(pre_open, 0) AS pre_open, first_seq, last_seq
+FROM tot JOIN per USING (date, product) LEFT JOIN kept USING (date, product)
+"""

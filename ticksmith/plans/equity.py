@@ -17,9 +17,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ticksmith.operators.prep import QUOTE, STREAM, STREAM_ORDER, TRADE
+from ticksmith.operators.prep import (
+    PREPARED_COLUMNS, PREPARED_CTE_SQL, QUOTE, STREAM, STREAM_ORDER, STREAM_ORDER_SQL, TRADE,
+)
 from ticksmith.operators.sequence import Run, add_chunks, lookup, materialize, running_many
-from ticksmith.plans.nbbo import nbbo, nbbo_before
+from ticksmith.plans.nbbo import NBBO_SQL, nbbo, nbbo_before
 
 # Trade conditions the report keeps.
 ELIGIBLE_CONDITIONS = ["I", "S", "a", "j"]
@@ -220,3 +222,72 @@ def equity_report(prepared: DataFrame) -> DataFrame:
         *[F.col(f"before_q5_{f}") for f in REPORT_FIELDS],
         *context_cols,
     )
+
+
+# Reference SQL (DuckDB) over ``option_ticks``: the backward walk written out as a correlated
+# maximum over the exchange stream's quotes.
+_SCOPE_CTE_SQL = PREPARED_CTE_SQL + f""",
+scope AS (
+  SELECT *, sum(CASE WHEN type = 'F@' THEN 1 ELSE 0 END) OVER (
+              PARTITION BY date, product, exchange ORDER BY {STREAM_ORDER_SQL} ROWS UNBOUNDED PRECEDING) AS xqn
+  FROM prep
+  WHERE (type = 'F@' OR (type = 'FT' AND condition IN ('I', 'S', 'a', 'j'))) AND exchange IS NOT NULL),
+eq AS (SELECT * FROM scope WHERE type = 'F@'),
+et AS (SELECT *, xqn - CASE WHEN exchange IN ({", ".join(f"'{e}'" for e in SECOND_QUOTE_EXCHANGES)}) THEN 2 ELSE 1 END + 1 AS q1x
+       FROM scope WHERE type = 'FT'),
+q1 AS (
+  SELECT et.date, et.product, et.seq AS trade_seq, et.exchange, et.bid_price AS price, et.bid_size AS size,
+         q.xqn AS q1_xqn, q.seq AS q1_seq, q.bid_price AS q1b, q.ask_price AS q1a, q.condition AS q1c
+  FROM et LEFT JOIN eq q
+    ON q.date = et.date AND q.product = et.product AND q.exchange = et.exchange AND q.xqn = et.q1x),
+sided AS (
+  SELECT *, CASE WHEN q1_seq IS NULL THEN NULL WHEN price = q1b THEN 'bid' WHEN price = q1a THEN 'ask' END AS side
+  FROM q1),
+walk AS (
+  SELECT s.*, (SELECT max(j.xqn) FROM eq j
+               WHERE j.date = s.date AND j.product = s.product AND j.exchange = s.exchange AND j.xqn <= s.q1_xqn
+                 AND ((CASE WHEN s.q1c = 'A' THEN j.condition IS DISTINCT FROM 'A'
+                            ELSE NOT (j.condition IS NOT DISTINCT FROM 'C' OR j.condition IS NOT DISTINCT FROM s.q1c)
+                       END)
+                      OR (s.side = 'bid' AND j.bid_price <> s.q1b) OR (s.side = 'ask' AND j.ask_price <> s.q1a))
+              ) AS brk
+  FROM sided s),
+q5 AS (
+  SELECT w.date, w.product, w.trade_seq, w.side, b.seq AS before_q5_seq, a.seq AS q5_seq
+  FROM walk w
+  LEFT JOIN eq b ON w.side IS NOT NULL AND b.date = w.date AND b.product = w.product
+                    AND b.exchange = w.exchange AND b.xqn = w.brk
+  LEFT JOIN eq a ON w.side IS NOT NULL AND a.date = w.date AND a.product = w.product
+                    AND a.exchange = w.exchange AND a.xqn = w.brk + 1)
+"""
+EQUITY_SCOPE_SQL = _SCOPE_CTE_SQL + "SELECT " + ", ".join(PREPARED_COLUMNS) + ", xqn FROM scope"
+EQUITY_Q1_SQL = _SCOPE_CTE_SQL + "SELECT date, product, trade_seq, exchange, q1_seq FROM q1"
+EQUITY_Q5_SQL = _SCOPE_CTE_SQL + "SELECT * FROM q5"
+EQUITY_Q5_NBBO_SQL = f"""
+WITH nb AS ({NBBO_SQL}),
+steps AS (SELECT *, row_number() OVER (PARTITION BY date, product ORDER BY seq) AS step FROM nb),
+q5 AS ({EQUITY_Q5_SQL})
+SELECT q5.date, q5.product, q5.trade_seq, q5.q5_seq, b.nbb, b.nbo, b.nbb_ex, b.nbo_ex
+FROM q5 LEFT JOIN steps a ON a.date = q5.date AND a.product = q5.product AND a.seq = q5.q5_seq
+LEFT JOIN steps b ON b.date = q5.date AND b.product = q5.product AND b.step = a.step - 2
+WHERE q5.q5_seq IS NOT NULL"""
+EQUITY_CONTEXT_SQL = _SCOPE_CTE_SQL + f"""
+SELECT q1.date, q1.product, q1.trade_seq, CAST(o.offset AS INTEGER) AS "offset", q.seq, q.time, q.bid_size,
+       q.bid_price, q.ask_size, q.ask_price, q.condition
+FROM q1 CROSS JOIN (SELECT unnest([{", ".join(str(o) for o in CONTEXT_OFFSETS)}]) AS offset) o
+JOIN eq q ON q.date = q1.date AND q.product = q1.product AND q.exchange = q1.exchange AND q.xqn = q1.q1_xqn + o.offset
+WHERE q1.q1_seq IS NOT NULL"""
+TRADE_FILL_CHECK_SQL = _SCOPE_CTE_SQL + f""",
+nb AS (
+  SELECT *, lag({{'t': type, 'bs': bid_size, 'bp': bid_price, 'as': ask_size, 'ap': ask_price}})
+              OVER (PARTITION BY date, product, exchange ORDER BY {STREAM_ORDER_SQL}) AS pv,
+            lead({{'t': type, 'bs': bid_size, 'bp': bid_price, 'as': ask_size, 'ap': ask_price}})
+              OVER (PARTITION BY date, product, exchange ORDER BY {STREAM_ORDER_SQL}) AS nx
+  FROM scope)
+SELECT date, product, seq AS trade_seq,
+       CASE WHEN pv IS NULL OR nx IS NULL OR pv.t = 'FT' OR nx.t = 'FT' THEN false
+            ELSE coalesce((bid_price = pv.bp AND bid_price = nx.bp AND nx.bs + bid_size = pv.bs)
+                       OR (bid_price = pv.ap AND bid_price = nx.ap AND nx."as" + bid_size = pv."as")
+                       OR (bid_price <> nx.bp AND bid_size = pv.bs AND bid_price = pv.bp)
+                       OR (bid_price <> nx.ap AND bid_size = pv."as" AND bid_price = pv.ap), false) END AS filled
+FROM nb WHERE type = 'FT'"""

@@ -312,3 +312,123 @@ def index_match_rate(ticks: DataFrame) -> DataFrame:
     t = _swept(_scope_chunked(ticks))
     rate = t.groupBy(*STREAM).agg(F.count(F.lit(1)).alias("trades"), F.avg("indicator").alias("unmatched_rate"))
     return rate.withColumn("match_rate", F.lit(1.0) - F.col("unmatched_rate"))
+
+
+# Reference SQL (DuckDB) over ``option_ticks``: candidates by range join, level starts and A quotes
+# by correlated aggregates, and the pairing of split trades as a recursive walk over each stream.
+_NUM = "coalesce(regexp_full_match({}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'), false)"
+_INDEX_ORDER_SQL = ", ".join(f"{c} ASC NULLS FIRST" for c in INDEX_ORDER)
+_FITS = ("(NOT q.is_last AND coalesce((({z} = q.bb_size AND {x} = q.bb AND {x} <> q.nbb)"
+         " OR ({z} = q.bo_size AND {x} = q.bo AND {x} <> q.nbo)"
+         " OR ({z} + q.nbs = q.bb_size AND {x} = q.bb AND {x} = q.nbb)"
+         " OR ({z} + q.nos = q.bo_size AND {x} = q.bo AND {x} = q.nbo)), false))")
+_INDEX_CTE_SQL = f"""
+WITH RECURSIVE raw AS (SELECT DISTINCT * FROM option_ticks),
+s0 AS (
+  SELECT *, CAST(c3 AS BIGINT) AS seq, CAST(c2 AS BIGINT) AS time,
+         CASE WHEN c1 = 'F@' AND {_NUM.format("c7")} AND {_NUM.format("c8")} AND {_NUM.format("c11")}
+                   AND {_NUM.format("c12")} THEN 'F@'
+              WHEN c1 = 'FT' AND c13 IN ('I', 'S') THEN 'FT' END AS type
+  FROM raw WHERE coalesce(regexp_full_match(c2, '[0-9]+') AND regexp_full_match(c3, '[0-9]+'), false)),
+s AS (SELECT *, sum(CASE WHEN type = 'F@' THEN 1 ELSE 0 END) OVER (
+                  PARTITION BY date, product ORDER BY {_INDEX_ORDER_SQL} ROWS UNBOUNDED PRECEDING) AS qn
+      FROM s0 WHERE type IS NOT NULL),
+iq AS (SELECT date, product, qn, seq, time, c2, CAST(c8 AS DOUBLE) AS bb,
+              CAST(round(CAST(c7 AS DOUBLE)) AS INTEGER) AS bb_size, CAST(c12 AS DOUBLE) AS bo,
+              CAST(round(CAST(c11 AS DOUBLE)) AS INTEGER) AS bo_size, c8, c9, c12, c13, c15
+       FROM s WHERE type = 'F@'),
+it AS (SELECT date, product, seq, time, c2, c13, qn AS p, CAST(round(TRY_CAST(c8 AS DOUBLE)) AS BIGINT) AS size,
+              TRY_CAST(c9 AS DOUBLE) AS price,
+              row_number() OVER (PARTITION BY date, product ORDER BY {_INDEX_ORDER_SQL}) AS tn
+       FROM s WHERE type = 'FT'),
+itn AS (SELECT a.*, b.size AS next_size, b.p AS next_p, b.price AS next_price, b.seq AS next_seq
+        FROM it a LEFT JOIN it b ON b.date = a.date AND b.product = a.product AND b.tn = a.tn + 1),
+q AS (SELECT a.*, b.bb AS nbb, b.bb_size AS nbs, b.bo AS nbo, b.bo_size AS nos, b.qn IS NULL AS is_last
+      FROM iq a LEFT JOIN iq b ON b.date = a.date AND b.product = a.product AND b.qn = a.qn + 1),
+fc AS (SELECT t.date, t.product, t.seq AS trade_seq, t.tn, q.qn AS candidate_qn,
+              {_FITS.format(z="t.size", x="t.price")} AS fits,
+              CASE WHEN t.next_p = t.p AND t.next_price = t.price
+                   THEN {_FITS.format(z="(t.size + t.next_size)", x="t.price")} ELSE false END AS pair_fits
+       FROM itn t JOIN q ON q.date = t.date AND q.product = t.product AND q.qn BETWEEN t.p - 6 AND t.p),
+m AS (SELECT t.*, f.solo, f.pair,
+             coalesce(f.solo, CASE WHEN t.p >= 1 THEN t.p END) AS solo_q1,
+             CASE WHEN f.solo IS NULL THEN 1 ELSE 0 END AS solo_ind,
+             coalesce(f.pair, CASE WHEN t.p >= 1 THEN t.p END) AS pair_q1,
+             CASE WHEN f.pair IS NULL THEN 1 ELSE 0 END AS pair_ind
+      FROM itn t LEFT JOIN (SELECT date, product, tn, max(CASE WHEN fits THEN candidate_qn END) AS solo,
+                                   max(CASE WHEN pair_fits THEN candidate_qn END) AS pair
+                            FROM fc GROUP BY date, product, tn) f USING (date, product, tn)),
+walk AS (
+  SELECT date, product, CAST(1 AS BIGINT) AS tn FROM (SELECT DISTINCT date, product FROM it)
+  UNION ALL
+  SELECT w.date, w.product,
+         w.tn + CASE WHEN x.solo_ind = 1 AND x.next_p = x.p AND x.next_price = x.price THEN 2 ELSE 1 END
+  FROM walk w JOIN m x ON x.date = w.date AND x.product = w.product AND x.tn = w.tn),
+heads AS (SELECT x.* FROM walk w JOIN m x USING (date, product, tn)
+          WHERE x.solo_ind = 1 AND x.next_p = x.p AND x.next_price = x.price),
+sweep AS (
+  SELECT x.date, x.product, x.seq AS trade_seq, x.tn, x.p, x.size, x.price, x.c2, x.c13, x.time,
+         CASE WHEN h.tn IS NOT NULL THEN h.pair_q1 WHEN g.tn IS NOT NULL THEN g.pair_q1 ELSE x.solo_q1 END AS q1_qn,
+         CASE WHEN h.tn IS NOT NULL THEN h.pair_ind WHEN g.tn IS NOT NULL THEN g.pair_ind ELSE x.solo_ind END
+           AS indicator,
+         CASE WHEN h.tn IS NOT NULL THEN h.next_seq WHEN g.tn IS NOT NULL THEN g.seq END AS paired_seq
+  FROM m x
+  LEFT JOIN heads h ON h.date = x.date AND h.product = x.product AND h.tn = x.tn
+  LEFT JOIN heads g ON g.date = x.date AND g.product = x.product AND g.tn = x.tn - 1),
+lv AS (
+  SELECT w.*, q1.bb AS q1_bb, q1.bo AS q1_bo, q1.time AS q1_time, (q1.bb + q1.bo) / 2 AS mid,
+         CASE WHEN w.q1_qn > 1 THEN
+           CASE WHEN w.price > (q1.bb + q1.bo) / 2 THEN 'b' WHEN w.price < (q1.bb + q1.bo) / 2 THEN 's'
+                WHEN w.price = (q1.bb + q1.bo) / 2 THEN 'm' END END AS side,
+         q1.c8 AS k8, q1.c9 AS k9, q1.c12 AS k12, q1.c13 AS k13
+  FROM sweep w LEFT JOIN iq q1 ON q1.date = w.date AND q1.product = w.product AND q1.qn = w.q1_qn),
+lv3 AS (
+  SELECT lv.*, CASE WHEN q1_qn > 1 THEN coalesce((
+           SELECT max(j.qn) FROM iq j WHERE j.date = lv.date AND j.product = lv.product AND j.qn <= lv.q1_qn
+             AND CASE WHEN lv.side = 's' THEN (j.c8 IS DISTINCT FROM lv.k8 OR j.c9 IS DISTINCT FROM lv.k9)
+                      ELSE (j.c12 IS DISTINCT FROM lv.k12 OR j.c13 IS DISTINCT FROM lv.k13) END), 0) + 1
+         END AS q3_qn
+  FROM lv),
+levels AS (SELECT lv3.*, CASE WHEN q3_qn > 1 THEN q3_qn - 1 WHEN q3_qn = 1 THEN 1 END AS q6_qn,
+                  (SELECT time FROM iq j WHERE j.date = lv3.date AND j.product = lv3.product AND j.qn = lv3.q3_qn)
+                    AS q3_time
+           FROM lv3)
+"""
+INDEX_SCOPE_SQL = _INDEX_CTE_SQL + """
+SELECT date, product, seq, time, type, qn,
+       CASE WHEN type = 'FT' THEN CAST(round(TRY_CAST(c8 AS DOUBLE)) AS BIGINT) END AS size,
+       CASE WHEN type = 'FT' THEN TRY_CAST(c9 AS DOUBLE) END AS price
+FROM s"""
+FILL_CHECK_SQL = _INDEX_CTE_SQL + "SELECT date, product, trade_seq, candidate_qn, fits FROM fc"
+INDEX_MATCH_SQL = _INDEX_CTE_SQL + """
+SELECT date, product, seq AS trade_seq, solo_q1 AS q1_qn, CAST(solo_ind AS INTEGER) AS indicator FROM m"""
+INDEX_SWEEP_SQL = _INDEX_CTE_SQL + """
+SELECT date, product, trade_seq, q1_qn, CAST(indicator AS INTEGER) AS indicator, paired_seq FROM sweep"""
+INDEX_LEVEL_START_SQL = _INDEX_CTE_SQL + "SELECT date, product, trade_seq, side, q3_qn, q6_qn FROM levels"
+INDEX_Q2_Q4_Q5_SQL = _INDEX_CTE_SQL + """
+SELECT w.date, w.product, w.trade_seq,
+       (SELECT max(j.qn) FROM iq j WHERE j.date = w.date AND j.product = w.product AND j.qn <= w.q1_qn
+          AND j.c15 = 'A') AS q2_qn,
+       (SELECT min(j.qn) FROM iq j WHERE j.date = w.date AND j.product = w.product AND j.qn > w.q1_qn
+          AND j.c15 = 'A') AS q4_qn,
+       (SELECT j.qn FROM iq j WHERE j.date = w.date AND j.product = w.product AND j.qn = w.q1_qn + 1) AS q5_qn
+FROM sweep w WHERE w.q1_qn IS NOT NULL"""
+INDEX_CONTEXT_SQL = _INDEX_CTE_SQL + f"""
+SELECT t.date, t.product, t.seq AS trade_seq, l.label, q.qn, q.bb, q.bb_size, q.bo, q.bo_size,
+       q.time AS quote_ts, q.c15 AS quote_condition
+FROM it t CROSS JOIN (SELECT * FROM (VALUES {", ".join(f"('{lbl}', {off})" for lbl, off in CONTEXT_LABELS)})
+                      AS v(label, off)) l
+JOIN iq q ON q.date = t.date AND q.product = t.product AND q.qn = t.p + l.off
+WHERE t.p >= 1"""
+INDEX_TRADE_SUMMARY_SQL = _INDEX_CTE_SQL + """
+SELECT date, product AS option, trade_seq, CAST(indicator AS INTEGER) AS indicator,
+       CASE WHEN regexp_full_match(c2, '[0-9]{5,}') THEN
+         printf('%02d:%02d:%02d', (CAST(c2[1:5] AS BIGINT) // 3600) % 24, (CAST(c2[1:5] AS BIGINT) // 60) % 60,
+                CAST(c2[1:5] AS BIGINT) % 60) || '.' || c2[6:] END AS trade_time,
+       size AS trade_size, price AS trade_price,
+       CASE WHEN q1_qn IS NOT NULL AND q3_qn IS NOT NULL THEN mid END AS midpoint, c13 AS trade_code,
+       CASE WHEN q1_qn IS NOT NULL AND q3_qn IS NOT NULL THEN (q1_time - q3_time) / 1e6 END AS time_to_fill
+FROM levels"""
+INDEX_MATCH_RATE_SQL = _INDEX_CTE_SQL + """
+SELECT date, product, count(*) AS trades, avg(indicator) AS unmatched_rate, 1 - avg(indicator) AS match_rate
+FROM sweep GROUP BY date, product"""

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ticksmith.operators.prep import STREAM, STREAM_ORDER, quotes
+from ticksmith.operators.prep import PREPARED_CTE_SQL, STREAM, STREAM_ORDER, STREAM_ORDER_SQL, quotes
 from ticksmith.operators.sequence import add_chunks, lookup, materialize, positions, running
 
 INF = float("inf")
@@ -113,3 +113,45 @@ def nbbo_before(nbbo_rows: DataFrame, targets: DataFrame, seq_col: str, steps: i
         [F.col(c) for c in STREAM] + [F.col("t_step") - steps],
         [*STREAM, "_step"], ["nbb", "nbo", "nbb_ex", "nbo_ex"], "",
     ).drop("t_step")
+
+
+# Reference SQL (DuckDB) over ``option_ticks``.
+_PIVOT_CTE = PREPARED_CTE_SQL + f""",
+q AS (SELECT *, row_number() OVER (PARTITION BY date, product, seq, exchange
+                                   ORDER BY {STREAM_ORDER_SQL.replace("ASC NULLS FIRST", "DESC NULLS LAST")}) AS rn
+      FROM prep WHERE type = 'F@' AND exchange IS NOT NULL),
+pv AS (SELECT date, product, seq, exchange, bid_size, bid_price, ask_size,
+                 CASE WHEN ask_price = 0 THEN 'Infinity'::DOUBLE ELSE ask_price END AS ask_price
+          FROM q WHERE rn = 1)
+"""
+QUOTE_PIVOT_SQL = _PIVOT_CTE + "SELECT * FROM pv"
+NBBO_EXCHANGES_SQL = PREPARED_CTE_SQL + """
+SELECT date, product, string_agg(DISTINCT exchange, '' ORDER BY exchange) AS exchanges,
+       CAST(count(DISTINCT exchange) AS INTEGER) AS n
+FROM prep WHERE type = 'F@' AND exchange IS NOT NULL GROUP BY date, product"""
+_CARRY_CTE = _PIVOT_CTE + """,
+steps AS (SELECT DISTINCT date, product, seq FROM pv),
+exch AS (SELECT DISTINCT date, product, exchange FROM pv),
+grid AS (SELECT s.date, s.product, s.seq, e.exchange FROM steps s JOIN exch e USING (date, product)),
+carry AS (
+  SELECT g.date, g.product, g.seq, g.exchange,
+         last_value(CASE WHEN p.seq IS NOT NULL THEN {'bs': p.bid_size, 'bp': p.bid_price,
+                                                       'as': p.ask_size, 'ap': p.ask_price} END IGNORE NULLS)
+           OVER (PARTITION BY g.date, g.product, g.exchange ORDER BY g.seq ROWS UNBOUNDED PRECEDING) AS v
+  FROM grid g LEFT JOIN pv p USING (date, product, seq, exchange)
+),
+carried AS (SELECT date, product, seq, exchange, v.bs AS bid_size, coalesce(v.bp, 0.0) AS bid_price,
+                   v."as" AS ask_size, CASE WHEN v IS NULL THEN 'Infinity'::DOUBLE ELSE v.ap END AS ask_price
+            FROM carry)
+"""
+EXCHANGE_QUOTE_CARRY_SQL = _CARRY_CTE + "SELECT * FROM carried"
+NBBO_SQL = _CARRY_CTE + """,
+best AS (SELECT *, max(bid_price) OVER (PARTITION BY date, product, seq) AS nbb,
+                min(ask_price) OVER (PARTITION BY date, product, seq) AS nbo FROM carried),
+state AS (SELECT date, product, seq, any_value(nbb) AS nbb, any_value(nbo) AS nbo,
+                 string_agg(CASE WHEN bid_price = nbb THEN '1' ELSE '0' END, '' ORDER BY exchange) AS nbb_ex,
+                 string_agg(CASE WHEN ask_price = nbo THEN '1' ELSE '0' END, '' ORDER BY exchange) AS nbo_ex
+          FROM best GROUP BY date, product, seq)
+SELECT date, product, seq, lead(seq) OVER (PARTITION BY date, product ORDER BY seq) AS next_seq,
+       nbb, nbo, nbb_ex, nbo_ex
+FROM state"""

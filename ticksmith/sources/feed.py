@@ -88,3 +88,32 @@ def feed_records(lines: DataFrame) -> DataFrame:
 def feed_quarantine(lines: DataFrame) -> DataFrame:
     """Feed lines that are not stored, with the first reason each was rejected."""
     return judged_lines(lines).filter(F.col("reason").isNotNull()).select("date", "line", "reason")
+
+
+# Reference SQL (DuckDB) over ``feed_lines``.
+_PARSED_CTE_SQL = """
+WITH t AS (SELECT date, line, regexp_replace(line, '[ \\r]+$', '') AS txt FROM feed_lines),
+s AS (SELECT date, line, txt, CASE WHEN txt <> '' THEN string_split(txt, ' ') END AS f FROM t),
+p AS (SELECT date, line, CAST(len(f) AS INTEGER) AS n_fields,
+             """ + ", ".join(f"f[{i}] AS c{i}" for i in range(1, 16)) + """
+      FROM s),
+j AS (SELECT *, split_part(c6, '_', 1) AS underlying, replace(c6, '_', '') AS product,
+        CASE WHEN n_fields IS NULL THEN 'blank'
+             WHEN c1 IS NULL OR c1 NOT IN ('F@', 'FT') THEN 'not_tick'
+             WHEN n_fields < 12 OR n_fields > 15 THEN 'field_count'
+             WHEN NOT coalesce(regexp_full_match(c2, '[0-9]{11}'), false) THEN 'bad_time'
+             WHEN NOT coalesce(regexp_full_match(c3, '[0-9]+'), false) THEN 'bad_seq'
+             WHEN NOT coalesce(contains(c6, '_'), false) THEN 'bad_symbol'
+             WHEN NOT coalesce(regexp_full_match(date, '[0-9]{8}')
+                               AND strftime(try_strptime(date, '%Y%m%d'), '%Y%m%d') = date
+                               AND isodow(try_strptime(date, '%Y%m%d')) <= 5, false) THEN 'bad_date'
+        END AS reason
+      FROM p)
+"""
+TICK_PARSE_SQL = _PARSED_CTE_SQL + """
+SELECT n_fields, date, underlying, product, """ + ", ".join(f"c{i}" for i in range(1, 16)) + """
+FROM j WHERE n_fields IS NOT NULL"""
+FEED_INGEST_SQL = _PARSED_CTE_SQL + """
+SELECT date, underlying, product, """ + ", ".join(f"c{i}" for i in range(1, 16)) + """
+FROM j WHERE reason IS NULL"""
+FEED_LINE_QUARANTINE_SQL = _PARSED_CTE_SQL + "SELECT date, line, reason FROM j WHERE reason IS NOT NULL"

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticksmith.functions.scalars import day_of, is_weekday
-from ticksmith.sources.feed import feed_records
+from ticksmith.sources.feed import FEED_INGEST_SQL, feed_records
 from ticksmith.sources.tables import TICK_COLUMNS
-from ticksmith.sources.whitelist import whitelist_normalize
+from ticksmith.sources.whitelist import WHITELIST_NORMALIZE_SQL, whitelist_normalize
 
 RANGE_PATTERN = r"^([0-9]{8})-([0-9]{8})$"
 
@@ -88,3 +88,41 @@ def fetch_request_ingest(requests: DataFrame, lines: DataFrame, lists: DataFrame
     )
     without = joined.filter(F.col("list_template").isNull())
     return with_list.unionByName(without).select("request_id", *TICK_COLUMNS)
+
+
+# Reference SQL (DuckDB) over ``fetch_requests``, ``feed_lines``, ``symbol_lists`` and ``option_ticks``.
+_VALID_CTE_SQL = """
+WITH r AS (
+  SELECT request_id, underlying, list_template,
+         regexp_extract(date_range, '^([0-9]{8})-([0-9]{8})$', 1) AS f,
+         regexp_extract(date_range, '^([0-9]{8})-([0-9]{8})$', 2) AS l,
+         coalesce(regexp_full_match(date_range, '[0-9]{8}-[0-9]{8}'), false) AS shaped
+  FROM fetch_requests),
+v AS (
+  SELECT *, CASE WHEN underlying IS NULL OR underlying = '' THEN 'no_underlying'
+                 WHEN NOT shaped THEN 'bad_format'
+                 WHEN strftime(try_strptime(f, '%Y%m%d'), '%Y%m%d') IS DISTINCT FROM f
+                   OR strftime(try_strptime(l, '%Y%m%d'), '%Y%m%d') IS DISTINCT FROM l THEN 'bad_date' END AS reason
+  FROM r),
+days AS (
+  SELECT request_id, underlying, list_template, strftime(d, '%Y%m%d') AS day
+  FROM v, LATERAL (SELECT unnest(generate_series(CAST(strptime(v.f, '%Y%m%d') AS DATE),
+                                                 CAST(strptime(v.l, '%Y%m%d') AS DATE), INTERVAL 1 DAY)) AS d)
+  WHERE v.reason IS NULL AND isodow(d) <= 5)
+"""
+FETCH_REQUEST_VALIDATION_SQL = _VALID_CTE_SQL + """
+SELECT v.request_id, v.reason IS NULL AS ok, v.reason,
+       CASE WHEN v.reason IS NULL THEN f END AS first_day, CASE WHEN v.reason IS NULL THEN l END AS last_day,
+       CASE WHEN v.reason IS NULL THEN CAST(coalesce(c.n, 0) AS INTEGER) END AS trading_days
+FROM v LEFT JOIN (SELECT request_id, count(*) AS n FROM days GROUP BY request_id) c USING (request_id)"""
+TRADING_DAYS_SQL = _VALID_CTE_SQL + "SELECT request_id, day FROM days"
+TICKS_IN_TRADING_DAYS_SQL = """
+SELECT * FROM option_ticks
+WHERE coalesce(regexp_full_match(date, '[0-9]{8}') AND strftime(try_strptime(date, '%Y%m%d'), '%Y%m%d') = date
+               AND isodow(try_strptime(date, '%Y%m%d')) <= 5 AND date BETWEEN '20310303' AND '20310328', false)"""
+FETCH_REQUEST_INGEST_SQL = _VALID_CTE_SQL + f""",
+rec AS ({FEED_INGEST_SQL.replace("WITH t AS", "SELECT * FROM (WITH t AS", 1)})),
+wl AS ({WHITELIST_NORMALIZE_SQL})
+SELECT d.request_id, rec.* FROM days d JOIN rec ON rec.date = d.day AND starts_with(rec.c6, d.underlying || '_')
+WHERE d.list_template IS NULL
+   OR EXISTS (SELECT 1 FROM wl WHERE wl.date = rec.date AND wl.product = rec.product)"""

@@ -28,3 +28,13 @@ def whitelist_semi(ticks: DataFrame, lists: DataFrame) -> DataFrame:
     """Ticks whose contract is on the whitelist of their day; repeats of a tick stay."""
     listed = whitelist_normalize(lists).select("date", "product")
     return ticks.join(listed, ["date", "product"], "left_semi")
+
+
+# Reference SQL (DuckDB) over ``symbol_lists`` and ``option_ticks``.
+WHITELIST_NORMALIZE_SQL = """
+SELECT date, product, count(*) AS n_listed
+FROM (SELECT date, regexp_replace(symbol, '[_ ]', '', 'g') AS product FROM symbol_lists)
+WHERE product <> '' GROUP BY date, product"""
+WHITELIST_SEMI_SQL = f"""
+SELECT t.* FROM option_ticks t
+WHERE EXISTS (SELECT 1 FROM ({WHITELIST_NORMALIZE_SQL}) w WHERE w.date = t.date AND w.product = t.product)"""
