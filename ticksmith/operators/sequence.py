@@ -23,6 +23,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -234,4 +235,8 @@ def materialize(df: DataFrame) -> DataFrame:
     from ticksmith.session import checkpoint_dir
 
     checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Cached first, so writing the checkpoint reads the computed rows instead of computing them again.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    written = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return written
