@@ -39,7 +39,7 @@ NULL_CONDITION = "\u0000"
 def equity_scope(prepared: DataFrame) -> DataFrame:
     """Quotes and eligible trades with an exchange; ``xqn`` counts the exchange's quotes so far."""
     rows = _scope_chunked(prepared)
-    return rows.drop("_chunk", "_xn")
+    return rows.select(*prepared.columns, "xqn")
 
 
 def _scope_chunked(prepared: DataFrame) -> DataFrame:

@@ -27,7 +27,7 @@ def whitelist_normalize(lists: DataFrame) -> DataFrame:
 def whitelist_semi(ticks: DataFrame, lists: DataFrame) -> DataFrame:
     """Ticks whose contract is on the whitelist of their day; repeats of a tick stay."""
     listed = whitelist_normalize(lists).select("date", "product")
-    return ticks.join(listed, ["date", "product"], "left_semi")
+    return ticks.join(listed, ["date", "product"], "left_semi").select(*ticks.columns)
 
 
 # Reference SQL (DuckDB) over ``symbol_lists`` and ``option_ticks``.
