@@ -13,6 +13,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -40,8 +41,22 @@ def _work_dir(spark: SparkSession, name: str) -> str:
 # Typed ticks and quality ---------------------------------------------------
 
 def prep_quotes(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed tick table in the quote layout, repeats counted once, unreadable rows left out."""
-    return _prepared(spark, folder)
+    """Typed tick table in the quote layout, repeats counted once, unreadable rows left out.
+
+    The typed table is stored partitioned by date and underlying, the
+    unreadable rows with their reason beside it as a quarantine table; the
+    stored typed table is returned.
+    """
+    work = _work_dir(spark, "prep-quotes")
+    # Both outputs read the same distinct rows: keep them once instead of shuffling the ticks twice.
+    raw = prep.distinct_ticks(_ticks(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        typed = prep.prepare_rows(raw)
+        sinks.write_table(typed, os.path.join(work, "typed"))
+        sinks.write_table(prep.bad_rows(raw), os.path.join(work, "quarantine"))
+    finally:
+        raw.unpersist()
+    return sinks.read_table(spark, os.path.join(work, "typed"), typed.schema)
 
 
 def tick_quality_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -94,9 +109,22 @@ def trade_side(spark: SparkSession, folder: str) -> DataFrame:
 
 # Count report -----------------------------------------------------------------
 
+def _written_report(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """Report ``kind`` written by the runner as CSV per date and underlying, read back.
+
+    The runner replaces the partitions it writes, so a rerun never appends
+    a second copy. Only the report's own columns are returned.
+    """
+    ticks_path = f"{folder.rstrip('/')}/option_ticks.parquet"
+    columns = runner.REPORTS[kind](sinks.read_ticks(spark, ticks_path)).columns
+    out = os.path.join(_work_dir(spark, f"{kind}-report"), kind)
+    written = runner.run(spark, ticks_path, out, kind)
+    return sinks.read_report_csv(spark, out, written.schema).select(*columns)
+
+
 def count_cc(spark: SparkSession, folder: str) -> DataFrame:
-    """The count report over all contracts and days."""
-    return count.count_cc(_prepared(spark, folder))
+    """The count report over all contracts and days, written as CSV and read back."""
+    return _written_report(spark, folder, "count")
 
 
 def condition_counts_long(spark: SparkSession, folder: str) -> DataFrame:
@@ -121,8 +149,8 @@ def condition_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
 # Turning report -----------------------------------------------------------------
 
 def turning_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Quote pairs where the next quote lifts the bid or lowers the offer."""
-    return turning.turning(_prepared(spark, folder))
+    """Quote pairs where the next quote lifts the bid or lowers the offer, written as CSV and read back."""
+    return _written_report(spark, folder, "turning")
 
 
 def turning_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,8 +171,8 @@ def mbm_grid(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def minute_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Closing prices and condition time shares per contract and minute."""
-    return mbm.mbm(_prepared(spark, folder))
+    """Closing prices and condition time shares per contract and minute, written as CSV and read back."""
+    return _written_report(spark, folder, "mbm")
 
 
 # Best bid and offer -------------------------------------------------------------------
@@ -286,10 +314,18 @@ def ticks_in_trading_days(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetch_request_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed records of every valid request, whitelisted where the request names a list."""
-    return requests.fetch_request_ingest(
+    """Feed records of every valid request, whitelisted where the request names a list.
+
+    Requests that are not valid are left out; the records are stored per
+    request, date and underlying, and the stored rows are returned.
+    """
+    records = requests.fetch_request_ingest(
         tables.fetch_requests(spark, folder), tables.feed_lines(spark, folder), tables.symbol_lists(spark, folder)
     )
+    out = os.path.join(_work_dir(spark, "fetch-requests"), "ticks")
+    levels = ["request_id", *sinks.PARTITIONS]
+    sinks.write_table(records, out, partitions=levels)
+    return sinks.read_table(spark, out, records.schema, partitions=levels)
 
 
 def whitelist_normalize(spark: SparkSession, folder: str) -> DataFrame:

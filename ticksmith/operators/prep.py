@@ -68,7 +68,11 @@ def distinct_ticks(ticks: DataFrame) -> DataFrame:
 
 def checked_ticks(ticks: DataFrame) -> DataFrame:
     """Distinct raw rows with ``problem``: why prep leaves the row out, or null."""
-    raw = distinct_ticks(ticks)
+    return checked_rows(distinct_ticks(ticks))
+
+
+def checked_rows(raw: DataFrame) -> DataFrame:
+    """Rows already free of repeats, with ``problem`` as in :func:`checked_ticks`."""
     return raw.withColumn("problem", _problems(_layout(raw)))
 
 
@@ -101,7 +105,12 @@ def prepare_rows(raw: DataFrame) -> DataFrame:
 
 def bad_ticks(ticks: DataFrame) -> DataFrame:
     """Quarantine: distinct raw rows that :func:`prepare` leaves out, with the reason."""
-    return checked_ticks(ticks).filter(F.col("problem").isNotNull()).withColumnRenamed("problem", "reason")
+    return bad_rows(distinct_ticks(ticks))
+
+
+def bad_rows(raw: DataFrame) -> DataFrame:
+    """Quarantine of rows already free of repeats (see :func:`bad_ticks`)."""
+    return checked_rows(raw).filter(F.col("problem").isNotNull()).withColumnRenamed("problem", "reason")
 
 
 def quotes(prepared: DataFrame) -> DataFrame:
