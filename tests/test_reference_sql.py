@@ -51,6 +51,7 @@ CASES = {
     "equity_q5_nbbo": (jobs.equity_q5_nbbo, equity.EQUITY_Q5_NBBO_SQL),
     "equity_context": (jobs.equity_context, equity.EQUITY_CONTEXT_SQL),
     "trade_fill_check": (jobs.trade_fill_check, equity.TRADE_FILL_CHECK_SQL),
+    "equity_fill_rate": (jobs.equity_fill_rate, equity.EQUITY_FILL_RATE_SQL),
     "index_scope": (jobs.index_scope, index.INDEX_SCOPE_SQL),
     "fill_check": (jobs.fill_check, index.FILL_CHECK_SQL),
     "index_match": (jobs.index_match, index.INDEX_MATCH_SQL),

@@ -223,6 +223,11 @@ def trade_fill_check(spark: SparkSession, folder: str) -> DataFrame:
     return equity.trade_fill_check(_prepared(spark, folder))
 
 
+def equity_fill_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of eligible trades per contract and day that visibly consumed the quote before them."""
+    return equity.equity_fill_rate(_prepared(spark, folder))
+
+
 def equity_report(spark: SparkSession, folder: str) -> DataFrame:
     """The equity trade report, one wide row per eligible trade."""
     return equity.equity_report(_prepared(spark, folder))

@@ -194,6 +194,15 @@ def trade_fill_check(prepared: DataFrame) -> DataFrame:
     return t.select(*STREAM, F.col("seq").alias("trade_seq"), result.alias("filled"))
 
 
+def equity_fill_rate(prepared: DataFrame) -> DataFrame:
+    """Per contract and day: eligible trades and the share that visibly consumed the quote before them."""
+    checks = trade_fill_check(prepared)
+    return checks.groupBy(*STREAM).agg(
+        F.count(F.lit(1)).alias("trades"),
+        F.avg(F.col("filled").cast("double")).alias("fill_rate"),
+    )
+
+
 def equity_report(prepared: DataFrame) -> DataFrame:
     """The equity trade report: per eligible trade, q5, before_q5, q5's best prices and nine context quotes."""
     scope = _scope_chunked(prepared)
@@ -291,3 +300,6 @@ SELECT date, product, seq AS trade_seq,
                        OR (bid_price <> nx.bp AND bid_size = pv.bs AND bid_price = pv.bp)
                        OR (bid_price <> nx.ap AND bid_size = pv."as" AND bid_price = pv.ap), false) END AS filled
 FROM nb WHERE type = 'FT'"""
+EQUITY_FILL_RATE_SQL = f"""
+SELECT date, product, count(*) AS trades, avg(CAST(filled AS DOUBLE)) AS fill_rate
+FROM ({TRADE_FILL_CHECK_SQL}) GROUP BY date, product"""
