@@ -314,8 +314,14 @@ def trading_days(spark: SparkSession, folder: str) -> DataFrame:
     return requests.trading_days(tables.fetch_requests(spark, folder))
 
 
-def ticks_in_trading_days(spark: SparkSession, folder: str) -> DataFrame:
-    return requests.ticks_in_trading_days(_ticks(spark, folder))
+# Inclusive day range of ticks_in_trading_days when none is given: the span the tick tables cover.
+TRADING_RANGE = ("20310303", "20310328")
+
+
+def ticks_in_trading_days(spark: SparkSession, folder: str, start: str = TRADING_RANGE[0],
+                          end: str = TRADING_RANGE[1]) -> DataFrame:
+    """Stored ticks on Monday-to-Friday days within ``start``..``end`` (YYYYMMDD, inclusive)."""
+    return requests.ticks_in_trading_days(_ticks(spark, folder), start, end)
 
 
 def fetch_request_ingest(spark: SparkSession, folder: str) -> DataFrame:

@@ -113,7 +113,8 @@ def _level_marks(scope: DataFrame) -> DataFrame:
     )
 
 
-def _q5(scope: DataFrame) -> DataFrame:
+def _q1_marks(scope: DataFrame) -> DataFrame:
+    """Trades with their q1 quote's level marks, traded side and the position that broke the level."""
     trades = _q1(scope)
     marks = _level_marks(scope)
     t = lookup(trades, marks, _keys("_q1_xqn"), [*EXCHANGE_STREAM, "xqn"],
@@ -125,7 +126,11 @@ def _q5(scope: DataFrame) -> DataFrame:
     t = t.withColumn("side", F.when(F.col("q1_seq").isNotNull(), side))
     price_brk = F.when(F.col("side") == "bid", F.col("q1_bid_brk")).otherwise(F.col("q1_ask_brk"))
     brk = F.greatest(price_brk, F.col("q1_cond_brk"))
-    t = t.withColumn("_before_xqn", F.when(F.col("side").isNotNull() & (brk > 0), brk))
+    return t.withColumn("_before_xqn", F.when(F.col("side").isNotNull() & (brk > 0), brk))
+
+
+def _q5(scope: DataFrame) -> DataFrame:
+    t = _q1_marks(scope)
     quotes = _quotes_of(scope)
     fields = ["seq", *REPORT_FIELDS]
     t = lookup(t, quotes, _keys("_before_xqn"), [*EXCHANGE_STREAM, "xqn"], fields, "before_q5_")
@@ -141,9 +146,10 @@ def equity_q5(prepared: DataFrame) -> DataFrame:
 
 def equity_q5_nbbo(prepared: DataFrame) -> DataFrame:
     """Best-price state two quote steps before each trade's ``q5`` (as the report keeps it)."""
-    t = _q5(_scope_chunked(prepared)).filter(F.col("q5_seq").isNotNull())
+    scope = _scope_chunked(prepared)
+    t = _q5(scope).filter(F.col("q5_seq").isNotNull())
     t = t.select(*STREAM, F.col("seq").alias("trade_seq"), "q5_seq")
-    out = nbbo_before(nbbo(prepared), t, "q5_seq", steps=2)
+    out = nbbo_before(_nbbo_of_scope(scope), t, "q5_seq", steps=2)
     return out.select(*STREAM, "trade_seq", "q5_seq", "nbb", "nbo", "nbb_ex", "nbo_ex")
 
 
@@ -203,22 +209,44 @@ def equity_fill_rate(prepared: DataFrame) -> DataFrame:
     )
 
 
+def _nbbo_of_scope(scope: DataFrame) -> DataFrame:
+    """Best prices from the scope's quotes: every quote with an exchange is in scope, so no second scan."""
+    return nbbo(_quotes_of(scope).select(*PREPARED_COLUMNS))
+
+
+# Report slots fetched by position on the trade's exchange: the level start, the quote before it,
+# and the context quotes around q1.
+SLOTS = ["before_q5", "q5", *[f"q_t{o:+d}" for o in CONTEXT_OFFSETS]]
+
+
 def equity_report(prepared: DataFrame) -> DataFrame:
-    """The equity trade report: per eligible trade, q5, before_q5, q5's best prices and nine context quotes."""
+    """The equity trade report: per eligible trade, q5, before_q5, q5's best prices and nine context quotes.
+
+    Every quote the report shows is found by its position on the trade's
+    exchange, so all eleven are fetched with one equi-join of (trade, slot,
+    position) rows against the quotes, then laid out per trade.
+    """
     scope = _scope_chunked(prepared)
-    t = _q5(scope)
-    t = nbbo_before(nbbo(prepared), t, "q5_seq", steps=2)
-    t = t.withColumnsRenamed({c: f"q5_{c}" for c in ["nbb", "nbo", "nbb_ex", "nbo_ex"]})
-    ctx = _context_long(scope)
-    wide = ctx.groupBy(*EXCHANGE_STREAM, "_xn").pivot("offset", CONTEXT_OFFSETS).agg(
-        F.first(F.struct(*[F.col(f"c_{f}").alias(f) for f in REPORT_FIELDS]))
+    t = _q1_marks(scope)
+    q1 = F.col("_q1_xqn")
+    slots = F.array(
+        F.struct(F.lit("before_q5").alias("slot"), F.col("_before_xqn").alias("pos")),
+        F.struct(F.lit("q5").alias("slot"), (F.col("_before_xqn") + 1).alias("pos")),
+        *[F.struct(F.lit(f"q_t{o:+d}").alias("slot"), F.when(F.col("q1_seq").isNotNull(), q1 + o).alias("pos"))
+          for o in CONTEXT_OFFSETS],
     )
-    t = t.join(wide, [*EXCHANGE_STREAM, "_xn"], "left")
-    context_cols = []
-    for o in CONTEXT_OFFSETS:
-        label = f"q_t{o:+d}"
-        for f in REPORT_FIELDS:
-            context_cols.append(F.col(f"`{o}`.{f}").alias(f"{label}_{f}"))
+    targets = t.select(*EXCHANGE_STREAM, "_xn", F.explode(slots).alias("_s")).select(
+        *EXCHANGE_STREAM, "_xn", F.col("_s.slot").alias("slot"), F.col("_s.pos").alias("pos"),
+    ).filter(F.col("pos").isNotNull())
+    got = lookup(targets, _quotes_of(scope), _keys("pos"), [*EXCHANGE_STREAM, "xqn"],
+                 ["seq", *REPORT_FIELDS], "x_", how="inner")
+    fields = F.struct(*[F.col(f"x_{f}").alias(f) for f in ["seq", *REPORT_FIELDS]])
+    wide = got.groupBy(*EXCHANGE_STREAM, "_xn").pivot("slot", SLOTS).agg(F.first(fields))
+    t = t.join(wide, [*EXCHANGE_STREAM, "_xn"], "left").withColumn("q5_seq", F.col("q5.seq"))
+    t = nbbo_before(_nbbo_of_scope(scope), t, "q5_seq", steps=2)
+    context_cols = [
+        F.col(f"`q_t{o:+d}`.{f}").alias(f"q_t{o:+d}_{f}") for o in CONTEXT_OFFSETS for f in REPORT_FIELDS
+    ]
     return t.select(
         *STREAM,
         F.col("time").alias("trade_time"),
@@ -226,9 +254,10 @@ def equity_report(prepared: DataFrame) -> DataFrame:
         F.col("bid_price").alias("trade_bid_price"),
         F.col("exchange").alias("trade_exchange"),
         F.col("condition").alias("trade_condition"),
-        *[F.col(f"q5_{f}") for f in REPORT_FIELDS],
-        "q5_nbb", "q5_nbo", "q5_nbb_ex", "q5_nbo_ex",
-        *[F.col(f"before_q5_{f}") for f in REPORT_FIELDS],
+        *[F.col(f"q5.{f}").alias(f"q5_{f}") for f in REPORT_FIELDS],
+        F.col("nbb").alias("q5_nbb"), F.col("nbo").alias("q5_nbo"),
+        F.col("nbb_ex").alias("q5_nbb_ex"), F.col("nbo_ex").alias("q5_nbo_ex"),
+        *[F.col(f"before_q5.{f}").alias(f"before_q5_{f}") for f in REPORT_FIELDS],
         *context_cols,
     )
 

@@ -67,7 +67,7 @@ def trading_days(requests: DataFrame) -> DataFrame:
     return out.select("request_id", F.date_format("_d", "yyyyMMdd").alias("day"))
 
 
-def ticks_in_trading_days(ticks: DataFrame, start: str = "20310303", end: str = "20310328") -> DataFrame:
+def ticks_in_trading_days(ticks: DataFrame, start: str, end: str) -> DataFrame:
     """Stored ticks whose day is a real Monday-to-Friday date within ``start``..``end``."""
     d = day_of(F.col("date"))
     keep = d.isNotNull() & is_weekday(d) & (F.col("date") >= F.lit(start)) & (F.col("date") <= F.lit(end))
