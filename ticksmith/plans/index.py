@@ -157,10 +157,10 @@ def _result(best: Column, p: Column) -> tuple[Column, Column]:
     return q1, indicator
 
 
-def _matched(scope: DataFrame) -> DataFrame:
+def _matched(scope: DataFrame, quotes: DataFrame | None = None) -> DataFrame:
     """Trades with their lone match and their match as the head of a pair."""
     trades = _trades(scope)
-    cands = _candidates(trades, _quote_table(scope))
+    cands = _candidates(trades, _quote_table(scope) if quotes is None else quotes)
     best = cands.groupBy(*STREAM, "tn").agg(
         F.max(F.when(_fits(F.col("size"), F.col("price"), "k_"), F.col("cand"))).alias("_solo"),
         F.max(F.when(_fits(F.col("pair_size"), F.col("price"), "k_"), F.col("cand"))).alias("_pair"),
@@ -180,8 +180,8 @@ def index_match(ticks: DataFrame) -> DataFrame:
                     F.col("solo_ind").cast("int").alias("indicator"))
 
 
-def _swept(scope: DataFrame) -> DataFrame:
-    t = _matched(scope)
+def _swept(scope: DataFrame, quotes: DataFrame | None = None) -> DataFrame:
+    t = _matched(scope, quotes)
     prev = F.struct("solo_ind", "p", "price", "seq", "pair_q1", "pair_ind")
     t = running(t, STREAM, INDEX_ORDER, prev, "_pt", how="last", inclusive=False)
     link = F.coalesce(
@@ -210,7 +210,7 @@ def index_sweep(ticks: DataFrame) -> DataFrame:
 
 def _with_levels(scope: DataFrame) -> tuple[DataFrame, DataFrame]:
     quotes = _quote_table(scope)
-    t = _swept(scope)
+    t = _swept(scope, quotes)
     t = lookup(t, quotes, [F.col("date"), F.col("product"), F.col("q1_qn")], [*STREAM, "qn"],
                ["bb", "bo", "time", "start_s", "start_b", "q2_qn", "q4_qn", "is_last"], "q1_")
     mid = (F.col("q1_bb") + F.col("q1_bo")) / 2
