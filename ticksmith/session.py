@@ -1,7 +1,8 @@
 """Spark session settings the reports rely on.
 
 All tick times are microseconds of day with no zone, so the session runs in
-UTC. Adaptive execution stays on: it coalesces small shuffle partitions,
+UTC. Streaming state is kept in RocksDB on executor disks, so it can outgrow
+memory. Adaptive execution stays on: it coalesces small shuffle partitions,
 turns joins against small per-stream tables into broadcasts once their real
 size is known, and splits skewed join partitions.
 """
@@ -16,6 +17,9 @@ SESSION_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.parquet.filterPushdown": "true",
+    # Streaming state (the count stream remembers every distinct tick row) lives on executor disks.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 
