@@ -106,9 +106,11 @@ def _flags(state: DataFrame) -> DataFrame:
     flags_o = F.array_join(
         F.transform("_x", lambda x: F.when(x["ask_price"] == F.col("nbo"), "1").otherwise("0")), ""
     )
-    state = state.select(*STREAM, "seq", "nbb", "nbo", flags_b.alias("nbb_ex"), flags_o.alias("nbo_ex"))
-    state = add_chunks(state, STREAM, "seq")
-    state = running(state, STREAM, ["seq"], F.col("seq"), "next_seq", how="last", inclusive=False, reverse=True)
+    carried = ["next_seq"] if "next_seq" in state.columns else []
+    state = state.select(*STREAM, "seq", *carried, "nbb", "nbo", flags_b.alias("nbb_ex"), flags_o.alias("nbo_ex"))
+    if not carried:
+        state = add_chunks(state, STREAM, "seq")
+        state = running(state, STREAM, ["seq"], F.col("seq"), "next_seq", how="last", inclusive=False, reverse=True)
     return materialize(state.select(*STREAM, "seq", "next_seq", "nbb", "nbo", "nbb_ex", "nbo_ex"))
 
 
@@ -118,8 +120,10 @@ def _nbbo_wide(pivot: DataFrame, codes: list[str]) -> DataFrame:
         for i, x in enumerate(codes)
     ])
     steps = add_chunks(steps, STREAM, "seq")
+    # Each exchange's latest quote, and the following step, in one pass over the steps.
     steps = running_many(steps, STREAM, ["seq"], [
-        Run(f"_l{i}", F.col(f"_q{i}"), how="last") for i in range(len(codes))
+        *[Run(f"_l{i}", F.col(f"_q{i}"), how="last") for i in range(len(codes))],
+        Run("next_seq", F.col("seq"), how="last", inclusive=False, reverse=True),
     ])
     quoting = pivot.groupBy(*STREAM).agg(F.collect_set("exchange").alias("_set"))
     steps = steps.join(quoting, STREAM)
@@ -131,8 +135,8 @@ def _nbbo_wide(pivot: DataFrame, codes: list[str]) -> DataFrame:
         )
         for i, x in enumerate(codes)
     ])
-    state = steps.select(*STREAM, "seq", F.filter(entries, lambda e: F.array_contains(F.col("_set"), e["exchange"]))
-                         .alias("_x"))
+    state = steps.select(*STREAM, "seq", "next_seq",
+                         F.filter(entries, lambda e: F.array_contains(F.col("_set"), e["exchange"])).alias("_x"))
     return _flags(state)
 
 
