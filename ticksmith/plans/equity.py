@@ -211,7 +211,7 @@ def equity_fill_rate(prepared: DataFrame) -> DataFrame:
 
 def _nbbo_of_scope(scope: DataFrame) -> DataFrame:
     """Best prices from the scope's quotes: every quote with an exchange is in scope, so no second scan."""
-    return nbbo(_quotes_of(scope).select(*PREPARED_COLUMNS))
+    return nbbo(_quotes_of(scope).select(*PREPARED_COLUMNS), keep_step=True)
 
 
 # Report slots fetched by position on the trade's exchange: the level start, the quote before it,

@@ -76,7 +76,7 @@ def exchange_quote_carry(prepared: DataFrame, pivot: DataFrame | None = None) ->
 MAX_WIDE_EXCHANGES = 64
 
 
-def nbbo(prepared: DataFrame) -> DataFrame:
+def nbbo(prepared: DataFrame, keep_step: bool = False) -> DataFrame:
     """Best bid and offer after every quote step, with flags of the exchanges at the best prices.
 
     ``nbb_ex`` and ``nbo_ex`` hold one character per exchange of the stream
@@ -88,12 +88,17 @@ def nbbo(prepared: DataFrame) -> DataFrame:
     row carrying every exchange's latest bid and ask, so no row is made per
     step and exchange. With more codes than ``MAX_WIDE_EXCHANGES`` the long
     per-exchange carry is used instead.
+
+    With ``keep_step`` the rows also carry ``_step``, the step's number in
+    its stream (1, 2, ...), when the pass that builds them could count it.
     """
     pivot = materialize(quote_pivot(prepared))
     codes = [r.exchange for r in pivot.select("exchange").distinct().limit(MAX_WIDE_EXCHANGES + 1).collect()]
     if len(codes) > MAX_WIDE_EXCHANGES:
-        return _nbbo_long(prepared, pivot)
-    return _nbbo_wide(pivot, sorted(codes))
+        rows = _nbbo_long(prepared, pivot)
+    else:
+        rows = _nbbo_wide(pivot, sorted(codes))
+    return rows if keep_step or "_step" not in rows.columns else rows.drop("_step")
 
 
 def _flags(state: DataFrame) -> DataFrame:
@@ -106,12 +111,13 @@ def _flags(state: DataFrame) -> DataFrame:
     flags_o = F.array_join(
         F.transform("_x", lambda x: F.when(x["ask_price"] == F.col("nbo"), "1").otherwise("0")), ""
     )
-    carried = ["next_seq"] if "next_seq" in state.columns else []
+    carried = [c for c in ("next_seq", "_step") if c in state.columns]
     state = state.select(*STREAM, "seq", *carried, "nbb", "nbo", flags_b.alias("nbb_ex"), flags_o.alias("nbo_ex"))
-    if not carried:
+    if "next_seq" not in carried:
         state = add_chunks(state, STREAM, "seq")
         state = running(state, STREAM, ["seq"], F.col("seq"), "next_seq", how="last", inclusive=False, reverse=True)
-    return materialize(state.select(*STREAM, "seq", "next_seq", "nbb", "nbo", "nbb_ex", "nbo_ex"))
+    step = ["_step"] if "_step" in carried else []
+    return materialize(state.select(*STREAM, "seq", "next_seq", "nbb", "nbo", "nbb_ex", "nbo_ex", *step))
 
 
 def _nbbo_wide(pivot: DataFrame, codes: list[str]) -> DataFrame:
@@ -124,6 +130,7 @@ def _nbbo_wide(pivot: DataFrame, codes: list[str]) -> DataFrame:
     steps = running_many(steps, STREAM, ["seq"], [
         *[Run(f"_l{i}", F.col(f"_q{i}"), how="last") for i in range(len(codes))],
         Run("next_seq", F.col("seq"), how="last", inclusive=False, reverse=True),
+        Run("_step", F.lit(1)),
     ])
     quoting = pivot.groupBy(*STREAM).agg(F.collect_set("exchange").alias("_set"))
     steps = steps.join(quoting, STREAM)
@@ -135,7 +142,7 @@ def _nbbo_wide(pivot: DataFrame, codes: list[str]) -> DataFrame:
         )
         for i, x in enumerate(codes)
     ])
-    state = steps.select(*STREAM, "seq", "next_seq",
+    state = steps.select(*STREAM, "seq", "next_seq", "_step",
                          F.filter(entries, lambda e: F.array_contains(F.col("_set"), e["exchange"])).alias("_x"))
     return _flags(state)
 
@@ -152,9 +159,13 @@ def nbbo_before(nbbo_rows: DataFrame, targets: DataFrame, seq_col: str, steps: i
     """Attach to each target row the best-price state ``steps`` quote steps before ``seq_col``.
 
     ``targets`` carries the stream keys and ``seq_col``; the result adds
-    ``nbb, nbo, nbb_ex, nbo_ex`` (null when fewer steps precede it).
+    ``nbb, nbo, nbb_ex, nbo_ex`` (null when fewer steps precede it). Rows
+    that already carry ``_step`` are not numbered again.
     """
-    numbered = positions(nbbo_rows, STREAM, ["seq"], "seq", out="_step")
+    if "_step" in nbbo_rows.columns:
+        numbered = nbbo_rows
+    else:
+        numbered = positions(nbbo_rows, STREAM, ["seq"], "seq", out="_step")
     at = lookup(targets, numbered, [F.col(c) for c in STREAM] + [F.col(seq_col)],
                 [*STREAM, "seq"], ["_step"], "t")
     return lookup(
