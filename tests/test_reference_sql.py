@@ -52,6 +52,7 @@ CASES = {
     "equity_context": (jobs.equity_context, equity.EQUITY_CONTEXT_SQL),
     "trade_fill_check": (jobs.trade_fill_check, equity.TRADE_FILL_CHECK_SQL),
     "equity_fill_rate": (jobs.equity_fill_rate, equity.EQUITY_FILL_RATE_SQL),
+    "equity_report": (jobs.equity_report, equity.EQUITY_REPORT_SQL),
     "index_scope": (jobs.index_scope, index.INDEX_SCOPE_SQL),
     "fill_check": (jobs.fill_check, index.FILL_CHECK_SQL),
     "index_match": (jobs.index_match, index.INDEX_MATCH_SQL),

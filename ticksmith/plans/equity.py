@@ -332,3 +332,47 @@ FROM nb WHERE type = 'FT'"""
 EQUITY_FILL_RATE_SQL = f"""
 SELECT date, product, count(*) AS trades, avg(CAST(filled AS DOUBLE)) AS fill_rate
 FROM ({TRADE_FILL_CHECK_SQL}) GROUP BY date, product"""
+def _quote_cols(alias: str, prefix: str) -> str:
+    return ", ".join(f'{alias}.{f} AS "{prefix}_{f}"' for f in REPORT_FIELDS)
+
+
+def _quote_at(alias: str, position: str, guard: str = "TRUE") -> str:
+    return (f"LEFT JOIN eq {alias} ON {guard} AND {alias}.date = w.date AND {alias}.product = w.product "
+            f"AND {alias}.exchange = w.exchange AND {alias}.xqn = {position}")
+
+
+# The whole report in one statement: every eligible trade, its q1 and walk as above, q5 and
+# before_q5 by position, the best prices two steps before q5, and one join per context offset.
+EQUITY_REPORT_SQL = _SCOPE_CTE_SQL + f""",
+nb AS ({NBBO_SQL}),
+steps AS (SELECT *, row_number() OVER (PARTITION BY date, product ORDER BY seq) AS step FROM nb),
+rq AS (
+  SELECT et.*, q.xqn AS q1_xqn, q.seq AS q1_seq, q.bid_price AS q1b, q.ask_price AS q1a, q.condition AS q1c
+  FROM et LEFT JOIN eq q
+    ON q.date = et.date AND q.product = et.product AND q.exchange = et.exchange AND q.xqn = et.q1x),
+rs AS (
+  SELECT *, CASE WHEN q1_seq IS NULL THEN NULL WHEN bid_price = q1b THEN 'bid' WHEN bid_price = q1a THEN 'ask' END
+            AS side
+  FROM rq),
+w AS (
+  SELECT s.*, (SELECT max(j.xqn) FROM eq j
+               WHERE j.date = s.date AND j.product = s.product AND j.exchange = s.exchange AND j.xqn <= s.q1_xqn
+                 AND ((CASE WHEN s.q1c = 'A' THEN j.condition IS DISTINCT FROM 'A'
+                            ELSE NOT (j.condition IS NOT DISTINCT FROM 'C' OR j.condition IS NOT DISTINCT FROM s.q1c)
+                       END)
+                      OR (s.side = 'bid' AND j.bid_price <> s.q1b) OR (s.side = 'ask' AND j.ask_price <> s.q1a))
+              ) AS brk
+  FROM rs s)
+SELECT w.date, w.product, w.time AS trade_time, w.bid_size AS trade_bid_size, w.bid_price AS trade_bid_price,
+       w.exchange AS trade_exchange, w.condition AS trade_condition,
+       {_quote_cols("a", "q5")},
+       nbs.nbb AS q5_nbb, nbs.nbo AS q5_nbo, nbs.nbb_ex AS q5_nbb_ex, nbs.nbo_ex AS q5_nbo_ex,
+       {_quote_cols("b", "before_q5")},
+       {", ".join(_quote_cols(f"c{i}", f"q_t{o:+d}") for i, o in enumerate(CONTEXT_OFFSETS))}
+FROM w
+{_quote_at("b", "w.brk", "w.side IS NOT NULL")}
+{_quote_at("a", "w.brk + 1", "w.side IS NOT NULL")}
+LEFT JOIN steps sa ON sa.date = w.date AND sa.product = w.product AND sa.seq = a.seq
+LEFT JOIN steps nbs ON nbs.date = w.date AND nbs.product = w.product AND nbs.step = sa.step - 2
+{chr(10).join(_quote_at(f"c{i}", f"w.q1_xqn + ({o})", "w.q1_seq IS NOT NULL") for i, o in enumerate(CONTEXT_OFFSETS))}
+"""
