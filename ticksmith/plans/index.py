@@ -432,3 +432,43 @@ FROM levels"""
 INDEX_MATCH_RATE_SQL = _INDEX_CTE_SQL + """
 SELECT date, product, count(*) AS trades, avg(indicator) AS unmatched_rate, 1 - avg(indicator) AS match_rate
 FROM sweep GROUP BY date, product"""
+
+
+def _clock_sql(text: str) -> str:
+    return (f"CASE WHEN regexp_full_match({text}, '[0-9]{{5,}}') THEN "
+            f"printf('%02d:%02d:%02d', (CAST({text}[1:5] AS BIGINT) // 3600) % 24, "
+            f"(CAST({text}[1:5] AS BIGINT) // 60) % 60, CAST({text}[1:5] AS BIGINT) % 60) || '.' || {text}[6:] END")
+
+
+def _slot_sql(alias: str, slot: str) -> str:
+    ts = _clock_sql(f"lpad(CAST({alias}.time AS VARCHAR), 11, '0')")
+    return (f'{alias}.bb AS "{slot}_bb", {alias}.bb_size AS "{slot}_bb_size", {alias}.bo AS "{slot}_bo", '
+            f'{alias}.bo_size AS "{slot}_bo_size", {ts} AS "{slot}_quote_ts", '
+            f'{alias}.c15 AS "{slot}_quote_condition"')
+
+
+# Quote number of each report slot, as columns of ``rep``: q1 to q6, then the context offsets from p.
+_SLOT_QN_SQL = {
+    "q1": "r.q1_qn", "q2": "r.q2_qn", "q3": "r.q3_qn", "q4": "r.q4_qn", "q5": "r.q5_qn", "q6": "r.q6_qn",
+    **{f"q_{lbl}": f"CASE WHEN r.p >= 1 THEN r.p + ({off}) END" for lbl, off in CONTEXT_LABELS},
+}
+# The whole report in one statement: per-trade fields from the level table, q2, q4 and q5 by correlated
+# aggregates, and one join to the quotes per slot.
+INDEX_REPORT_SQL = _INDEX_CTE_SQL + f""",
+rep AS (
+  SELECT l.*,
+         (SELECT max(j.qn) FROM iq j WHERE j.date = l.date AND j.product = l.product AND j.qn <= l.q1_qn
+            AND j.c15 = 'A') AS q2_qn,
+         (SELECT min(j.qn) FROM iq j WHERE j.date = l.date AND j.product = l.product AND j.qn > l.q1_qn
+            AND j.c15 = 'A') AS q4_qn,
+         (SELECT j.qn FROM iq j WHERE j.date = l.date AND j.product = l.product AND j.qn = l.q1_qn + 1) AS q5_qn
+  FROM levels l)
+SELECT r.date, r.product AS option, CAST(r.indicator AS INTEGER) AS indicator, {_clock_sql("r.c2")} AS trade_time,
+       r.size AS trade_size, r.price AS trade_price,
+       CASE WHEN r.q1_qn IS NOT NULL AND r.q3_qn IS NOT NULL THEN r.mid END AS midpoint, r.c13 AS trade_code,
+       CASE WHEN r.q1_qn IS NOT NULL AND r.q3_qn IS NOT NULL THEN (r.q1_time - r.q3_time) / 1e6 END AS time_to_fill,
+       {", ".join(_slot_sql(f"s{i}", slot) for i, slot in enumerate(QUOTE_SLOTS))}
+FROM rep r
+{chr(10).join(f"LEFT JOIN iq s{i} ON s{i}.date = r.date AND s{i}.product = r.product AND s{i}.qn = {_SLOT_QN_SQL[slot]}"
+              for i, slot in enumerate(QUOTE_SLOTS))}
+"""
