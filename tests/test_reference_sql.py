@@ -62,6 +62,7 @@ CASES = {
     "index_context": (jobs.index_context, index.INDEX_CONTEXT_SQL),
     "index_trade_summary": (jobs.index_trade_summary, index.INDEX_TRADE_SUMMARY_SQL),
     "index_match_rate": (jobs.index_match_rate, index.INDEX_MATCH_RATE_SQL),
+    "index_match_rate_by_underlying": (jobs.index_match_rate_by_underlying, index.INDEX_MATCH_RATE_BY_UNDERLYING_SQL),
     "index_report": (jobs.index_report, index.INDEX_REPORT_SQL),
     "tick_parse": (jobs.tick_parse, feed.TICK_PARSE_SQL),
     "feed_ingest": (jobs.feed_ingest, feed.FEED_INGEST_SQL),

@@ -276,6 +276,11 @@ def index_match_rate(spark: SparkSession, folder: str) -> DataFrame:
     return index.index_match_rate(_ticks(spark, folder))
 
 
+def index_match_rate_by_underlying(spark: SparkSession, folder: str) -> DataFrame:
+    """The index report's unmatched share per underlying and day."""
+    return index.index_match_rate_by_underlying(_ticks(spark, folder))
+
+
 # Ingest -----------------------------------------------------------------------------------
 
 def tick_parse(spark: SparkSession, folder: str) -> DataFrame:

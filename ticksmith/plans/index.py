@@ -314,6 +314,21 @@ def index_match_rate(ticks: DataFrame) -> DataFrame:
     return rate.withColumn("match_rate", F.lit(1.0) - F.col("unmatched_rate"))
 
 
+def index_match_rate_by_underlying(ticks: DataFrame) -> DataFrame:
+    """Share of I or S trades per underlying and day that found no filled quote, over all its contracts.
+
+    Each trade counts once, so busy contracts weigh more than quiet ones;
+    ``products`` is the number of contracts with such trades.
+    """
+    t = _swept(_scope_chunked(ticks))
+    rate = t.groupBy("date", "underlying").agg(
+        F.count(F.lit(1)).alias("trades"),
+        F.countDistinct("product").alias("products"),
+        F.avg("indicator").alias("unmatched_rate"),
+    )
+    return rate.withColumn("match_rate", F.lit(1.0) - F.col("unmatched_rate"))
+
+
 # Reference SQL (DuckDB) over ``option_ticks``: candidates by range join, level starts and A quotes
 # by correlated aggregates, and the pairing of split trades as a recursive walk over each stream.
 _NUM = "coalesce(regexp_full_match({}, '[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)'), false)"
@@ -337,7 +352,7 @@ iq AS (SELECT date, product, qn, seq, time, c2, CAST(c8 AS DOUBLE) AS bb,
               CAST(round(CAST(c7 AS DOUBLE)) AS INTEGER) AS bb_size, CAST(c12 AS DOUBLE) AS bo,
               CAST(round(CAST(c11 AS DOUBLE)) AS INTEGER) AS bo_size, c8, c9, c12, c13, c15
        FROM s WHERE type = 'F@'),
-it AS (SELECT date, product, seq, time, c2, c13, qn AS p, CAST(round(TRY_CAST(c8 AS DOUBLE)) AS BIGINT) AS size,
+it AS (SELECT date, product, underlying, seq, time, c2, c13, qn AS p, CAST(round(TRY_CAST(c8 AS DOUBLE)) AS BIGINT) AS size,
               TRY_CAST(c9 AS DOUBLE) AS price,
               row_number() OVER (PARTITION BY date, product ORDER BY {_INDEX_ORDER_SQL}) AS tn
        FROM s WHERE type = 'FT'),
@@ -367,7 +382,7 @@ walk AS (
 heads AS (SELECT x.* FROM walk w JOIN m x USING (date, product, tn)
           WHERE x.solo_ind = 1 AND x.next_p = x.p AND x.next_price = x.price),
 sweep AS (
-  SELECT x.date, x.product, x.seq AS trade_seq, x.tn, x.p, x.size, x.price, x.c2, x.c13, x.time,
+  SELECT x.date, x.product, x.underlying, x.seq AS trade_seq, x.tn, x.p, x.size, x.price, x.c2, x.c13, x.time,
          CASE WHEN h.tn IS NOT NULL THEN h.pair_q1 WHEN g.tn IS NOT NULL THEN g.pair_q1 ELSE x.solo_q1 END AS q1_qn,
          CASE WHEN h.tn IS NOT NULL THEN h.pair_ind WHEN g.tn IS NOT NULL THEN g.pair_ind ELSE x.solo_ind END
            AS indicator,
@@ -429,6 +444,10 @@ SELECT date, product AS option, trade_seq, CAST(indicator AS INTEGER) AS indicat
        CASE WHEN q1_qn IS NOT NULL AND q3_qn IS NOT NULL THEN mid END AS midpoint, c13 AS trade_code,
        CASE WHEN q1_qn IS NOT NULL AND q3_qn IS NOT NULL THEN (q1_time - q3_time) / 1e6 END AS time_to_fill
 FROM levels"""
+INDEX_MATCH_RATE_BY_UNDERLYING_SQL = _INDEX_CTE_SQL + """
+SELECT date, underlying, count(*) AS trades, count(DISTINCT product) AS products,
+       avg(indicator) AS unmatched_rate, 1 - avg(indicator) AS match_rate
+FROM sweep GROUP BY date, underlying"""
 INDEX_MATCH_RATE_SQL = _INDEX_CTE_SQL + """
 SELECT date, product, count(*) AS trades, avg(indicator) AS unmatched_rate, 1 - avg(indicator) AS match_rate
 FROM sweep GROUP BY date, product"""
