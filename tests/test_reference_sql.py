@@ -114,7 +114,8 @@ def test_odd_tables(spark, data_root, name):
     compare(spark, os.path.join(data_root, "odd"), name)
 
 
-@pytest.mark.parametrize("name", ["quote_pairs", "mbm", "nbbo", "equity_q5", "index_sweep", "index_level_start"])
+@pytest.mark.parametrize("name", ["quote_pairs", "mbm", "nbbo", "equity_q5", "index_sweep", "index_level_start",
+                                  "equity_report", "index_report", "ticks_head_tail", "trade_side"])
 def test_streams_split_into_many_chunks(spark, data_root, name):
     """With a few rows per chunk every stream spans many chunks, as a very large contract would."""
     spark.conf.set("spark.ticksmith.rowsPerChunk", "3")
