@@ -200,26 +200,32 @@ def best_bid_offer(spark: SparkSession, folder: str) -> DataFrame:
 # Equity trade report -----------------------------------------------------------------
 
 def equity_scope(spark: SparkSession, folder: str) -> DataFrame:
+    """Quotes and eligible trades (I, S, a, j) with the exchange's quote count so far."""
     return equity.equity_scope(_prepared(spark, folder))
 
 
 def equity_q1(spark: SparkSession, folder: str) -> DataFrame:
+    """Each eligible trade's reference quote on its exchange."""
     return equity.equity_q1(_prepared(spark, folder))
 
 
 def equity_q5(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the quoted level each eligible trade hit began (q5) and the quote that broke it."""
     return equity.equity_q5(_prepared(spark, folder))
 
 
 def equity_q5_nbbo(spark: SparkSession, folder: str) -> DataFrame:
+    """Best-price state two quote steps before each trade's q5."""
     return equity.equity_q5_nbbo(_prepared(spark, folder))
 
 
 def equity_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Quotes five before to four after each trade's reference quote on its exchange."""
     return equity.equity_context(_prepared(spark, folder))
 
 
 def trade_fill_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each eligible trade visibly consumed the quote before it on its exchange."""
     return equity.trade_fill_check(_prepared(spark, folder))
 
 
@@ -236,34 +242,42 @@ def equity_report(spark: SparkSession, folder: str) -> DataFrame:
 # Index trade report --------------------------------------------------------------------
 
 def index_scope(spark: SparkSession, folder: str) -> DataFrame:
+    """Quotes and I or S trades with the contract's quote count so far; trades carry size and price."""
     return index.index_scope(_ticks(spark, folder))
 
 
 def fill_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Each I or S trade against the seven quotes ending at the one before it: could it have filled them?"""
     return index.fill_check(_ticks(spark, folder))
 
 
 def index_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Each I or S trade matched alone to the latest quote it could have filled."""
     return index.index_match(_ticks(spark, folder))
 
 
 def index_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Matches after pairing unmatched split trades with the next trade at the same price and quote."""
     return index.index_sweep(_ticks(spark, folder))
 
 
 def index_level_start(spark: SparkSession, folder: str) -> DataFrame:
+    """Start of the price level of each trade's matched quote, and the quote before it."""
     return index.index_level_start(_ticks(spark, folder))
 
 
 def index_q2_q4_q5(spark: SparkSession, folder: str) -> DataFrame:
+    """Around each matched quote: last A quote at or before it, next A quote, next quote."""
     return index.index_q2_q4_q5(_ticks(spark, folder))
 
 
 def index_context(spark: SparkSession, folder: str) -> DataFrame:
+    """Quotes at fixed offsets around each trade's preceding quote, under the report's labels."""
     return index.index_context(_ticks(spark, folder))
 
 
 def index_trade_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-trade fields of the index report: match flag, size, price, midpoint, code, time to fill."""
     return index.index_trade_summary(_ticks(spark, folder))
 
 
@@ -273,6 +287,7 @@ def index_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def index_match_rate(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of I or S trades per contract and day that found no filled quote, and its complement."""
     return index.index_match_rate(_ticks(spark, folder))
 
 
@@ -312,10 +327,12 @@ def feed_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fetch_request_validation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ingest request checked, with its range ends and count of trading days."""
     return requests.fetch_request_validation(tables.fetch_requests(spark, folder))
 
 
 def trading_days(spark: SparkSession, folder: str) -> DataFrame:
+    """Monday-to-Friday days of each valid request's inclusive range."""
     return requests.trading_days(tables.fetch_requests(spark, folder))
 
 
@@ -345,10 +362,12 @@ def fetch_request_ingest(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def whitelist_normalize(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-day whitelists cleaned to distinct products."""
     return whitelist.whitelist_normalize(tables.symbol_lists(spark, folder))
 
 
 def whitelist_semi(spark: SparkSession, folder: str) -> DataFrame:
+    """Stored ticks whose contract is on the whitelist of their day."""
     return whitelist.whitelist_semi(_ticks(spark, folder), tables.symbol_lists(spark, folder))
 
 
