@@ -79,9 +79,14 @@ def fetch_request_ingest(requests: DataFrame, lines: DataFrame, lists: DataFrame
     days = trading_days(requests)
     req = requests.select("request_id", F.col("underlying").alias("_req_underlying"), "list_template")
     days = days.join(req, "request_id")
+    # A symbol that starts with "U_" has as its underlying the part of U before U's first '_', so
+    # that part joins by equality (spreading the join over underlyings, not just days) and the
+    # prefix test stays as the exact condition.
+    days = days.withColumn("_req_root", F.substring_index(F.col("_req_underlying"), "_", 1))
     records = feed_records(lines)
     prefix_ok = F.col("c6").startswith(F.concat(F.col("_req_underlying"), F.lit("_")))
-    joined = records.join(days, (records["date"] == days["day"]) & prefix_ok, "inner")
+    same_root = records["underlying"] == days["_req_root"]
+    joined = records.join(days, (records["date"] == days["day"]) & same_root & prefix_ok, "inner")
     listed = whitelist_normalize(lists).select(F.col("date").alias("_ld"), F.col("product").alias("_lp"))
     with_list = joined.filter(F.col("list_template").isNotNull()).join(
         listed, (F.col("date") == F.col("_ld")) & (F.col("product") == F.col("_lp")), "left_semi"
