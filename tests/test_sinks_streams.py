@@ -148,3 +148,21 @@ def test_count_stream_upserts_without_double_counting(spark, scratch_dir):
         if r.condition in want:
             want[r.condition] += 1
     assert {c: got[0][c] for c in "ABCOF"} == want
+
+
+def test_command_line_ingest_then_report(spark, scratch_dir):
+    from ticksmith.__main__ import main
+
+    feed_path = os.path.join(scratch_dir, "feed")
+    _feed(spark, [
+        ("20240102", QUOTE_LINE.format(t="34200000000", s="1", c="A")),
+        ("20240102", QUOTE_LINE.format(t="34210000000", s="2", c="B")),
+        ("20240102", "HB 1"),
+    ]).write.parquet(feed_path)
+    table, out = os.path.join(scratch_dir, "ticks"), os.path.join(scratch_dir, "out")
+    main(["ingest", feed_path, table])
+    main(["report", table, out, "count"])
+    assert sinks.read_ticks(spark, table).count() == 2
+    assert spark.read.parquet(table + "_quarantine").count() == 1
+    counts = spark.read.option("header", True).csv(out).collect()
+    assert [(r.A, r.B, r.underlying) for r in counts] == [("1", "1", "ABC")]
