@@ -98,16 +98,16 @@ def benchmark_hits(
 
     texts = docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).join(suspects, "id")
     texts = keep(texts.select("id", F.monotonically_increasing_id().alias("row"), words_of(F.col("text")).alias("words")), "texts")
-    places = lambda words, n: F.transform(grams(numbers(words), size_of[n]), lambda h, i: F.struct(h.alias("mark"), i.alias("at")))
     no_places = F.array().cast("array<struct<mark:bigint,at:int>>")
-    all_places = F.concat(no_places, *[F.when(F.size("words") >= n, places(F.col("words"), n)).otherwise(no_places) for n in needs])
+    places = {n: F.transform(F.col(f"grams_{n}"), lambda h, i: F.struct(h.alias("mark"), i.alias("at"))) for n in needs}
+    all_places = F.concat(no_places, *places.values())
     item_places = no_places
     for n in needs:
-        item_places = F.when(F.col("need") == n, places(F.col("item_words"), n)).otherwise(item_places)
-    item_places = benchmark.select("no", F.inline(item_places)).join(known, "mark").withColumnRenamed("at", "item_at")
-    item_places = keep(item_places, "places")
+        item_places = F.when(F.col("need") == n, places[n]).otherwise(item_places)
+    item_places = fingerprints(benchmark, "item_words").select("no", F.inline(item_places)).join(known, "mark")
+    item_places = keep(item_places.withColumnRenamed("at", "item_at"), "places")
     aligned = (
-        texts.select("row", F.inline(all_places)).join(item_places, "mark").select("row", "no", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+        fingerprints(texts, "words").select("row", F.inline(all_places)).join(item_places, "mark").select("row", "no", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
     )
     agree = (
         aligned.join(texts, "row")

@@ -28,7 +28,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How likely each document is toxic, learnt from four of five folds of the labels."""
     docs = table(spark, folder, "documents")
     index = toxicity.fit(docs, table(spark, folder, "labels"), learn=fold("doc_id") != 0)
-    return toxicity.score(docs, index).select(
+    return toxicity.score(docs.select("doc_id", "text"), index).select(
         "doc_id", (fold("doc_id") == 0).alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "evidence"
     )
 

@@ -17,6 +17,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ticksmith.llm.words import Block, blocks, shingle_sets, word_hashes
 
@@ -196,11 +197,13 @@ def _indexed(sample: pa.Table, terms: np.ndarray, held: tuple[int, np.ndarray],
     )
 
 
-def score(docs: DataFrame, index: Index, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """(id_column, score, evidence) for each row: how likely the text is toxic, 0 to 1, and the examples that voted.
+def score(
+    docs: DataFrame, index: Index, text_column: str = "text", score_column: str = "score", evidence_column: str = "evidence"
+) -> DataFrame:
+    """Add to each row how likely its text is toxic, 0 to 1, and the ids of the examples that voted.
 
     A text without telling terms, so also an empty or null one, scores as the
-    labelled texts without any do. Other columns of ``docs`` are ignored.
+    labelled texts without any do. The names of the new columns must be free.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
@@ -208,7 +211,7 @@ def score(docs: DataFrame, index: Index, id_column: str = "doc_id", text_column:
         own, known = shared.value, {}
         for batch in batches:
             out = []
-            for block in blocks(batch.column("text")):
+            for block in blocks(batch.column(text_column)):
                 for terms, counts in _known(block, own.terms):
                     key = (terms.tobytes(), counts.tobytes())
                     if key not in known:
@@ -216,10 +219,8 @@ def score(docs: DataFrame, index: Index, id_column: str = "doc_id", text_column:
                             known.clear()
                         known[key] = own.score(terms, counts)
                     out.append(known[key])
-            yield pa.record_batch(
-                [batch.column("id"), pa.array([x for x, _ in out], pa.float64()), pa.array([x for _, x in out], pa.list_(pa.int64()))], ["id", "score", "evidence"]
-            )
+            added = [pa.array([x for x, _ in out], pa.float64()), pa.array([x for _, x in out], pa.list_(pa.int64()))]
+            yield pa.record_batch([*batch.columns, *added], [*batch.schema.names, score_column, evidence_column])
 
-    rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    kind = rows.schema["id"].dataType.simpleString()
-    return rows.mapInArrow(scores, f"id {kind}, score double, evidence array<bigint>").withColumnRenamed("id", id_column)
+    schema = T.StructType([*docs.schema, T.StructField(score_column, T.DoubleType()), T.StructField(evidence_column, T.ArrayType(T.LongType()))])
+    return docs.mapInArrow(scores, schema)
