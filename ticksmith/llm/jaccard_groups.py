@@ -30,7 +30,8 @@ from ticksmith.llm.store import keep
 from ticksmith.llm.words import blocks, mixed, shingle_sets
 
 #: Members of a group of the matrix; larger groups are dealt into several.
-GROUP_ROWS = 32
+GROUP_ROWS = 64
+GROUP_BYTES = 1 << 20
 #: Distinct sets that a task remembers so as not to send their keys again.
 REMEMBERED = 200_000
 
@@ -171,6 +172,46 @@ def _similar(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
     return counted.where(100 * F.col("common") >= percent * (F.col("n") - F.col("common"))).select("a", "b")
 
 
+def _opened(percent: int):
+    """Links between the members of two groups, comparing those only that the bound by token union lets through.
+
+    Members that are known to be connected already are left alone.
+    """
+
+    def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        up: dict[int, int] = {}
+
+        def top(x: int) -> int:
+            while (y := up.get(x, x)) != x:
+                up[x] = up.get(y, y)
+                x = y
+            return x
+
+        for batch in batches:
+            a, b = [], []
+            for row in range(batch.num_rows):
+                asked, others = batch.column(0)[row].as_py(), batch.column(1)[row].as_py()
+                union = batch.column(2)[row].as_py()
+                sets = [np.frombuffer(x["tokens"], dtype=np.uint64) for x in others]
+                sizes = np.array([len(x) for x in sets])
+                whole, first = np.concatenate(sets), np.cumsum(sizes) - sizes
+                for query in asked:
+                    own = np.frombuffer(query["tokens"], dtype=np.uint64)
+                    if all(top(x["root"]) == top(query["root"]) for x in others) or 100 * shared(query["tokens"], union) < percent * len(own):
+                        continue
+                    at = np.searchsorted(own, whole)
+                    at[at == len(own)] = 0
+                    common = np.add.reduceat((own[at] == whole).astype(np.int64), first)
+                    for i in np.flatnonzero(100 * common >= percent * (sizes + len(own) - common)):
+                        if top(others[i]["root"]) != top(query["root"]):
+                            up[top(others[i]["root"])] = top(query["root"])
+                            a.append(query["node"])
+                            b.append(others[i]["node"])
+            yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
+
+    return links
+
+
 def similar_groups(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", words: int = 5, percent: int = 80
 ) -> DataFrame:
@@ -210,34 +251,23 @@ def similar_groups(
     links = keep(_similar(nearest, tokens, percent), "near")
 
     roots = components(links, "a", "b")
-    grouped = nodes.join(roots, "node", "left").select("node", F.coalesce("root", "node").alias("root"))
-    crowd = grouped.groupBy("root").agg(F.ceil(F.count(F.lit(1)) / GROUP_ROWS).alias("parts"))
-    grouped = keep(
-        grouped.join(crowd, "root").select("node", "root", F.pmod(F.xxhash64("node"), F.col("parts")).alias("part")), "groups"
-    )
-    matrix = (
-        grouped.join(tokens, "node").groupBy("root", "part").agg(F.collect_list("tokens").alias("sets"))
-        .select("root", "part", union_tokens("sets").alias("union"))
-    )
-
-    members = meets.select("key", "node").union(meets.select("key", "first").distinct()).join(grouped, "node")
+    crowds = components(nearest, "a", "b").withColumnRenamed("root", "crowd")
+    grouped = nodes.join(roots, "node", "left").join(crowds, "node", "left").join(tokens, "node")
+    grouped = grouped.select("node", F.coalesce("root", "node").alias("root"), F.coalesce("crowd", "node").alias("crowd"), "tokens")
+    size = F.greatest(F.count(F.lit(1)) / GROUP_ROWS, F.sum(F.octet_length("tokens")) / GROUP_BYTES)
+    crowd = grouped.groupBy("crowd").agg(F.ceil(size).alias("parts"))
+    group = F.xxhash64("crowd", F.pmod(F.xxhash64("node"), F.col("parts"))).alias("group")
+    grouped = keep(grouped.join(crowd, "crowd").select("node", "root", group, "tokens"), "groups")
+    matrix = grouped.groupBy("group").agg(F.collect_list(F.struct("node", "root", "tokens")).alias("members"))
+    matrix = keep(matrix.withColumn("union", union_tokens("members.tokens")), "matrix")
+
+    members = meets.select("key", "node").union(meets.select("key", "first").distinct()).join(grouped.drop("tokens"), "node")
     apart = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("key")
-    open_keys = keep(members.join(apart, "key"), "apart")
-    asked = (
-        open_keys.select("key", F.col("node").alias("a"), F.col("root").alias("own"))
-        .join(open_keys.select("key", "root", "part").distinct(), "key")
-        .where("own > root")
-        .select("a", "root", "part")
-        .distinct()
-    )
-    bound = (
-        asked.join(tokens.withColumnRenamed("node", "a"), "a")
-        .join(matrix, ["root", "part"])
-        .select("a", "root", "part", F.octet_length("tokens").alias("bytes"), shared_tokens("tokens", "union").alias("common"))
-        .where(100 * 8 * F.col("common") >= percent * F.col("bytes"))
-    )
-    opened = bound.join(grouped, ["root", "part"]).select("a", F.col("node").alias("b"))
-    more = _similar(opened, tokens, percent)
+    held = keep(members.join(apart, "key").select("key", "group").distinct(), "apart")
+    asked = held.join(held.select("key", F.col("group").alias("other")), "key").where("group <= other").select("group", "other").distinct()
+    other = matrix.select(F.col("group").alias("other"), F.col("members").alias("others"), "union")
+    more = asked.join(matrix.select("group", "members"), "group").join(other, "other").select("members", "others", "union")
+    more = more.mapInArrow(_opened(percent), "a long, b long")
 
     roots = components(links.union(more), "a", "b")
     placed = named.join(roots, "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))
