@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticksmith.llm import chat_windows, decontaminate, jaccard_groups, katz, licence_scan, piece_codec, secret_scan, toxicity, trie_dedup
+from ticksmith.llm import chat_windows, decontaminate, jaccard_groups, katz, licence_scan, piece_codec, repeats, secret_scan, toxicity, trie_dedup
 from ticksmith.sources.tables import table
 
 
@@ -91,3 +91,9 @@ def language_scores(spark: SparkSession, folder: str) -> DataFrame:
     return katz.score(docs, model).select(
         "doc_id", (fold("doc_id") == 1).alias("held_out"), "n_tokens", "n_known", F.lit(model.tokens).cast("long").alias("train_tokens"), "base_score", "score"
     )
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of each document goes when every string of 100 bytes stays only where it first occurs."""
+    found = repeats.without_repeats(table(spark, folder, "documents"))
+    return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))

@@ -106,3 +106,12 @@ def shingle_sets(block: Block, size: int) -> Iterator[np.ndarray]:
             yield whole
         else:
             yield np.zeros(0, dtype=np.uint64)
+
+
+def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
+    """A number for each ``size`` bytes in a row."""
+    if len(data) < size:
+        return np.zeros(0, dtype=np.uint64)
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power(_BASE, len(data)), out=sums[1:])
+    return mixed((sums[size:] - sums[:-size]) * _power(_INVERSE, len(data))[: len(data) - size + 1])
