@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # A plain decimal number as the feed writes it: optional sign, digits, optional fraction.
-PLAIN_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
-DIGITS = r"^[0-9]+$"
-DATE_8 = r"^[0-9]{8}$"
+PLAIN_NUMBER = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
+DIGITS = r"^[0-9]+\z"
+DATE_8 = r"^[0-9]{8}\z"
 
 # Microseconds in one minute and at the 09:30:00 open.
 MINUTE_US = 60_000_000
@@ -54,9 +54,9 @@ def clock_text(c2: Column | str) -> Column:
     text = F.concat(
         F.format_string("%02d:%02d:%02d", hh.cast("int"), mm.cast("int"), ss.cast("int")),
         F.lit("."),
-        F.substring(t, 6, 1 << 20),
+        F.substr(t, F.lit(6)),
     )
-    return F.when(F.coalesce(t.rlike(r"^[0-9]{5,}$"), F.lit(False)), text)
+    return F.when(F.coalesce(t.rlike(r"^[0-9]{5,}\z"), F.lit(False)), text)
 
 
 def day_of(date_text: Column | str) -> Column:

@@ -141,8 +141,7 @@ def condition_counts_stream(spark: SparkSession, folder: str) -> DataFrame:
     """The count report kept by a stream over the tick table, read back after it caught up."""
     work = _work_dir(spark, "condition-counts")
     result = os.path.join(work, "counts")
-    count_stream.count_stream(spark, folder, result, os.path.join(work, "checkpoint"),
-                              file_pattern="option_ticks.parquet")
+    count_stream.count_stream(spark, tables.stream_path(folder, "option_ticks"), result, os.path.join(work, "checkpoint"))
     return count_stream.read_counts(spark, result)
 
 
@@ -304,9 +303,11 @@ def tick_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
-    """Feed records stored as the tick table, then read back from it."""
-    out = os.path.join(_work_dir(spark, "feed-ingest"), "ticks")
-    sinks.write_ticks(feed.feed_records(tables.feed_lines(spark, folder)), out)
+    """Feed records stored as the tick table, then read back from it; other lines are stored beside it with the reason."""
+    work = _work_dir(spark, "feed-ingest")
+    out, lines = os.path.join(work, "ticks"), tables.feed_lines(spark, folder)
+    sinks.write_ticks(feed.feed_records(lines), out)
+    sinks.write_table(feed.feed_quarantine(lines), os.path.join(work, "quarantine"), partitions=["date"])
     return sinks.read_ticks(spark, out)
 
 
@@ -320,8 +321,7 @@ def feed_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     work = _work_dir(spark, "feed-stream")
     table = os.path.join(work, "ticks")
     feed_stream.ingest_feed_stream(
-        spark, folder, table, os.path.join(work, "quarantine"), os.path.join(work, "checkpoint"),
-        file_pattern="feed_lines.parquet",
+        spark, tables.stream_path(folder, "feed_lines"), table, os.path.join(work, "quarantine"), os.path.join(work, "checkpoint"),
     )
     return feed_stream.read_ingested(spark, table)
 

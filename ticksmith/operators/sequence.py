@@ -86,7 +86,8 @@ def add_chunks(
     stats = stats.select(*part, "_lo", width.alias("_width"))
     out = join_keys(df, stats, part, null_safe=null_safe)
     chunk = F.floor((F.col(bucket) - F.col("_lo")) / F.col("_width")).cast("long")
-    return out.withColumn(CHUNK, chunk).drop("_lo", "_width")
+    # Dealt out by chunk on purpose: rows that lie together by stream would otherwise stay in one task for the window.
+    return out.withColumn(CHUNK, chunk).drop("_lo", "_width").repartition(*part, CHUNK)
 
 
 def _order_exprs(order: Sequence[str], reverse: bool) -> list[Column]:

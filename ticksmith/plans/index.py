@@ -63,7 +63,7 @@ def index_scope(ticks: DataFrame) -> DataFrame:
     trade = F.col("type") == F.lit(TRADE)
     return rows.select(
         *STREAM, "seq", "time", "type", "qn",
-        F.when(trade, F.round(F.col("c8").try_cast("double")).cast("long")).alias("size"),
+        F.when(trade, F.round(F.col("c8").try_cast("double")).try_cast("long")).alias("size"),
         F.when(trade, F.col("c9").try_cast("double")).alias("price"),
     )
 
@@ -73,9 +73,9 @@ def _quote_table(scope: DataFrame) -> DataFrame:
     q = scope.filter(F.col("type") == F.lit(QUOTE)).select(
         *STREAM, "_chunk", *INDEX_ORDER, "time", "qn",
         F.col("c8").try_cast("double").alias("bb"),
-        F.round(F.col("c7").try_cast("double")).cast("int").alias("bb_size"),
+        F.round(F.col("c7").try_cast("double")).try_cast("int").alias("bb_size"),
         F.col("c12").try_cast("double").alias("bo"),
-        F.round(F.col("c11").try_cast("double")).cast("int").alias("bo_size"),
+        F.round(F.col("c11").try_cast("double")).try_cast("int").alias("bo_size"),
     )
     is_a = F.col("c15") == F.lit("A")
     q = running_many(q, STREAM, INDEX_ORDER, [
@@ -118,7 +118,7 @@ def _fits(z: Column, x: Column, prefix: str = "") -> Column:
 def _trades(scope: DataFrame) -> DataFrame:
     t = scope.filter(F.col("type") == F.lit(TRADE)).select(
         *STREAM, "_chunk", *INDEX_ORDER, "time", F.col("qn").alias("p"),
-        F.round(F.col("c8").try_cast("double")).cast("long").alias("size"),
+        F.round(F.col("c8").try_cast("double")).try_cast("long").alias("size"),
         F.col("c9").try_cast("double").alias("price"),
         F.col("c13").alias("trade_code"),
     )

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ticksmith.operators.prep import PREPARED_CTE_SQL, STREAM, STREAM_ORDER, STREAM_ORDER_SQL, quotes
-from ticksmith.operators.sequence import Run, add_chunks, lookup, materialize, positions, running, running_many
+from ticksmith.operators.sequence import add_chunks, lookup, materialize, positions, running
 
 INF = float("inf")
 PRICE_FIELDS = ["bid_size", "bid_price", "ask_size", "ask_price"]
@@ -72,33 +72,18 @@ def exchange_quote_carry(prepared: DataFrame, pivot: DataFrame | None = None) ->
     )
 
 
-# Above this many distinct exchange codes the best prices are built from the long per-exchange form.
-MAX_WIDE_EXCHANGES = 64
-
-
-def nbbo(prepared: DataFrame, keep_step: bool = False) -> DataFrame:
+def nbbo(prepared: DataFrame) -> DataFrame:
     """Best bid and offer after every quote step, with flags of the exchanges at the best prices.
 
     ``nbb_ex`` and ``nbo_ex`` hold one character per exchange of the stream
     in code-point order: '1' where that exchange's price equals the best.
     ``next_seq`` is the following step, under which the state takes effect.
-
-    The exchange codes in the data are read first (a distinct over the
-    pivot, like Spark's own pivot does): with a bounded set each step is one
-    row carrying every exchange's latest bid and ask, so no row is made per
-    step and exchange. With more codes than ``MAX_WIDE_EXCHANGES`` the long
-    per-exchange carry is used instead.
-
-    With ``keep_step`` the rows also carry ``_step``, the step's number in
-    its stream (1, 2, ...), when the pass that builds them could count it.
     """
-    pivot = materialize(quote_pivot(prepared))
-    codes = [r.exchange for r in pivot.select("exchange").distinct().limit(MAX_WIDE_EXCHANGES + 1).collect()]
-    if len(codes) > MAX_WIDE_EXCHANGES:
-        rows = _nbbo_long(prepared, pivot)
-    else:
-        rows = _nbbo_wide(pivot, sorted(codes))
-    return rows if keep_step or "_step" not in rows.columns else rows.drop("_step")
+    carry = exchange_quote_carry(prepared, materialize(quote_pivot(prepared)))
+    state = carry.groupBy(*STREAM, "seq").agg(
+        F.array_sort(F.collect_list(F.struct("exchange", "bid_price", "ask_price"))).alias("_x"),
+    )
+    return _flags(state)
 
 
 def _flags(state: DataFrame) -> DataFrame:
@@ -111,48 +96,12 @@ def _flags(state: DataFrame) -> DataFrame:
     flags_o = F.array_join(
         F.transform("_x", lambda x: F.when(x["ask_price"] == F.col("nbo"), "1").otherwise("0")), ""
     )
-    carried = [c for c in ("next_seq", "_step") if c in state.columns]
+    carried = [c for c in ("next_seq",) if c in state.columns]
     state = state.select(*STREAM, "seq", *carried, "nbb", "nbo", flags_b.alias("nbb_ex"), flags_o.alias("nbo_ex"))
     if "next_seq" not in carried:
         state = add_chunks(state, STREAM, "seq")
         state = running(state, STREAM, ["seq"], F.col("seq"), "next_seq", how="last", inclusive=False, reverse=True)
-    step = ["_step"] if "_step" in carried else []
-    return materialize(state.select(*STREAM, "seq", "next_seq", "nbb", "nbo", "nbb_ex", "nbo_ex", *step))
-
-
-def _nbbo_wide(pivot: DataFrame, codes: list[str]) -> DataFrame:
-    steps = pivot.groupBy(*STREAM, "seq").agg(*[
-        F.first(F.when(F.col("exchange") == x, F.struct("bid_price", "ask_price")), ignorenulls=True).alias(f"_q{i}")
-        for i, x in enumerate(codes)
-    ])
-    steps = add_chunks(steps, STREAM, "seq")
-    # Each exchange's latest quote, and the following step, in one pass over the steps.
-    steps = running_many(steps, STREAM, ["seq"], [
-        *[Run(f"_l{i}", F.col(f"_q{i}"), how="last") for i in range(len(codes))],
-        Run("next_seq", F.col("seq"), how="last", inclusive=False, reverse=True),
-        Run("_step", F.lit(1)),
-    ])
-    quoting = pivot.groupBy(*STREAM).agg(F.collect_set("exchange").alias("_set"))
-    steps = steps.join(quoting, STREAM)
-    entries = F.array(*[
-        F.struct(
-            F.lit(x).alias("exchange"),
-            F.coalesce(F.col(f"_l{i}.bid_price"), F.lit(0.0)).alias("bid_price"),
-            F.coalesce(F.col(f"_l{i}.ask_price"), F.lit(INF)).alias("ask_price"),
-        )
-        for i, x in enumerate(codes)
-    ])
-    state = steps.select(*STREAM, "seq", "next_seq", "_step",
-                         F.filter(entries, lambda e: F.array_contains(F.col("_set"), e["exchange"])).alias("_x"))
-    return _flags(state)
-
-
-def _nbbo_long(prepared: DataFrame, pivot: DataFrame) -> DataFrame:
-    carry = exchange_quote_carry(prepared, pivot)
-    state = carry.groupBy(*STREAM, "seq").agg(
-        F.array_sort(F.collect_list(F.struct("exchange", "bid_price", "ask_price"))).alias("_x"),
-    )
-    return _flags(state)
+    return materialize(state.select(*STREAM, "seq", "next_seq", "nbb", "nbo", "nbb_ex", "nbo_ex"))
 
 
 def nbbo_before(nbbo_rows: DataFrame, targets: DataFrame, seq_col: str, steps: int = 2) -> DataFrame:

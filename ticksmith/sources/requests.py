@@ -17,7 +17,10 @@ from ticksmith.sources.feed import FEED_INGEST_SQL, feed_records
 from ticksmith.sources.tables import TICK_COLUMNS
 from ticksmith.sources.whitelist import WHITELIST_NORMALIZE_SQL, whitelist_normalize
 
-RANGE_PATTERN = r"^([0-9]{8})-([0-9]{8})$"
+RANGE_PATTERN = r"^([0-9]{8})-([0-9]{8})\z"
+
+# Invalid requests that an error message spells out.
+LISTED = 100
 
 
 class InvalidRequests(ValueError):
@@ -50,12 +53,13 @@ def fetch_request_validation(requests: DataFrame) -> DataFrame:
 
 
 def require_valid(requests: DataFrame) -> None:
-    """Fail the run, listing every request that is not valid."""
+    """Fail the run if a request is not valid, listing the first of them and how many more there are."""
     bad = fetch_request_validation(requests).filter(~F.col("ok")).select("request_id", "reason")
-    rows = bad.orderBy("request_id").collect()
+    rows = bad.orderBy("request_id").limit(LISTED).collect()
     if rows:
         listing = ", ".join(f"{r.request_id} ({r.reason})" for r in rows)
-        raise InvalidRequests(f"requests that are not valid: {listing}")
+        more = f", and {count - LISTED} more" if len(rows) == LISTED and (count := bad.count()) > LISTED else ""
+        raise InvalidRequests(f"requests that are not valid: {listing}{more}")
 
 
 def trading_days(requests: DataFrame) -> DataFrame:

@@ -18,6 +18,14 @@ def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
+def stream_path(folder: str, name: str) -> str:
+    """Where a stream finds the files of table ``name``, be it one file or a folder of them.
+
+    A stream takes a plain path for a folder; as a pattern, the same path may be a file too.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def option_ticks(spark: SparkSession, folder: str) -> DataFrame:
     """Raw tick records: day, underlying, product and the 15 feed fields."""
     return table(spark, folder, "option_ticks").select(*TICK_COLUMNS)

@@ -38,8 +38,10 @@ def _counts(prepared: DataFrame) -> DataFrame:
 
 def _read_result(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(path)
-    except AnalysisException:
+        return read_counts(spark, path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
@@ -74,15 +76,9 @@ def count_stream(
     result: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    file_pattern: str | None = None,
 ) -> None:
-    """Consume the tick files in folder ``source`` into the count table at ``result``, then stop.
-
-    ``file_pattern`` limits the source to file names matching a glob.
-    """
+    """Consume the tick files at ``source`` into the count table at ``result``, then stop."""
     reader = spark.readStream.schema(RAW_SCHEMA)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     ticks = reader.parquet(source).dropDuplicates()

@@ -43,19 +43,14 @@ def ingest_feed_stream(
     quarantine: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
-    file_pattern: str | None = None,
 ) -> None:
-    """Consume all feed files available in folder ``source``, then stop.
-
-    ``file_pattern`` limits the source to file names matching a glob.
+    """Consume all feed files available at ``source``, then stop.
 
     Records go to ``table`` (partitioned by date and underlying), rejected
     lines with their reason to ``quarantine``; progress lives in
     ``checkpoint``. Running it again only picks up files not yet consumed.
     """
     reader = spark.readStream.schema(FEED_SCHEMA)
-    if file_pattern:
-        reader = reader.option("pathGlobFilter", file_pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     judged = judged_lines(reader.parquet(source))
