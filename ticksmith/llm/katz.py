@@ -137,7 +137,8 @@ def train(docs: DataFrame, text_column: str = "text", share: float = SHARE) -> K
     ).toArrow()
     at, n, kept, below = (contexts.column(c).to_numpy() for c in ("context", "n", "kept", "below"))
     total = np.where(kept > n - 1e-6, n + 1, n)  # a context without discounts still leaves something for new words
-    free, left = 1 - kept / total, np.maximum(1 - below, 1e-12)
+    total = np.where(1 - below < 1e-9, kept, total)  # every word was seen here: nothing is to be left over
+    free, left = np.maximum(1 - kept / total, 1e-300), np.maximum(1 - below, 1e-12)
     model.context_log, model.backoff_log = np.zeros(len(words) + 2), np.zeros(len(words) + 2)
     model.context_log[at], model.backoff_log[at] = np.log10(total), np.log10(free / left)
     often = model.bigrams.where(F.col("n") >= max(2, share * tokens)).toArrow()
