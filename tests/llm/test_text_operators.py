@@ -11,7 +11,7 @@ import re
 import numpy as np
 import pytest
 
-from ticksmith.llm import chat_windows, decontaminate, jaccard_groups, katz, licence_scan, piece_codec, repeats, secret_scan, toxicity, trie_dedup
+from ticksmith.llm import chat_windows, components, decontaminate, jaccard_groups, katz, licence_scan, piece_codec, repeats, secret_scan, toxicity, trie_dedup
 
 WORDS = ["alpha", "beta", "Gamma", "delta", "ñandú", "日本", "x", "eta,", "theta", "iota", "kappa", "lambda"]
 
@@ -56,6 +56,19 @@ def test_similar_groups(docs, size, percent):
     assert found == {i: (len(sets[i]), root[i]) for i in sets}
 
 
+def test_similar_texts_without_id_are_linked(spark):
+    text = " ".join(f"w{i}" for i in range(60))
+    rows = [(None, text + " end"), (7, text), (9, text + " end too"), (8, "something else")]
+    found = jaccard_groups.similar_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in found} == {None: 7, 7: 7, 9: 7, 8: 8}
+
+
+def test_tree_roots(spark):
+    links = [(i, i - 1) for i in range(1, 20)] + [(30, 5), (41, 40)]
+    found = components.tree_roots(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()
+    assert {r.node: r.root for r in found} == {a: 40 if a == 41 else 0 for a, _ in links}
+
+
 def test_exact_duplicates(docs):
     folded = {i: re.sub(r"[\x20\x09-\x0D]+", " ", t) for i, t in texts_of(docs).items()}
     for row in trie_dedup.exact_duplicates(docs).collect():

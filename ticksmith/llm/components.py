@@ -1,4 +1,4 @@
-"""Connected components of a large graph, by star contraction."""
+"""Connected components of large graphs: by star contraction, or for trees by pointer jumping."""
 
 from __future__ import annotations
 
@@ -36,3 +36,19 @@ def components(links: DataFrame, a: str, b: str) -> DataFrame:
         joined = large.join(least, "u")
         small = joined.where("v <> m").select(F.col("v").alias("u"), F.col("m").alias("v"))
         edges = keep(small.union(least.select("u", "m")).distinct(), "links")
+
+
+def tree_roots(links: DataFrame, a: str, b: str) -> DataFrame:
+    """One row (node, root) for each ``a`` of ``links`` with the end of its way along the links.
+
+    Each ``a`` has one link only, and no way leads back to its start. Each
+    round doubles the length of the ways already followed, at the cost of one
+    join, and is written to the shared checkpoint folder. An empty table is fine.
+    """
+    ways = keep(links.select(F.col(a).alias("node"), F.col(b).alias("root")), "ways")
+    while True:
+        further = ways.select(F.col("node").alias("root"), F.col("root").alias("top"))
+        longer = ways.select("node", "root").join(further, "root", "left")
+        ways = keep(longer.select("node", F.coalesce("top", "root").alias("root"), F.col("top").isNotNull().alias("moved")), "ways")
+        if ways.where("moved").isEmpty():
+            return ways.select("node", "root")

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticksmith.llm.components import components
+from ticksmith.llm.components import components, tree_roots
 from ticksmith.llm.store import keep
 from ticksmith.llm.words import blocks, mixed, shingle_sets
 
@@ -173,7 +173,7 @@ def _similar(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
 
 
 def _opened(percent: int):
-    """Links between the members of two groups, comparing those only that the bound by token union lets through.
+    """Links between the roots of two groups' members, comparing those only that the bound by token union lets through.
 
     Members that are known to be connected already are left alone.
     """
@@ -205,8 +205,8 @@ def _opened(percent: int):
                     for i in np.flatnonzero(100 * common >= percent * (sizes + len(own) - common)):
                         if top(others[i]["root"]) != top(query["root"]):
                             up[top(others[i]["root"])] = top(query["root"])
-                            a.append(query["node"])
-                            b.append(others[i]["node"])
+                            a.append(query["root"])
+                            b.append(others[i]["root"])
             yield pa.record_batch([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
     return links
@@ -236,23 +236,22 @@ def similar_groups(
     meets = keep(
         _keys(rows, words, percent).withColumn("first", F.first("node").over(by_key)).where("node <> first").distinct(), "meets"
     )
-    nodes = meets.select("node").union(meets.select("first")).distinct()
-    chosen = nodes.join(named, "node").select("id").distinct()
-    tokens = keep(
-        _tokens(rows.join(chosen, "id"), words).join(nodes, "node").groupBy("node").agg(F.first("tokens").alias("tokens")), "tokens"
-    )
+    nodes = keep(meets.select("node").union(meets.select("first")).distinct().join(named, "node"), "nodes")
+    chosen = nodes.select(F.col("id").alias("chosen")).distinct()
+    tokens = _tokens(rows.join(chosen, F.col("id").eqNullSafe(F.col("chosen"))), words).join(nodes.select("node"), "node")
+    tokens = keep(tokens.groupBy("node").agg(F.first("tokens").alias("tokens")), "tokens")
 
-    nearest = (
+    nearest = keep(
         meets.groupBy("node", "first")
         .count()
         .groupBy(F.col("node").alias("a"))
-        .agg(F.max_by("first", F.struct("count", "first")).alias("b"))
+        .agg(F.max_by("first", F.struct("count", "first")).alias("b")),
+        "nearest",
     )
-    links = keep(_similar(nearest, tokens, percent), "near")
-
-    roots = components(links, "a", "b")
-    crowds = components(nearest, "a", "b").withColumnRenamed("root", "crowd")
-    grouped = nodes.join(roots, "node", "left").join(crowds, "node", "left").join(tokens, "node")
+    # Each set has one link at most, to a smaller number, so these links are trees.
+    roots = tree_roots(_similar(nearest, tokens, percent), "a", "b")
+    crowds = tree_roots(nearest, "a", "b").withColumnRenamed("root", "crowd")
+    grouped = tokens.join(roots, "node", "left").join(crowds, "node", "left")
     grouped = grouped.select("node", F.coalesce("root", "node").alias("root"), F.coalesce("crowd", "node").alias("crowd"), "tokens")
     size = F.greatest(F.count(F.lit(1)) / GROUP_ROWS, F.sum(F.octet_length("tokens")) / GROUP_BYTES)
     crowd = grouped.groupBy("crowd").agg(F.ceil(size).alias("parts"))
@@ -269,10 +268,11 @@ def similar_groups(
     more = asked.join(matrix.select("group", "members"), "group").join(other, "other").select("members", "others", "union")
     more = more.mapInArrow(_opened(percent), "a long, b long")
 
-    roots = components(links.union(more), "a", "b")
+    tops = components(more, "a", "b").select(F.col("node").alias("root"), F.col("root").alias("top"))
     placed = named.join(roots, "node", "left").select("node", "id", F.coalesce("root", "node").alias("root"))
-    names = placed.groupBy("root").agg(F.min("id").alias("component_id"))
-    result = placed.select("node", "root").join(names, "root").select("node", "component_id")
+    placed = placed.join(tops, "root", "left").select("node", "id", F.coalesce("top", "root").alias("top"))
+    names = placed.groupBy("top").agg(F.min("id").alias("component_id"))
+    result = placed.select("node", "top").join(names, "top").select("node", "component_id")
     return sizes.join(result, "node", "left").select(
         F.col("id").alias(id_column),
         F.col("n").alias("n_shingles"),
