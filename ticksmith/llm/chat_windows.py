@@ -1,7 +1,8 @@
 """Conversations as marked-up training windows of bounded length.
 
 Turns are laid end to end by their estimated tokens, and prefix sums cut this
-line into windows that hold whole turns. Each window starts with the
+line into windows that hold whole turns. The line starts anew after every 256
+turn numbers, so no task has to see a very long conversation whole. Each window starts with the
 conversation's system turn and repeats a little of what came just before, so
 the model sees context; only the assistant turns that are new in a window are
 under its loss mask, so every target counts once.
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 START, END = "<|im_start|>", "<|im_end|>"
 #: Estimated tokens of new turns in a window, and of earlier turns repeated before them.
 BUDGET, HISTORY = 2048, 256
-#: Turns whose token sums are formed in one group, so that a very long conversation is spread over tasks.
+#: Turn numbers whose windows are cut together, so that a very long conversation is spread over tasks.
 STRETCH = 256
 TARGET = "assistant"
 
@@ -29,7 +30,7 @@ def escaped(text: Column) -> Column:
 
 def unescaped(text: Column) -> Column:
     """The text before :func:`escaped`."""
-    return F.regexp_replace(text, r"(?s)\\(.)", "$1")
+    return F.when(F.contains(text, F.lit("\\")), F.regexp_replace(text, r"(?s)\\(.)", "$1")).otherwise(text)
 
 
 def _role(role: Column) -> Column:
@@ -41,56 +42,47 @@ def chat_windows(
     turns: DataFrame, budget: int = BUDGET, history: int = HISTORY, id_column: str = "conv_id", turn_column: str = "turn",
     role_column: str = "role", text_column: str = "text",
 ) -> DataFrame:
-    """(id_column, window, text, new_from, loss): the training windows of each conversation.
+    """(id_column, stretch, window, text, new_from, loss): the training windows of each conversation.
 
     ``new_from`` is the character at which turns begin that no earlier window
     had, and ``loss`` lists the character ranges (start, end exclusive) of the
-    new assistant texts. Turns go in the order of their number, then role and
-    text; nulls count as empty text, a null number comes first, and rows with
-    a null id form one conversation. A turn longer than the budget has a
-    window of its own and is never cut. Other columns are ignored.
+    new assistant texts. Windows go by ``stretch``, then ``window``. Turns go
+    in the order of their number, then role and text; nulls count as empty
+    text, a null number comes first, and rows with a null id form one
+    conversation, whose system turn isn't repeated. A turn longer than the
+    budget is never cut. Other columns are ignored.
+
+    Turns that come partitioned by ``id_column`` aren't moved again.
     """
     text, role = F.coalesce(F.col(text_column), F.lit("")), F.coalesce(F.col(role_column), F.lit(""))
     rows = turns.select(F.col(id_column).alias("id"), F.coalesce(F.col(turn_column).cast("long"), F.lit(-(2**62))).alias("turn"), role.alias("role"), text.alias("text"))
+    system = rows.where("role = 'system'").groupBy("id").agg(F.min(F.struct("turn", "text")).alias("system"))
+
     rows = rows.withColumn("tokens", F.ceil(F.length("text") / 4) + 4).withColumn("stretch", F.floor(F.col("turn") / STRETCH))
-    order = ["turn", "role", "text"]
-    inside = Window.partitionBy("id", "stretch").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    rows = rows.withColumn("before", F.coalesce(F.sum("tokens").over(inside), F.lit(0)))
-    sums = _offsets(rows)
-    rows = rows.join(sums, F.col("id").eqNullSafe(F.col("id_")) & (F.col("stretch") == F.col("stretch_"))).drop("id_", "stretch_")
-    start = F.col("before") + F.col("offset")
-    rows = rows.withColumn("window", F.floor(start / budget)).withColumn("left", (F.col("window") + 1) * budget - start)
-    part = F.concat(F.lit(START), _role(F.col("role")), F.lit("\n"), escaped(F.col("text")), F.lit(END + "\n"))
-    rows = rows.withColumn("part", part).withColumn("head", F.length(F.lit(START)) + F.length(_role(F.col("role"))) + 1)
-
-    system = F.struct(*order)
-    opening = rows.where("role = 'system'").groupBy(F.col("id").alias("id_")).agg(F.min(system).alias("first"))
-    rows = rows.join(opening, F.col("id").eqNullSafe(F.col("id_")), "left").drop("id_")
-    opens = F.coalesce(F.struct(*order) == F.col("first"), F.lit(False))
-    first_part = F.concat(F.lit(START + "system\n"), escaped(F.col("first.text")), F.lit(END + "\n"))
-    entry = F.struct("turn", "role", "text", "part", "head")
-    again = ~opens & (F.col("left") <= history) & (F.col("tokens") <= history)
-    placed = rows.withColumn("opens", opens).select(
-        "id", F.col("first").isNotNull().alias("has_system"), F.when(F.col("first").isNotNull(), first_part).alias("first_part"),
-        F.explode(F.when(again, F.array(F.struct("window", F.lit(True).alias("new")), F.struct((F.col("window") + 1).alias("window"), F.lit(False).alias("new"))))
-                  .otherwise(F.array(F.struct("window", F.lit(True).alias("new"))))).alias("at"),
-        "opens", entry.alias("entry"),
+    until = Window.partitionBy("id", "stretch").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = rows.withColumn("start", F.sum("tokens").over(until) - F.col("tokens")).withColumn("window", F.floor(F.col("start") / budget))
+    mark = F.concat(F.lit(START), _role(F.col("role")), F.lit("\n"))
+    turn = F.struct(
+        "start", F.concat(mark, escaped(F.col("text")), F.lit(END + "\n")).alias("part"), F.length(mark).alias("head"),
+        (F.col("role") == TARGET).alias("target"), F.when(F.col("role") == "system", F.col("turn")).alias("system"),
     )
-    windows = placed.groupBy("id", "at.window").agg(
-        F.max("first_part").alias("first_part"),
-        F.max(F.col("at.new") & F.col("opens")).alias("opening"),
-        F.array_sort(F.collect_list(F.when(~F.col("at.new"), F.col("entry")))).alias("old"),
-        F.array_sort(F.collect_list(F.when(F.col("at.new"), F.col("entry")))).alias("fresh"),
-    ).where(F.size("fresh") > 0)
-    prefix = F.concat(F.when(F.col("opening"), F.lit("")).otherwise(F.coalesce("first_part", F.lit(""))), F.array_join("old.part", ""))
-    windows = windows.withColumn("prefix", prefix)
+    again = (F.col("role") != "system") & ((F.col("window") + 1) * budget - F.col("start") <= history) & (F.col("tokens") <= history)
+    placed = rows.select("id", "stretch", "window", turn.alias("entry"), F.explode(F.when(again, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))).alias("later"))
+    listed = lambda later: F.array_sort(F.collect_list(F.when(F.col("later") == later, F.col("entry"))))
+    windows = placed.groupBy("id", "stretch", (F.col("window") + F.col("later")).alias("window")).agg(listed(1).alias("old"), listed(0).alias("fresh"))
+
+    windows = windows.where(F.size("fresh") > 0).join(system, "id", "left")
+    own = F.exists("fresh", lambda x: F.coalesce(x["system"] == F.col("system.turn"), F.lit(False)))
+    opening = F.concat(F.lit(START + "system\n"), escaped(F.col("system.text")), F.lit(END + "\n"))
+    prefix = F.concat(F.when(own | F.col("system").isNull(), F.lit("")).otherwise(opening), F.array_join("old.part", ""))
+    windows = windows.select("id", "stretch", "window", "fresh", prefix.alias("prefix"))
     spans = F.aggregate(
         "fresh",
         F.struct(F.length("prefix").alias("at"), F.array().cast("array<struct<start:int,end:int>>").alias("loss")),
         lambda state, turn: F.struct(
             (state["at"] + F.length(turn["part"])).alias("at"),
             F.when(
-                turn["role"] == TARGET,
+                turn["target"],
                 F.concat(state["loss"], F.array(F.struct(
                     (state["at"] + turn["head"]).alias("start"), (state["at"] + F.length(turn["part"]) - len(END) - 1).alias("end")
                 ))),
@@ -98,23 +90,20 @@ def chat_windows(
         ),
     )
     return windows.select(
-        F.col("id").alias(id_column), "window", F.concat("prefix", F.array_join("fresh.part", "")).alias("text"),
+        F.col("id").alias(id_column), "stretch", "window", F.concat("prefix", F.array_join("fresh.part", "")).alias("text"),
         F.length("prefix").alias("new_from"), spans["loss"].alias("loss"),
     )
 
 
-def _offsets(rows: DataFrame) -> DataFrame:
-    """(id_, stretch_, offset): the tokens before each stretch of a conversation."""
-    earlier = Window.partitionBy("id").orderBy("stretch").rowsBetween(Window.unboundedPreceding, -1)
-    sums = rows.groupBy("id", "stretch").agg(F.sum("tokens").alias("sum"))
-    return sums.select(F.col("id").alias("id_"), F.col("stretch").alias("stretch_"), F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("offset"))
-
-
 def turns_in(text: Column) -> Column:
     """The turns (role, text) of formatted text."""
-    whole = r"(?s)<\|im_start\|>((?:[^\\\n]|\\.)*)\n(.*?)<\|im_end\|>\n"
-    roles, texts = F.regexp_extract_all(text, F.lit(whole), F.lit(1)), F.regexp_extract_all(text, F.lit(whole), F.lit(2))
-    return F.zip_with(roles, texts, lambda r, t: F.struct(unescaped(r).alias("role"), unescaped(t).alias("text")))
+    parts = F.filter(F.split(text, r"<\|im_end\|>\n"), lambda part: part != "")
+
+    def turn(part: Column) -> Column:
+        role = F.regexp_extract(part, r"(?s)^<\|im_start\|>((?:[^\\\n]|\\.)*)\n", 1)
+        return F.struct(unescaped(role).alias("role"), unescaped(F.substring(part, F.length(role) + len(START) + 2, F.length(part))).alias("text"))
+
+    return F.transform(parts, turn)
 
 
 def read_back(windows: DataFrame, id_column: str = "conv_id") -> DataFrame:
@@ -123,10 +112,8 @@ def read_back(windows: DataFrame, id_column: str = "conv_id") -> DataFrame:
     ``turns`` holds every turn once and in order; ``loss_text`` is all text
     under the loss masks.
     """
-    masked = F.transform("loss", lambda s: unescaped(F.substring(F.col("text"), s["start"] + 1, s["end"] - s["start"])))
-    each = windows.select(
-        F.col(id_column), "window", turns_in(F.substring(F.col("text"), F.col("new_from") + 1, F.length("text"))).alias("turns"),
-        F.array_join(masked, "").alias("masked"), F.length("text").cast("long").alias("chars"),
-    )
-    whole = each.groupBy(id_column).agg(F.array_sort(F.collect_list(F.struct("window", "turns", "masked"))).alias("all"), F.sum("chars").alias("formatted_chars"))
-    return whole.select(id_column, F.flatten("all.turns").alias("turns"), F.array_join("all.masked", "").alias("loss_text"), "formatted_chars")
+    listed = F.array_sort(F.collect_list(F.struct("stretch", "window", "text", "new_from", "loss")))
+    whole = windows.groupBy(id_column).agg(listed.alias("all"), F.sum(F.length("text")).alias("formatted_chars"))
+    masked = lambda w: F.array_join(F.transform(w["loss"], lambda s: unescaped(F.substring(w["text"], s["start"] + 1, s["end"] - s["start"]))), "")
+    turns = F.flatten(F.transform("all", lambda w: turns_in(F.substring(w["text"], w["new_from"] + 1, F.length(w["text"])))))
+    return whole.select(id_column, turns.alias("turns"), F.array_join(F.transform("all", masked), "").alias("loss_text"), "formatted_chars")

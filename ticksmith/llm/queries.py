@@ -61,8 +61,11 @@ def secret_finds(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def chat_digests(turns: DataFrame) -> DataFrame:
-    """Conversations formatted for training and read back: what each holds, and what its loss masks cover."""
-    found = chat_windows.read_back(chat_windows.chat_windows(turns))
+    """Conversations formatted for training and read back: what each holds, and what its loss masks cover.
+
+    A digest needs its conversation whole, so the turns are moved once, by conversation.
+    """
+    found = chat_windows.read_back(chat_windows.chat_windows(turns.repartition("conv_id")))
     told = F.array_join(F.transform("turns", lambda t: F.concat(t["role"], F.lit("\n"), t["text"], F.lit("\n"))), "")
     return found.select(
         "conv_id", F.size("turns").cast("long").alias("n_turns"), F.sha2(told, 256).alias("turns_sha256"),

@@ -2,9 +2,13 @@
 
 Every window of ``length`` bytes is filed under its smallest seed, a hash of a
 few bytes, so equal windows are filed together whatever stands around them.
-Only places whose seed occurs more than once go on. They are sorted by seed
-and place with the bytes around them, by Spark's external sort, and each string
-that the sorted run has already shown is a repeat of an earlier one.
+The windows of a text that share a seed form a slice. A slice that occurs
+earlier as a whole is a repeat, which its hash shows without moving any text.
+Only different slices around the same seed go on with their bytes, filed
+under a longer string that their windows have in common, so that a line that
+very many texts hold doesn't bring them all together. Spark's external sort
+puts them in order, and each window that the sorted run has already shown is a
+repeat of an earlier one.
 """
 
 from __future__ import annotations
@@ -17,10 +21,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticksmith.llm.store import keep
-from ticksmith.llm.words import Block, blocks, gram_hashes
+from ticksmith.llm.words import Block, blocks, gram_hashes, span_hashes
 
 LENGTH = 100
 SEED = 20
+#: Windows are filed together if their seed lies at one of so many neighbouring offsets.
+NEAR = 27
 _PLACE = np.uint64((1 << 28) - 1)
 
 
@@ -42,35 +48,67 @@ def seeds(block: Block, length: int, seed: int = SEED) -> Iterator[tuple[int, np
 
 
 def _places(length: int):
+    """The slices of each text by seed and hash; slices that occur earlier in the same text are joined to runs without a hash."""
+
     def places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for block in blocks(batch.column("text")):
-                found = list(seeds(block, length))
-                if found:
-                    row = np.concatenate([np.full(len(x[1]), x[0]) for x in found])
-                    hashes, first = (np.concatenate([x[k] for x in found]) for k in (1, 3))
-                    yield pa.record_batch([pa.array(hashes), batch.column("id").take(pa.array(row)), pa.array(first.astype(np.int32))], ["seed", "id", "first"])
+                found = []
+                for row, seed, _, first, last in seeds(block, length):
+                    found.append((np.full(len(seed), row), seed, first, last))
+                if not found:
+                    continue
+                row, seed, first, last = (np.concatenate(x) for x in zip(*found))
+                base = block.offsets[row - block.first]
+                whole = span_hashes(block.data, base + first, base + last + length).view(np.int64)
+                order = np.lexsort((first, whole, row))
+                again = np.zeros(len(row), dtype=bool)
+                again[order[1:]] = (whole[order[1:]] == whole[order[:-1]]) & (row[order[1:]] == row[order[:-1]])
+                repeat = np.flatnonzero(again)
+                apart = (row[repeat[1:]] != row[repeat[:-1]]) | (first[repeat[1:]] > last[repeat[:-1]] + length)
+                opens, closes = repeat[np.concatenate(([True], apart))[: len(repeat)]], repeat[np.concatenate((apart, [True]))[: len(repeat)]]
+                new = np.flatnonzero(~again)
+                columns = [
+                    pa.array(np.concatenate((seed[new], whole[opens]))),
+                    batch.column("id").take(pa.array(np.concatenate((row[new], row[opens])))),
+                    pa.array(np.concatenate((first[new], first[opens])).astype(np.int32)),
+                    pa.array(np.concatenate((last[new], last[closes])).astype(np.int32)),
+                    pa.array(np.concatenate((whole[new], whole[opens])), mask=np.arange(len(new) + len(opens)) >= len(new)),
+                ]
+                yield pa.record_batch(columns, ["seed", "id", "first", "last", "whole"])
 
     return places
 
 
 def _slices(length: int):
-    """The bytes around each place whose seed occurs elsewhere too."""
+    """The bytes of the wanted slices, filed under what their windows have in common."""
+
+    near = min(NEAR, length // 2)
 
     def slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            ids = batch.column("id").to_pylist()
             wanted = batch.column("firsts")
             for block in blocks(batch.column("text")):
-                out = []
-                for row, hashes, place, first, last in seeds(block, length):
-                    base = int(block.offsets[row - block.first])
-                    for i in np.flatnonzero(np.isin(first, np.array(wanted[row].as_py()))):
-                        a, b = int(first[i]), int(last[i])
-                        out.append((int(hashes[i]), ids[row], a, int(place[i]) - a, block.data[base + a : base + b + length].tobytes()))
-                if out:
-                    columns = zip((pa.int64(), pa.int64(), pa.int32(), pa.int32(), pa.binary()), zip(*out))
-                    yield pa.record_batch([pa.array(c, t) for t, c in columns], ["seed", "id", "first", "before", "bytes"])
+                for row, _, place, first, last in seeds(block, length):
+                    asked = np.isin(first, np.array(wanted[row].as_py() or [], dtype=np.int64))
+                    if not asked.any():
+                        continue
+                    place, first, last = place[asked], first[asked], last[asked]
+                    text = block.data[block.offsets[row - block.first] : block.offsets[row - block.first + 1]]
+                    for offset in range(0, length, near):
+                        low, high = np.maximum(first, place - offset - near + 1), np.minimum(last, place - offset)
+                        some = np.flatnonzero(low <= high)
+                        if len(some):
+                            low, high, common = low[some], high[some], place[some] - offset
+                            yield pa.record_batch(
+                                [
+                                    pa.array(span_hashes(text, common, common - near + 1 + length).view(np.int64)),
+                                    batch.column("id").take(pa.array(np.full(len(some), row))),
+                                    pa.array(low.astype(np.int32)),
+                                    pa.array([text[a : b + length].tobytes() for a, b in zip(low, high)], pa.binary()),
+                                ],
+                                ["seed", "id", "first", "bytes"],
+                            )
 
     return slices
 
@@ -82,14 +120,14 @@ def _repeated(length: int):
         last, windows, whole = None, set(), set()
         for batch in batches:
             out = []
-            for seed, id_, first, before, text in zip(*(c.to_pylist() for c in batch.columns)):
+            for seed, id_, first, text in zip(*(c.to_pylist() for c in batch.columns)):
                 if seed != last:
                     last, windows, whole = seed, set(), set()
                 count = len(text) - length + 1
-                if (before, text) in whole:
+                if text in whole:
                     out.append((id_, first, first + count - 1 + length))
                     continue
-                whole.add((before, text))
+                whole.add(text)
                 for i in range(count):
                     window = text[i : i + length]
                     if window in windows:
@@ -114,14 +152,25 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc
     without repeats; rows with a null id are kept as they are.
     """
     rows = docs.select(F.col(id_column).cast("long").alias("id"), F.coalesce(F.col(text_column).cast("string"), F.lit("")).alias("text"))
-    places = rows.where("id is not null").mapInArrow(_places(length), "seed long, id long, first int")
-    by_seed = Window.partitionBy("seed").orderBy("id", "first")
-    again = places.withColumn("prior", F.lag("id").over(by_seed)).withColumn("next", F.lead("id").over(by_seed))
-    again = again.where("prior is not null or next is not null").groupBy("id").agg(F.collect_list("first").alias("firsts"))
-    slices = rows.join(again, "id").mapInArrow(_slices(length), "seed long, id long, first int, before int, bytes binary")
+    places = rows.where("id is not null").mapInArrow(_places(length), "seed long, id long, first int, last int, whole long")
+    by_seed = Window.partitionBy("seed")
+    places = places.withColumn("prior", F.lag("whole").over(by_seed.orderBy("whole", "id", "first")))
+    places = places.withColumn("others", F.min("whole").over(by_seed) != F.max("whole").over(by_seed))
+    known = F.col("whole").isNull() | F.coalesce(F.col("prior") == F.col("whole"), F.lit(False))
+    run = F.struct(F.col("first").cast("long").alias("start"), (F.col("last") + length).cast("long").alias("end"))
+    found = places.where(known | F.col("others")).groupBy("id").agg(
+        F.collect_list(F.when(~known, F.col("first"))).alias("firsts"), F.collect_list(F.when(known, run)).alias("runs")
+    )
+    found = keep(found, "repeats")
+    # Both joins deal out the texts in the same way, so Spark moves them once.
+    slices = rows.join(found.select("id", "firsts"), "id", "left").mapInArrow(_slices(length), "seed long, id long, first int, bytes binary")
     ordered = slices.repartition("seed").sortWithinPartitions("seed", "id", "first")
     spans = ordered.mapInArrow(_repeated(length), "id long, start long, end long")
-    spans = keep(spans.groupBy("id").agg(F.array_sort(F.collect_list(F.struct("start", "end"))).alias("spans")), "repeats")
+    spans = spans.groupBy("id").agg(F.collect_list(F.struct("start", "end")).alias("more"))
+    nothing = F.array().cast("array<struct<start:long,end:long>>")
+    marked = rows.join(found.select("id", "runs"), "id", "left").join(spans, "id", "left").select(
+        "id", "text", F.array_sort(F.concat(F.coalesce("runs", nothing), F.coalesce("more", nothing))).alias("spans")
+    )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -142,4 +191,4 @@ def without_repeats(docs: DataFrame, length: int = LENGTH, id_column: str = "doc
             if out:
                 yield pa.record_batch([batch.column("id"), *(pa.array(c, t) for t, c in columns)], ["id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return rows.join(spans, "id", "left").mapInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_column)
+    return marked.mapInArrow(cut, "id long, n_bytes long, n_removed long, n_spans long, kept binary").withColumnRenamed("id", id_column)

@@ -115,3 +115,10 @@ def gram_hashes(data: np.ndarray, size: int) -> np.ndarray:
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power(_BASE, len(data)), out=sums[1:])
     return mixed((sums[size:] - sums[:-size]) * _power(_INVERSE, len(data))[: len(data) - size + 1])
+
+
+def span_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """A number for the bytes from each start up to its end."""
+    sums = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((data.astype(np.uint64) + np.uint64(1)) * _power(_BASE, len(data)), out=sums[1:])
+    return mixed((sums[ends] - sums[starts]) * _power(_INVERSE, len(data) + 1)[starts])
