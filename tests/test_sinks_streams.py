@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from fixture_ticks import ticks
 from ticksmith.operators import prep
-from ticksmith.plans import runner
+from ticksmith.plans import count, runner
 from ticksmith.sources import feed, requests, sinks
 from ticksmith.streaming import count_stream, feed_stream
 
@@ -166,3 +166,44 @@ def test_command_line_ingest_then_report(spark, scratch_dir):
     assert spark.read.parquet(table + "_quarantine").count() == 1
     counts = spark.read.option("header", True).csv(out).collect()
     assert [(r.A, r.B, r.underlying) for r in counts] == [("1", "1", "ABC")]
+
+
+def test_fetch_from_text_feed_with_whitelist_then_report_on_archive(spark, scratch_dir):
+    from ticksmith.__main__ import main
+
+    def put(name, text):
+        path = os.path.join(scratch_dir, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "w", newline="") as file:
+            file.write(text)
+
+    line = QUOTE_LINE.format(t="34200000000", s="1", c="A")
+    put("feed/20240102/part.txt", f"{line}\r\n{line.replace('C10', 'C20')}\n{line.replace('ABC', 'XYZ')}\n")
+    put("feed/20240103/part.txt", f"{line}\n")
+    put("lists/20240102.csv", "name,symbol\nx,ABC _240119C10\n")
+    table, archive, out = (os.path.join(scratch_dir, x) for x in ("ticks", "archive", "out"))
+    lists = os.path.join(scratch_dir, "lists", "{}.csv")
+    main(["fetch", "ABC", "20240101-20240105", os.path.join(scratch_dir, "feed/*"), table, "--text", "--whitelist", lists])
+    stored = sinks.read_ticks(spark, table)
+    assert [(r.date, r.product) for r in stored.collect()] == [("20240102", "ABC240119C10")]
+    with pytest.raises(requests.InvalidRequests):
+        main(["fetch", "ABC", "20240101", os.path.join(scratch_dir, "feed/*"), table, "--text"])
+
+    stored.drop("date", "underlying", "product").toPandas().to_parquet(_made(archive, "20240102", "ABC") + "/ABC240119C10.parquet.gzip")
+    assert _rows(sinks.read_tick_archive(spark, archive)) == _rows(stored)
+    main(["report", archive, out, "count", "--archive"])
+    assert [(r.A, r.underlying) for r in spark.read.option("header", True).csv(out).collect()] == [("1", "ABC")]
+
+
+def _made(*parts):
+    path = os.path.join(*parts)
+    os.makedirs(path)
+    return path
+
+
+def test_quotes_are_counted_under_their_own_underlying(spark):
+    one = prep.prepare(ticks(spark))
+    quotes = prep.quotes(one).count()
+    other = one.withColumn("underlying", F.concat("underlying", F.lit("Z")))
+    twice = count.underlying_condition_counts(one.unionByName(other)).collect()
+    assert [(r.contracts, r.quotes) for r in twice] == [(1, quotes)]

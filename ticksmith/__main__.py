@@ -1,9 +1,12 @@
 """Command line: ingest a feed into the tick table, or write one report over it.
 
-    python -m ticksmith ingest FEED_PARQUET TICK_TABLE
-    python -m ticksmith report TICK_TABLE OUT_FOLDER {count,turning,mbm,equity,index}
+    python -m ticksmith ingest FEED TICK_TABLE [--text]
+    python -m ticksmith fetch UNDERLYING YYYYMMDD-YYYYMMDD FEED TICK_TABLE [--text] [--whitelist LISTS/{}.csv]
+    python -m ticksmith report TICK_TABLE OUT_FOLDER {count,turning,mbm,equity,index} [--archive]
 
-Both run on the session that ``spark-submit`` (or a local master) provides.
+A feed is a Parquet table (date, line) or, with --text, text files whose path
+names their day. An archive holds a file per day, underlying and contract.
+All run on the session that ``spark-submit`` (or a local master) provides.
 """
 
 from __future__ import annotations
@@ -12,7 +15,7 @@ import argparse
 
 from ticksmith import session
 from ticksmith.plans import runner
-from ticksmith.sources import feed, sinks
+from ticksmith.sources import feed, requests, sinks, whitelist
 
 
 def main(argv: list[str] | None = None) -> None:
@@ -21,19 +24,37 @@ def main(argv: list[str] | None = None) -> None:
     ingest = sub.add_parser("ingest", help="store feed lines (date, line) as the partitioned tick table")
     ingest.add_argument("feed")
     ingest.add_argument("table")
+    fetch = sub.add_parser("fetch", help="store one underlying's records of a range of days")
+    fetch.add_argument("underlying")
+    fetch.add_argument("date_range")
+    fetch.add_argument("feed")
+    fetch.add_argument("table")
+    fetch.add_argument("--whitelist", help="CSV files of the contracts to keep, with {} for the day")
+    for command in (ingest, fetch):
+        command.add_argument("--text", action="store_true", help="the feed is text files")
     report = sub.add_parser("report", help="write a report as CSV per date and underlying")
     report.add_argument("table")
     report.add_argument("out")
     report.add_argument("kind", choices=sorted(runner.REPORTS))
+    report.add_argument("--archive", action="store_true", help="the ticks are stored as DAY/UNDERLYING/PRODUCT files")
     args = parser.parse_args(argv)
 
     spark = session.build()
+    if args.command == "report":
+        read = sinks.read_tick_archive if args.archive else sinks.read_ticks
+        runner.run(spark, args.table, args.out, args.kind, read)
+        return
+    lines = feed.read_text_feed(spark, args.feed) if args.text else spark.read.parquet(args.feed).select("date", "line")
     if args.command == "ingest":
-        lines = spark.read.parquet(args.feed).select("date", "line")
         sinks.write_ticks(feed.feed_records(lines), args.table)
         sinks.write_table(feed.feed_quarantine(lines), args.table.rstrip("/") + "_quarantine", partitions=["date"])
     else:
-        runner.run(spark, args.table, args.out, args.kind)
+        request = spark.createDataFrame(
+            [(1, args.underlying, args.date_range, args.whitelist)], "request_id long, underlying string, date_range string, list_template string"
+        )
+        requests.require_valid(request)
+        lists = whitelist.read_list_files(spark, args.whitelist) if args.whitelist else spark.createDataFrame([], "date string, symbol string")
+        sinks.write_ticks(requests.fetch_request_ingest(request, lines, lists), args.table)
 
 
 if __name__ == "__main__":

@@ -11,7 +11,7 @@ Everything else is quarantined with the first reason that applies.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticksmith.functions.scalars import is_trading_day
@@ -22,6 +22,13 @@ MIN_FIELDS = 12
 MAX_FIELDS = 15
 
 
+def read_text_feed(spark: SparkSession, path: str) -> DataFrame:
+    """Feed lines (date, line) from text files; the day is the last run of eight digits in a file's path."""
+    lines = spark.read.option("lineSep", "\n").text(path)
+    day = F.regexp_extract(F.col("_metadata.file_path"), r"^.*(?<![0-9])([0-9]{8})(?![0-9])", 1)
+    return lines.select(day.alias("date"), F.col("value").alias("line"))
+
+
 def clean_text(line: Column) -> Column:
     """The line without trailing blanks and carriage returns."""
     return F.regexp_replace(line, r"[ \r]+$", "")

@@ -92,11 +92,9 @@ def fetch_request_ingest(requests: DataFrame, lines: DataFrame, lists: DataFrame
     same_root = records["underlying"] == days["_req_root"]
     joined = records.join(days, (records["date"] == days["day"]) & same_root & prefix_ok, "inner")
     listed = whitelist_normalize(lists).select(F.col("date").alias("_ld"), F.col("product").alias("_lp"))
-    with_list = joined.filter(F.col("list_template").isNotNull()).join(
-        listed, (F.col("date") == F.col("_ld")) & (F.col("product") == F.col("_lp")), "left_semi"
-    )
-    without = joined.filter(F.col("list_template").isNull())
-    return with_list.unionByName(without).select("request_id", *TICK_COLUMNS)
+    checked = joined.join(listed, (F.col("date") == F.col("_ld")) & (F.col("product") == F.col("_lp")), "left")
+    wanted = F.col("list_template").isNull() | F.col("_lp").isNotNull()
+    return checked.filter(wanted).select("request_id", *TICK_COLUMNS)
 
 
 # Reference SQL (DuckDB) over ``fetch_requests``, ``feed_lines``, ``symbol_lists`` and ``option_ticks``.

@@ -8,7 +8,9 @@ its measured size allows and shuffle otherwise.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import re
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -17,6 +19,14 @@ def listed_product(symbol: F.Column) -> F.Column:
     return F.regexp_replace(symbol, "[_ ]", "")
 
 
+def read_list_files(spark: SparkSession, template: str) -> DataFrame:
+    """Lists (date, symbol) from CSV files with a ``symbol`` column, named by ``template`` with the day in place of ``{}``."""
+    before, after = template.split("{}")
+    day = re.escape(before.rsplit("/", 1)[-1]) + "([0-9]{8})" + re.escape(after) + "$"
+    rows = spark.read.option("header", True).csv(f"{before}{'[0-9]' * 8}{after}")
+    return rows.select(F.regexp_extract(F.col("_metadata.file_path"), day, 1).alias("date"), "symbol")
+
+
 def whitelist_normalize(lists: DataFrame) -> DataFrame:
     """Distinct (date, product) of the lists, with how many listed rows gave each."""
     cleaned = lists.select("date", listed_product(F.col("symbol")).alias("product"))

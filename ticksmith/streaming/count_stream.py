@@ -1,10 +1,9 @@
 """The count report kept current while the tick table grows.
 
-Tick files are read as a stream. Exact repeats are dropped with streaming
-deduplication (its state remembers every distinct row, spread over the
-state store's partitions), rows are typed as in the batch report, and a
-streaming aggregate per contract's day keeps the counts. Each micro-batch
-emits the days whose counts changed; they are upserted into a result table
+Tick files are read as a stream, which only tells the contracts and days that
+new files touch. Each micro-batch counts these anew from the tick table
+itself, so repeated rows in later files count once and nothing has to be
+remembered between batches. The counts are upserted into a result table
 partitioned by date, replacing only the dates they touch. The merged rows
 are checkpointed before they overwrite their partitions, so a batch that is
 replayed after a failure writes the same result again.
@@ -16,26 +15,17 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ticksmith.operators.prep import QUOTE, prepare_rows
-from ticksmith.plans.count import COUNTED_CONDITIONS
+from ticksmith.operators.prep import STREAM, prepare
+from ticksmith.operators.sequence import join_keys
+from ticksmith.plans.count import COUNTED_CONDITIONS, count_cc
 from ticksmith.sources.tables import TICK_COLUMNS
 
 RAW_SCHEMA = T.StructType([T.StructField(c, T.StringType()) for c in TICK_COLUMNS])
 RESULT_COLUMNS = ["date", "underlying", "product", "symbol", *COUNTED_CONDITIONS]
 
 
-def _counts(prepared: DataFrame) -> DataFrame:
-    is_quote = F.col("type") == F.lit(QUOTE)
-    return prepared.groupBy("date", "product").agg(
-        F.min("underlying").alias("underlying"),
-        F.min("symbol").alias("symbol"),
-        *[F.count_if(is_quote & (F.col("condition") == F.lit(c))).alias(c) for c in COUNTED_CONDITIONS],
-    )
-
-
 def _read_result(spark: SparkSession, path: str) -> DataFrame | None:
     try:
         return read_counts(spark, path)
@@ -45,20 +35,16 @@ def _read_result(spark: SparkSession, path: str) -> DataFrame | None:
         return None
 
 
-def _upserter(path: str):
+def _upserter(source: str, path: str):
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        updated = batch.select(*RESULT_COLUMNS)
+        touched = batch.distinct().persist()
+        ticks = join_keys(spark.read.schema(RAW_SCHEMA).parquet(source), touched, STREAM, "left_semi", null_safe=True)
+        merged = count_cc(prepare(ticks))
         old = _read_result(spark, path)
-        merged = updated
         if old is not None:
-            dates = updated.select("date").distinct()
-            keep = (
-                old.select(*RESULT_COLUMNS)
-                .join(dates, "date", "left_semi")
-                .join(updated.select("date", "product"), ["date", "product"], "left_anti")
-            )
-            merged = keep.unionByName(updated)
+            kept = join_keys(old, touched.select("date").distinct(), ["date"], "left_semi", null_safe=True)
+            merged = join_keys(kept, touched, STREAM, "left_anti", null_safe=True).unionByName(merged)
         merged = merged.checkpoint()
         (
             merged.write.mode("overwrite")
@@ -66,6 +52,7 @@ def _upserter(path: str):
             .partitionBy("date")
             .parquet(path)
         )
+        touched.unpersist()
 
     return upsert
 
@@ -81,12 +68,10 @@ def count_stream(
     reader = spark.readStream.schema(RAW_SCHEMA)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    ticks = reader.parquet(source).dropDuplicates()
-    counts = _counts(prepare_rows(ticks))
     query = (
-        counts.writeStream.outputMode("update")
+        reader.parquet(source).select(*STREAM).writeStream
         .option("checkpointLocation", os.path.join(checkpoint, "counts"))
-        .foreachBatch(_upserter(result))
+        .foreachBatch(_upserter(source, result))
         .trigger(availableNow=True)
         .start()
     )
