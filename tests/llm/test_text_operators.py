@@ -191,6 +191,19 @@ def test_toxicity_on_held_out_texts(spark):
     assert all((r.score >= 0.5) == (r.doc_id % 4 == 0 and r.doc_id < 400) for r in rows)
 
 
+def test_rare_toxic_label_keeps_its_scores(spark):
+    pick = random.Random(8)
+    # Made-up insults stand for toxic words; one text in a hundred has some.
+    insults = ["zork", "blarg", "fnord"]
+    texts = [" ".join(pick.choices(WORDS, k=12) + (insults if i % 100 == 0 else [])) for i in range(15_000)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    labels = spark.createDataFrame([(i, int(i % 100 == 0)) for i in range(12_000)], "doc_id long, toxic int")
+    asked = docs.where("doc_id >= 12000")
+    # With 60 examples there are more rows of either label than are indexed.
+    rows = toxicity.score(asked, toxicity.fit(docs, labels, examples=60)).collect()
+    assert all((r.score > 0.9) if r.doc_id % 100 == 0 else (r.score < 0.1) for r in rows)
+
+
 def test_nearest_examples_are_exact():
     draw = np.random.default_rng(2)
     dense = draw.random((40, 300)) * (draw.random((40, 300)) < 0.1)

@@ -29,7 +29,7 @@ TERMS = 2000
 DISTINCT = 30.0
 NEAREST = 15
 BLOCK = 64
-#: Weight of the overall rate of toxic texts among the votes.
+#: Weight of the overall rate of toxic texts, an equal text's being 1.
 PRIOR = 0.2
 
 #: Letters, digits and all characters beyond ASCII make words.
@@ -72,13 +72,22 @@ class Index:
         return found, best
 
     def score(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
-        """Share of toxic votes, and the ids of the examples that voted."""
+        """Share of toxic votes, and the ids of the examples that voted.
+
+        The labels' weights only settle the share. How far it counts against
+        the overall rate depends on the similarities alone, so a rare label
+        weighs as much as on a table whose rows are all indexed.
+        """
         if not len(terms):
             return self.blank, []
         weights = (1 + np.log(counts)) * self.idf[terms]
         found, near = self.nearest(terms, weights / np.linalg.norm(weights))
-        votes = near**2 * self.votes[found]
-        return float((votes @ self.toxic[found] + PRIOR * self.rate) / (votes.sum() + PRIOR)), self.ids[found].tolist()
+        if not len(found):
+            return self.rate, []
+        near = near**2
+        votes = near * self.votes[found]
+        share = votes @ self.toxic[found] / votes.sum()
+        return float((near.sum() * share + PRIOR * self.rate) / (near.sum() + PRIOR)), self.ids[found].tolist()
 
 
 def _known(block: Block, terms: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
