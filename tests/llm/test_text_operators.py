@@ -204,13 +204,23 @@ def test_rare_toxic_label_keeps_its_scores(spark):
     assert all((r.score > 0.9) if r.doc_id % 100 == 0 else (r.score < 0.1) for r in rows)
 
 
+def test_rare_toxic_words_are_evidence(spark):
+    pick = random.Random(9)
+    # Made-up insults stand for toxic words; each is in a few labelled texts only.
+    insult = lambda i: f"zork{i // 5 % 8} blarg{i // 5 % 8} " if i % 5 == 0 else ""
+    texts = [insult(i) + " ".join(pick.choices(WORDS, k=12)) for i in range(260)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i % 5 == 0)) for i in range(160)], "doc_id long, toxic int")
+    rows = toxicity.score(docs.where("doc_id >= 160"), toxicity.fit(docs, labels)).collect()
+    toxic, clean = ([r.score for r in rows if (r.doc_id % 5 == 0) == x] for x in (True, False))
+    assert all(r.evidence for r in rows) and min(toxic) > max(clean)
+
+
 def test_nearest_examples_are_exact():
     draw = np.random.default_rng(2)
     dense = draw.random((40, 300)) * (draw.random((40, 300)) < 0.1)
     rows, columns = np.nonzero(dense)
-    ceilings = np.zeros((40, 300 // toxicity.BLOCK + 1))
-    np.maximum.at(ceilings, (rows, columns // toxicity.BLOCK), dense[rows, columns])
-    index = toxicity.Index(None, None, np.searchsorted(rows, np.arange(41)), columns, dense[rows, columns], ceilings, None, None, None, 0, 0)
+    index = toxicity.Index(None, None, np.searchsorted(rows, np.arange(41)), columns, dense[rows, columns], np.arange(300), None, None, 0, 0)
     for _ in range(20):
         terms = np.sort(draw.choice(40, 5, replace=False))
         found, near = index.nearest(terms, np.full(5, 0.4), k=7)

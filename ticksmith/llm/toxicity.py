@@ -1,16 +1,18 @@
 """Toxicity by nearest labelled examples.
 
-A bounded sample of labelled texts is indexed by TF-IDF weights over the terms
-that tell toxic from other texts. A text's score is the vote of its nearest
-examples by exact cosine, weighted by similarity and by how common each label
-really is. The inverted index keeps each term's largest weight for every block
-of examples, so blocks that can't hold a nearest example are never opened.
+A bounded sample of labelled texts is indexed by the weights of all its terms:
+TF-IDF, times how well the term tells toxic from other texts. Without this
+factor the nearest examples are those on the same subject, toxic or not. A
+text's score is the vote of its nearest examples by exact cosine, weighted by
+similarity and by how common each label really is.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -23,14 +25,13 @@ from ticksmith.llm.words import Block, blocks, shingle_sets, word_hashes
 
 #: Labelled texts of each label that are indexed.
 EXAMPLES = 4000
-#: Terms that are kept, those that tell the labels apart best.
-TERMS = 2000
-#: Least chi-squared statistic of a term.
-DISTINCT = 30.0
 NEAREST = 15
-BLOCK = 64
+#: A term in one of so many examples, or in more, has its weights laid out for all examples.
+COMMON = 20
 #: Weight of the overall rate of toxic texts, an equal text's being 1.
 PRIOR = 0.2
+#: Scores that a task remembers, for texts that occur again.
+REMEMBERED = 20_000
 
 #: Letters, digits and all characters beyond ASCII make words.
 MARKS = np.ones(256, dtype=bool)
@@ -42,34 +43,39 @@ class Index:
     """Labelled examples by term: of term i, ``examples[at[i]:at[i + 1]]`` in ascending order with their ``weights``."""
 
     terms: np.ndarray
-    idf: np.ndarray
+    worth: np.ndarray
     at: np.ndarray
     examples: np.ndarray
     weights: np.ndarray
-    ceilings: np.ndarray
     ids: np.ndarray
     toxic: np.ndarray
     votes: np.ndarray
     blank: float
     rate: float
 
+    @cached_property
+    def common(self) -> dict[int, np.ndarray]:
+        """The weights of common terms in each example."""
+        rows = {}
+        for term in np.flatnonzero(np.diff(self.at) * COMMON > len(self.ids)):
+            own = slice(self.at[term], self.at[term + 1])
+            rows[int(term)] = row = np.zeros(len(self.ids), dtype=self.weights.dtype)
+            row[self.examples[own]] = self.weights[own]
+        return rows
+
     def nearest(self, terms: np.ndarray, weights: np.ndarray, k: int = NEAREST) -> tuple[np.ndarray, np.ndarray]:
         """The ``k`` examples of the largest cosine with a unit vector, and the cosines; ties go to the smaller position."""
-        bound = weights @ self.ceilings[terms]
-        best, found = np.zeros(0), np.zeros(0, dtype=np.int64)
-        for block in np.argsort(-bound, kind="stable"):
-            if bound[block] <= 0 or len(best) == k and bound[block] < best[-1] - 1e-9:
-                break
-            sums = np.zeros(BLOCK)
-            for term, weight in zip(terms, weights):
-                a, b = self.at[term], self.at[term + 1]
-                low, high = a + np.searchsorted(self.examples[a:b], (block * BLOCK, (block + 1) * BLOCK))
-                sums[self.examples[low:high] - block * BLOCK] += weight * self.weights[low:high]
-            own = np.flatnonzero(sums)
-            best, found = np.concatenate((best, sums[own])), np.concatenate((found, own + block * BLOCK))
-            order = np.lexsort((found, -best))[:k]
-            best, found = best[order], found[order]
-        return found, best
+        first, count = self.at[terms], self.at[terms + 1] - self.at[terms]
+        rare = count * COMMON <= len(self.ids)
+        first, count, own = first[rare], count[rare], weights[rare]
+        place = np.arange(count.sum()) + np.repeat(first - np.cumsum(count) + count, count)
+        sums = np.bincount(self.examples[place], np.repeat(own, count) * self.weights[place], minlength=len(self.ids)).astype(float)
+        for term, weight in zip(terms[~rare].tolist(), weights[~rare].tolist()):
+            sums += self.common[term] * weight
+        least = np.partition(sums, -k)[-k] if len(sums) > k else 0
+        found = np.flatnonzero((sums >= least) & (sums > 0))
+        found = found[np.lexsort((found, -sums[found]))[:k]]
+        return found, sums[found]
 
     def score(self, terms: np.ndarray, counts: np.ndarray) -> tuple[float, list[int]]:
         """Share of toxic votes, and the ids of the examples that voted.
@@ -80,7 +86,7 @@ class Index:
         """
         if not len(terms):
             return self.blank, []
-        weights = (1 + np.log(counts)) * self.idf[terms]
+        weights = (1 + np.log(counts)) * self.worth[terms]
         found, near = self.nearest(terms, weights / np.linalg.norm(weights))
         if not len(found):
             return self.rate, []
@@ -151,10 +157,11 @@ def fit(
     toxic[np.searchsorted(terms, counts[1][0])] = counts[1][1]
     n, with_term = size[0] + size[1], clean + toxic
     spread = with_term * (n - with_term) * size[0] * size[1]
-    chi = n * (toxic * (size[0] - clean) - clean * (size[1] - toxic)) ** 2 / np.maximum(spread, 1)
-    best = np.argsort(-chi, kind="stable")[:TERMS]
-    terms = np.sort(terms[best[chi[best] >= DISTINCT]])
-    return _indexed(sample, terms, _document_counts(rows, terms), totals)
+    # Chi-squared with Yates's correction, as most terms are in a few texts only.
+    apart = np.maximum(np.abs(toxic * size[0] - clean * size[1]) - n / 2, 0)
+    total, held = _document_counts(rows, terms)
+    worth = (np.log((total + 1) / (held + 1)) + 1) * (1 + n * apart**2 / np.maximum(spread, 1))
+    return _indexed(sample, terms, worth, totals)
 
 
 def _document_counts(rows: DataFrame, terms: np.ndarray) -> tuple[int, np.ndarray]:
@@ -167,15 +174,17 @@ def _document_counts(rows: DataFrame, terms: np.ndarray) -> tuple[int, np.ndarra
             for block in blocks(batch.column(0)):
                 for own, _ in _known(block, terms):
                     held[own] += 1
-        yield pa.record_batch([pa.array(np.arange(-1, len(terms))), pa.array(np.concatenate(([total], held)))], ["term", "n"])
+        some = np.flatnonzero(held)
+        yield pa.record_batch([pa.array(np.append(some, len(terms))), pa.array(np.append(held[some], total))], ["term", "n"])
 
-    found = rows.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n")).collect()
-    by_term = dict(map(tuple, found))
-    return by_term.get(-1, 0), np.array([by_term.get(i, 0) for i in range(len(terms))], dtype=float)
+    # Bounded by the terms of the sample.
+    found = rows.select("text").mapInArrow(count, "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    counts = np.zeros(len(terms) + 1)
+    counts[found.column("term").to_numpy()] = found.column("n").to_numpy()
+    return int(counts[-1]), counts[:-1]
 
 
-def _indexed(sample: pa.Table, terms: np.ndarray, held: tuple[int, np.ndarray], totals: dict[int, int]) -> Index:
-    idf = np.log((held[0] + 1) / (held[1] + 1)) + 1
+def _indexed(sample: pa.Table, terms: np.ndarray, worth: np.ndarray, totals: dict[int, int]) -> Index:
     ids, toxic, rows, columns, values, blank = [], [], [], [], [], {0: 0, 1: 0}
     for batch in sample.sort_by("id").to_batches():
         own_ids, own_toxic = batch.column("id").to_pylist(), batch.column("toxic").to_pylist()
@@ -184,24 +193,22 @@ def _indexed(sample: pa.Table, terms: np.ndarray, held: tuple[int, np.ndarray],
                 if not len(own):
                     blank[own_toxic[i]] += 1
                     continue
-                weights = (1 + np.log(counts)) * idf[own]
+                weights = (1 + np.log(counts)) * worth[own]
                 rows.append(own)
-                columns.append(np.full(len(own), len(ids)))
-                values.append(weights / np.linalg.norm(weights))
+                columns.append(np.full(len(own), len(ids), dtype=np.int32))
+                values.append((weights / np.linalg.norm(weights)).astype(np.float32))
                 ids.append(own_ids[i])
                 toxic.append(own_toxic[i])
-    rows, columns, values = (np.concatenate(x) if x else np.zeros(0, dtype=t) for x, t in ((rows, np.int64), (columns, np.int64), (values, float)))
+    rows, columns, values = (np.concatenate(x) if x else np.zeros(0, dtype=t) for x, t in ((rows, np.int64), (columns, np.int32), (values, np.float32)))
     order = np.lexsort((columns, rows))
     rows, columns, values = rows[order], columns[order], values[order]
-    ceilings = np.zeros((len(terms), len(ids) // BLOCK + 1))
-    np.maximum.at(ceilings, (rows, columns // BLOCK), values)
     toxic = np.array(toxic, dtype=int)
     taken = {y: max(1, int((toxic == y).sum()) + blank[y]) for y in (0, 1)}
     votes = np.array([totals.get(y, 0) / taken[y] for y in (0, 1)])
     rate = totals.get(1, 0) / max(1, sum(totals.values()))
     left = {y: votes[y] * blank[y] for y in (0, 1)}
     return Index(
-        terms, idf, np.searchsorted(rows, np.arange(len(terms) + 1)), columns, values, ceilings, np.array(ids, dtype=np.int64),
+        terms, worth, np.searchsorted(rows, np.arange(len(terms) + 1)), columns, values, np.array(ids, dtype=np.int64),
         toxic.astype(float), votes[toxic] / max(votes.max(), 1e-9) if len(toxic) else np.zeros(0), left[1] / max(1e-9, left[0] + left[1]), rate,
     )
 
@@ -211,8 +218,8 @@ def score(
 ) -> DataFrame:
     """Add to each row how likely its text is toxic, 0 to 1, and the ids of the examples that voted.
 
-    A text without telling terms, so also an empty or null one, scores as the
-    labelled texts without any do. The names of the new columns must be free.
+    A text without any term of the examples, so also an empty or null one,
+    scores as the labelled texts without words do. The names of the new columns must be free.
     """
     shared = docs.sparkSession.sparkContext.broadcast(index)
 
@@ -222,9 +229,9 @@ def score(
             out = []
             for block in blocks(batch.column(text_column)):
                 for terms, counts in _known(block, own.terms):
-                    key = (terms.tobytes(), counts.tobytes())
+                    key = hashlib.blake2b(terms.tobytes() + counts.tobytes(), digest_size=16).digest()
                     if key not in known:
-                        if len(known) > 100_000:
+                        if len(known) >= REMEMBERED:
                             known.clear()
                         known[key] = own.score(terms, counts)
                     out.append(known[key])
