@@ -5,7 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ticksmith.llm import chat_windows, decontaminate, jaccard_groups, katz, licence_scan, piece_codec, repeats, secret_scan, toxicity, trie_dedup
+from ticksmith.llm import (
+    chat_windows, decontaminate, jaccard_groups, katz, licence_scan, packing, piece_codec, repeats, secret_scan, spelling, toxicity, trie_dedup,
+    turn_repair,
+)
+from ticksmith.llm.store import keep
 from ticksmith.sources.tables import table
 
 
@@ -91,3 +95,29 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of each document goes when every string of 100 bytes stays only where it first occurs."""
     found = repeats.without_repeats(table(spark, folder, "documents"))
     return found.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The pieces of all documents in training sequences of 1024 tokens, with a checksum of their ids."""
+    pieces = packing.packed(table(spark, folder, "documents"))
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def spelling_forms(docs: DataFrame) -> DataFrame:
+    """The common form of each word of 7 letters or more that occurs at least twice in the texts."""
+    return spelling.spelling_variants(spelling.word_counts(docs))
+
+
+def repair_digests(turns: DataFrame, conversations: DataFrame) -> DataFrame:
+    """What is wrong with each of the conversations, the cheapest edits that put it right, and a digest of the outcome.
+
+    ``conversations`` lists the ids to report on, so that those without any turn are there too.
+    """
+    placed = keep(turn_repair.placed_turns(turns), "placed")
+    read = turn_repair.read_through(turn_repair.repaired_turns(placed, turn_repair.cheapest_edits(placed)))
+    counts = ["gaps", "blank", "duplicate", "truncated", "illegal", "cost"]
+    found = conversations.select("conv_id").distinct().join(turn_repair.faults_found(placed), "conv_id", "left").join(read, "conv_id", "left")
+    return found.select(
+        "conv_id", *[F.coalesce(c, F.lit(0)).cast("long").alias(c) for c in counts],
+        F.coalesce("audit", F.lit("")).alias("audit"), F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)).alias("repaired_sha256"),
+    )
