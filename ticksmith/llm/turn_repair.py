@@ -17,6 +17,7 @@ follows it, so parts are solved apart from each other.
 from __future__ import annotations
 
 import hashlib
+import itertools
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,8 +31,6 @@ from ticksmith.operators.sequence import CHUNK, Run, add_chunks, running_many
 
 #: Rows of a conversation that are solved at once; longer ones are cut.
 ROWS_PER_PART = 100_000
-#: Rows that a task gathers from short conversations before it solves them together.
-ROWS_AT_ONCE = 20_000
 
 BLANK, DUPLICATE, TRUNCATED = "blank", "duplicate", "truncated"
 EDITS = "DIKR"
@@ -155,58 +154,45 @@ def least_edits(parts: list[tuple[np.ndarray, np.ndarray, np.ndarray, bool]], st
     return start, number, letter[at], row, spent, np.where(letter[at] < 0, state[at], state[pointer[at]])
 
 
-def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple]]:
-    """Groups of (key, roles, faults, rows) by conversation and part, from rows sorted by both, several short ones at once."""
-    held, size, rest = [], 0, None
-    for batch in batches:
-        table = batch.to_pandas()
-        if rest is not None:
-            table = pd.concat([rest, table], ignore_index=True)
-        edge = np.flatnonzero((table["group"] != table["group"].shift()).to_numpy())
-        for a, b in zip(edge[:-1], edge[1:]):
-            held.append(table.iloc[a:b])
-            size += b - a
-            if size >= ROWS_AT_ONCE:
-                yield held
-                held, size = [], 0
-        rest = table.iloc[edge[-1] :] if len(edge) else None
-    if rest is not None:
-        held.append(rest)
-    if held:
-        yield held
-
-
-def _coded(rows: pd.DataFrame) -> tuple[np.ndarray, np.ndarray]:
-    return rows["first"].map({"s": 0, "u": 1, "a": 2}).fillna(3).to_numpy(dtype=np.int64), rows["wrong"].to_numpy(dtype=np.int64)
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pd.DataFrame, np.ndarray, list[tuple[np.ndarray, np.ndarray]]]]:
+    """(rows, first row of each part, (roles, faults) of each part), from rows sorted by conversation and part; no part is torn."""
+    rest = None
+    for batch in itertools.chain(batches, [None]):
+        if batch is not None and not batch.num_rows:
+            continue
+        rows = rest if batch is None else batch.to_pandas() if rest is None else pd.concat([rest, batch.to_pandas()], ignore_index=True)
+        if rows is None:
+            return
+        first = np.flatnonzero((rows["group"] != rows["group"].shift()).to_numpy())
+        if batch is not None:  # the last part may go on in the next batch
+            rest, rows, first = rows.iloc[first[-1] :], rows.iloc[: first[-1]], first[:-1]
+        if len(first):
+            roles, faults = rows["first"].map({"s": 0, "u": 1, "a": 2}).fillna(3).to_numpy(dtype=np.int64), rows["wrong"].to_numpy()
+            yield rows, first, list(zip(np.split(roles, first[1:]), np.split(faults, first[1:])))
 
 
 def _crossings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """(group, costs): what it costs to cross each part from each state to each."""
-    for held in _parts(batches):
-        found = []
-        for rows in held:
-            ends = [tuple(0 if s == t else NEVER for s in range(STATES)) for t in range(STATES)]
-            found.append(np.stack([costs_to_go(*_coded(rows), end)[0] for end in ends], axis=1).ravel().tolist())
-        yield pa.record_batch([pa.array([x["group"].iloc[0] for x in held]), pa.array(found, pa.list_(pa.int64()))], ["group", "costs"])
+    ends = [tuple(0 if s == t else NEVER for s in range(STATES)) for t in range(STATES)]
+    for rows, first, coded in _parts(batches):
+        found = [np.stack([costs_to_go(*part, end)[0] for end in ends], axis=1).ravel().tolist() for part in coded]
+        yield pa.record_batch([pa.array(rows["group"].to_numpy()[first]), pa.array(found, pa.list_(pa.int64()))], ["group", "costs"])
 
 
 def _solved(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The least cheapest edits of each part, for each state that it may begin in."""
-    for held in _parts(batches):
-        parts, starts = [], []
-        for i, rows in enumerate(held):
-            coded, end = _coded(rows), rows["end"].iloc[0]
-            last = end is None
-            parts.append((*coded, costs_to_go(*coded, ENDING if last else tuple(end)), last))
-            starts += [(i, s) for s in (range(1) if rows["leads"].iloc[0] else range(STATES))]
+    for rows, first, coded in _parts(batches):
+        name, pos = rows["group"].to_numpy()[first], rows["pos"].to_numpy()
+        ends, leads = rows["end"].to_numpy()[first], rows["leads"].to_numpy()[first]
+        parts = [(*part, costs_to_go(*part, ENDING if end is None else tuple(end)), end is None) for part, end in zip(coded, ends)]
+        starts = [(i, s) for i, lead in enumerate(leads) for s in range(1 if lead else STATES)]
         start, number, letter, row, cost, after = least_edits(parts, starts)
         of, entry = np.array(starts)[start].T
-        base = np.cumsum([0, *map(len, held)])
-        pos = np.concatenate([x["pos"].to_numpy() for x in held])[np.minimum(base[of] + np.maximum(row, 0), base[-1] - 1)]
-        name = np.array([x["group"].iloc[0] for x in held])[of]
+        none = (row < 0) | (letter < 0)
+        at = np.where(none, 0, first[of] + row)
         letters = pa.array(np.array([*EDITS, ""])[letter])
         yield pa.record_batch(
-            [pa.array(name), pa.array(entry), pa.array(number), letters, pa.array(pos, mask=(row < 0) | (letter < 0)), pa.array(cost), pa.array(after)],
+            [pa.array(name[of]), pa.array(entry), pa.array(number), letters, pa.array(pos[at], mask=none), pa.array(cost), pa.array(after)],
             ["group", "entry", "number", "edit", "pos", "cost", "after"],
         )
 
@@ -245,7 +231,9 @@ def cheapest_edits(placed: DataFrame) -> DataFrame:
     groups = keep(rows.groupBy("group", "conv_id", "part").agg(F.min("pos").alias("low")), "parts")
     long = groups.where("low > 1").select("conv_id").distinct().withColumnRenamed("conv_id", "long")
     long = groups.join(long, F.col("conv_id").eqNullSafe(F.col("long"))).select("group", "conv_id", "part")
-    dealt = lambda df: df.repartition("group").sortWithinPartitions("group", "pos")
+    # So many tasks whatever their bytes: a row here is small, but takes time.
+    tasks = int(placed.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    dealt = lambda df: df.repartition(tasks, "group").sortWithinPartitions("group", "pos")
     cut = not long.isEmpty()
     if cut:
         costs = dealt(rows.select("group", "pos", "first", "wrong").join(long.select("group"), "group")).mapInArrow(_crossings, "group string, costs array<long>")
