@@ -2,8 +2,10 @@
 
 Documents that are alike are put into groups, and each group keeps the union
 of its members' tokens. A document can only be similar to a member of a group
-if the union holds enough of the document's tokens, so the members are
-compared one by one only in the groups that pass this bound.
+if the union holds enough of the document's tokens, so only groups that pass
+this bound are opened. Unions and members are first compared as bitmaps with a
+few bits for each token, which never rule out a similar pair; the tokens
+themselves are only fetched for the groups that are left, and decide.
 
 Which groups a document is held against comes from block keys. The tokens
 (numbers spread evenly) are dealt into so many blocks by value that two
@@ -99,19 +101,44 @@ def _rows(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
     return docs.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).cast("string").alias("text"))
 
 
+def bitmap(tokens: np.ndarray) -> np.ndarray:
+    """A bit for each token, in a power of two of 64-bit words with 4 to 8 bits for each."""
+    size = max(64, 1 << (4 * len(tokens) - 1).bit_length())
+    bits = np.zeros(size, dtype=bool)
+    bits[(tokens & np.uint64(size - 1)).astype(np.int64)] = True
+    return np.packbits(bits, bitorder="little").view(np.uint64)
+
+
+def folded(bits: np.ndarray, words: int) -> np.ndarray:
+    """Bitmaps (in the last axis) cut down to so many 64-bit words, as if made in that size."""
+    while bits.shape[-1] > words:
+        half = bits.shape[-1] // 2
+        bits = bits[..., :half] | bits[..., half:]
+    return bits
+
+
+def may_be_similar(a: np.ndarray, size_a: int, b: np.ndarray, sizes_b: np.ndarray, percent: int) -> np.ndarray:
+    """Which bitmaps in the rows of ``b`` may belong to a set similar to that of ``a``: each bit that differs stands for a token that does."""
+    words = min(a.shape[-1], b.shape[-1])
+    differ = np.bitwise_count(folded(a, words) ^ folded(b, words)).sum(axis=-1, dtype=np.int64)
+    both, differ = size_a + sizes_b, np.maximum(differ, abs(sizes_b - size_a))
+    return 100 * (both - differ) >= percent * (both + differ)
+
+
 def set_sizes(docs: DataFrame, words: int) -> DataFrame:
-    """(id, n, node) for each row of (id, text): the size of its shingle set and a number that equal sets share."""
+    """(id, n, node, bits) for each row of (id, text): the size of its shingle set, a number that equal sets share, and a bitmap."""
 
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            n, node = [], []
+            n, node, bits = [], [], []
             for block in blocks(batch.column("text")):
                 for tokens in shingle_sets(block, words):
                     n.append(len(tokens))
                     node.append(_set_id(tokens))
-            yield pa.record_batch([batch.column("id"), pa.array(n, pa.int64()), pa.array(node, pa.int64())], ["id", "n", "node"])
+                    bits.append(bitmap(tokens).tobytes())
+            yield pa.record_batch([batch.column("id"), pa.array(n, pa.int64()), pa.array(node, pa.int64()), pa.array(bits, pa.binary())], ["id", "n", "node", "bits"])
 
-    return docs.mapInArrow(sizes, "id long, n long, node long")
+    return docs.mapInArrow(sizes, "id long, n long, node long, bits binary")
 
 
 def _keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
@@ -160,18 +187,53 @@ def union_tokens(sets: pd.Series) -> pd.Series:
     return pd.Series([np.unique(np.concatenate([np.frombuffer(x, dtype=np.uint64) for x in group])).tobytes() for group in sets])
 
 
+def _alike(percent: int):
+    """Whether two bitmaps may belong to similar sets."""
+
+    @F.pandas_udf(T.BooleanType())
+    def alike(a: pd.Series, size_a: pd.Series, b: pd.Series, size_b: pd.Series) -> pd.Series:
+        read = lambda x: np.frombuffer(x, dtype=np.uint64)
+        return pd.Series([bool(may_be_similar(read(x), m, read(y), np.int64(n), percent)) for x, m, y, n in zip(a, size_a, b, size_b)], dtype=bool)
+
+    return alike
+
+
 def _similar(pairs: DataFrame, tokens: DataFrame, percent: int) -> DataFrame:
     """Of the pairs (a, b) of sets, those that are similar."""
     size = lambda c: (F.octet_length(c) / 8).cast("long")
     both = pairs.join(tokens.select(F.col("node").alias("a"), F.col("tokens").alias("x")), "a").join(
         tokens.select(F.col("node").alias("b"), F.col("tokens").alias("y")), "b"
     )
-    counted = both.where(100 * F.least(size("x"), size("y")) >= percent * F.greatest(size("x"), size("y"))).select(
-        "a", "b", (size("x") + size("y")).alias("n"), shared_tokens("x", "y").alias("common")
-    )
+    counted = both.select("a", "b", (size("x") + size("y")).alias("n"), shared_tokens("x", "y").alias("common"))
     return counted.where(100 * F.col("common") >= percent * (F.col("n") - F.col("common"))).select("a", "b")
 
 
+def _qualifying(percent: int):
+    """The pairs of groups to open: a member of one passes the bound by the other's union, and its bitmap may be similar to a member's."""
+
+    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = []
+            for row in range(batch.num_rows):
+                sides = []
+                for side in ("x", "y"):
+                    members = batch.column(side)[row].values
+                    root, n = (members.field(c).to_numpy() for c in ("root", "n"))
+                    sides.append((root, n, np.frombuffer(b"".join(members.field("bits").to_pylist()), dtype=np.uint64).reshape(len(n), -1)))
+                (root_x, n_x, x), (root_y, n_y, y) = sides
+                words = min(x.shape[1], y.shape[1])
+                x, y = folded(x, words), folded(y, words)
+                union = np.bitwise_or.reduce(y, axis=0)
+                # Tokens that share a bit with another of their own set may all be in the union.
+                overlap = n_x - np.bitwise_count(x & ~union).sum(axis=1, dtype=np.int64)
+                found.append(any(
+                    (may_be_similar(x[i], n_x[i], y, n_y, percent) & (root_y != root_x[i])).any() for i in np.flatnonzero(100 * overlap >= percent * n_x)
+                ))
+            yield batch.select(["group", "other"]).filter(pa.array(found, pa.bool_()))
+
+    return pairs
+
+
 def _opened(percent: int):
     """Links between the roots of two groups' members, comparing those only that the bound by token union lets through.
 
@@ -236,10 +298,15 @@ def similar_groups(
     meets = keep(
         _keys(rows, words, percent).withColumn("first", F.first("node").over(by_key)).where("node <> first").distinct(), "meets"
     )
-    nodes = keep(meets.select("node").union(meets.select("first")).distinct().join(named, "node"), "nodes")
-    chosen = nodes.select(F.col("id").alias("chosen")).distinct()
-    tokens = _tokens(rows.join(chosen, F.col("id").eqNullSafe(F.col("chosen"))), words).join(nodes.select("node"), "node")
-    tokens = keep(tokens.groupBy("node").agg(F.first("tokens").alias("tokens")), "tokens")
+    met = meets.select("node").union(meets.select("first")).distinct()
+    nodes = keep(sizes.where("n > 0").join(met, "node").groupBy("node").agg(F.min("id").alias("id"), F.first("n").alias("n"), F.first("bits").alias("bits")), "nodes")
+
+    def tokens_for(some: DataFrame) -> DataFrame:
+        """The tokens of these sets, from a text that has them."""
+        chosen = nodes.join(some.distinct(), "node").select("node", F.col("id").alias("chosen"))
+        texts = rows.join(chosen.select("chosen").distinct(), F.col("id").eqNullSafe(F.col("chosen")))
+        found = _tokens(texts.select("id", "text"), words).join(chosen.select("node"), "node")
+        return keep(found.groupBy("node").agg(F.first("tokens").alias("tokens")), "tokens")
 
     nearest = keep(
         meets.groupBy("node", "first")
@@ -248,24 +315,44 @@ def similar_groups(
         .agg(F.max_by("first", F.struct("count", "first")).alias("b")),
         "nearest",
     )
+    side = lambda name, bits: nodes.select(F.col("node").alias(name), F.col("n").alias(f"n_{name}"), F.col("bits").alias(bits))
+    likely = nearest.join(side("a", "x"), "a").join(side("b", "y"), "b").where(_alike(percent)("x", "n_a", "y", "n_b"))
+    likely = keep(likely.select("a", "b"), "likely")
     # Each set has one link at most, to a smaller number, so these links are trees.
-    roots = tree_roots(_similar(nearest, tokens, percent), "a", "b")
+    tokens = tokens_for(likely.select(F.col("a").alias("node")).union(likely.select("b")))
+    roots = tree_roots(_similar(likely, tokens, percent), "a", "b")
     crowds = tree_roots(nearest, "a", "b").withColumnRenamed("root", "crowd")
-    grouped = tokens.join(roots, "node", "left").join(crowds, "node", "left")
-    grouped = grouped.select("node", F.coalesce("root", "node").alias("root"), F.coalesce("crowd", "node").alias("crowd"), "tokens")
-    size = F.greatest(F.count(F.lit(1)) / GROUP_ROWS, F.sum(F.octet_length("tokens")) / GROUP_BYTES)
-    crowd = grouped.groupBy("crowd").agg(F.ceil(size).alias("parts"))
-    group = F.xxhash64("crowd", F.pmod(F.xxhash64("node"), F.col("parts"))).alias("group")
-    grouped = keep(grouped.join(crowd, "crowd").select("node", "root", group, "tokens"), "groups")
-    matrix = grouped.groupBy("group").agg(F.collect_list(F.struct("node", "root", "tokens")).alias("members"))
-    matrix = keep(matrix.withColumn("union", union_tokens("members.tokens")), "matrix")
-
-    members = meets.select("key", "node").union(meets.select("key", "first").distinct()).join(grouped.drop("tokens"), "node")
-    apart = members.groupBy("key").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low <> high").select("key")
-    held = keep(members.join(apart, "key").select("key", "group").distinct(), "apart")
-    asked = held.join(held.select("key", F.col("group").alias("other")), "key").where("group <= other").select("group", "other").distinct()
-    other = matrix.select(F.col("group").alias("other"), F.col("members").alias("others"), "union")
-    more = asked.join(matrix.select("group", "members"), "group").join(other, "other").select("members", "others", "union")
+
+    # Sets with a common root form groups of their own, single ones those of their crowd.
+    placed = nodes.select("node", "n", F.octet_length("bits").alias("class")).join(roots, "node", "left").join(crowds, "node", "left")
+    placed = placed.select("node", "n", "class", F.coalesce("root", "node").alias("root"), F.coalesce("crowd", "node").alias("crowd"))
+    linked = roots.select("root").distinct().withColumnRenamed("root", "linked")
+    placed = placed.join(linked, F.col("root") == F.col("linked"), "left")
+    placed = keep(placed.select("node", "n", "root", "linked", F.coalesce("linked", "crowd").alias("of"), "class"), "placed")
+    size = F.greatest(F.count(F.lit(1)) / GROUP_ROWS, 8 * F.sum("n") / GROUP_BYTES)
+    parts = placed.groupBy("of", "class").agg(F.ceil(size).alias("parts"))
+    group = F.xxhash64("of", "class", F.pmod(F.xxhash64("node"), F.col("parts"))).alias("group")
+    grouped = keep(placed.join(parts, ["of", "class"]).select("node", "root", "linked", group), "groups")
+
+    members = meets.select("key", "node").union(meets.select("key", "first").distinct()).join(grouped, "node")
+    held = members.groupBy("key", "group", "linked").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"))
+    # The root that most sets of a key have; its groups needn't meet each other.
+    main = held.groupBy("key").agg(F.min("low").alias("lowest"), F.max("high").alias("highest"), F.max_by("linked", F.struct(F.col("linked").isNotNull(), "n", "linked")).alias("main"))
+    held = keep(held.join(main.where("lowest <> highest").select("key", "main"), "key").select("key", "group", "linked", "main"), "apart")
+    rest = held.where("NOT linked <=> main OR linked IS NULL").select("key", "group", "linked")
+    asked = rest.join(held.select("key", F.col("group").alias("other"), F.col("linked").alias("theirs")), "key").where("linked IS NULL OR NOT linked <=> theirs")
+    asked = asked.select(F.least("group", "other").alias("group"), F.greatest("group", "other").alias("other")).distinct()
+    matrix = grouped.join(nodes.select("node", "n", "bits"), "node").groupBy("group").agg(F.collect_list(F.struct("root", "n", "bits")).alias("x"))
+    matrix = keep(matrix, "matrix")
+    asked = asked.join(matrix, "group").join(matrix.select(F.col("group").alias("other"), F.col("x").alias("y")), "other")
+    asked = keep(asked.select("group", "other", "x", "y").mapInArrow(_qualifying(percent), "group long, other long"), "asked")
+
+    opened = asked.select("group").union(asked.select("other")).distinct()
+    opened = grouped.join(opened, "group").select("node", "root", "group")
+    opened = opened.join(tokens_for(opened.select("node")), "node").groupBy("group").agg(F.collect_list(F.struct("node", "root", "tokens")).alias("members"))
+    opened = keep(opened.withColumn("union", union_tokens("members.tokens")), "opened")
+    other = opened.select(F.col("group").alias("other"), F.col("members").alias("others"), "union")
+    more = asked.join(opened.select("group", "members"), "group").join(other, "other").select("members", "others", "union")
     more = more.mapInArrow(_opened(percent), "a long, b long")
 
     tops = components(more, "a", "b").select(F.col("node").alias("root"), F.col("root").alias("top"))
