@@ -19,12 +19,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
+from ticksmith.llm.words import blocks
+
 SPACE = "▁"
 #: Characters that are indexed at once, and words and pairs that a task remembers.
-INDEXED = 1 << 20
+INDEXED = 1 << 17
 REMEMBERED = 800_000
-#: Texts that are encoded together.
-TEXTS = 2000
+#: Bytes of texts that are encoded together.
+TEXT_BYTES = 1 << 20
 #: A piece spans at most so many characters.
 LONGEST = 16
 
@@ -235,8 +237,8 @@ def encoded(
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(shared)
         for batch in batches:
-            for first in range(0, batch.num_rows, TEXTS):
-                part = batch.slice(first, TEXTS)
+            for block in blocks(batch.column(text_column), TEXT_BYTES):
+                part = batch.slice(block.first, len(block.offsets) - 1)
                 texts = [t or "" for t in part.column(text_column).to_pylist()]
                 ids = codec.encode(texts)
                 ends = np.concatenate(([0], np.cumsum([len(x) for x in ids])))
