@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Texts are handled in blocks of about this many bytes, so memory doesn't follow the batch size.
-BLOCK_BYTES = 2 << 20
+BLOCK_BYTES = 1 << 19
 
 _MASK = (1 << 64) - 1
 _BASE = 0x9E3779B97F4A7C15
