@@ -49,10 +49,61 @@ def test_report_csv_round_trip_keeps_null_and_empty(spark, scratch_dir):
     sinks.write_report_csv(df, path)
     back = sinks.read_report_csv(spark, path, df.schema)
     assert _rows(back) == _rows(df)
-    folders = sorted(os.listdir(path))
+    folders = sorted(os.listdir(sinks.current(spark, path)))
     assert [f for f in folders if f.startswith("date=")] == ["date=20240102", "date=20240103"]
 
 
+ODD = [("20240102", "", "a\nb", None), ("20240102", "AB C.", "\r", "\r\n,\"\\"), ("20240103", "abc", " x ", "#"), ("20240103", "ABC", "", "\u2028")]
+
+
+def test_odd_text_reads_back_from_every_sink(spark, scratch_dir):
+    """Made up: line breaks, quotes and blanks in fields, an empty underlying, names that differ in case only."""
+    df = spark.createDataFrame(ODD, "date string, underlying string, s string, t string")
+    sinks.write_report_csv(df, os.path.join(scratch_dir, "report"))
+    assert _rows(sinks.read_report_csv(spark, os.path.join(scratch_dir, "report"), df.schema)) == _rows(df)
+    sinks.write_table(df, os.path.join(scratch_dir, "table"))
+    assert _rows(sinks.read_table(spark, os.path.join(scratch_dir, "table"), df.schema)) == _rows(df)
+
+
+def test_rerun_with_fewer_days_leaves_no_old_day(spark, scratch_dir):
+    df = spark.createDataFrame(ODD, "date string, underlying string, s string, t string")
+    path, less = os.path.join(scratch_dir, "report"), df.where("date = '20240103'")
+    sinks.write_report_csv(df, path)
+    before = sinks.read_report_csv(spark, path, df.schema)
+    sinks.write_report_csv(less, path)
+    assert _rows(sinks.read_report_csv(spark, path, df.schema)) == _rows(less)
+    assert _rows(before) == _rows(df)  # who began to read before still can
+    with pytest.raises(Exception):
+        sinks.write_report_csv(df.withColumn("t", F.raise_error(F.lit("stop"))), path)
+    assert _rows(sinks.read_report_csv(spark, path, df.schema)) == _rows(less)
+
+    stored = os.path.join(scratch_dir, "ticks")
+    sinks.replace_ticks(ticks(spark), stored)
+    sinks.write_ticks(ticks(spark), stored)  # the same days again
+    assert sinks.read_ticks(spark, stored).count() == ticks(spark).count()
+    sinks.replace_ticks(ticks(spark).limit(1), stored)
+    assert sinks.read_ticks(spark, stored).count() == 1
+
+
+def test_all_reports_in_one_run(spark, scratch_dir):
+    """Each kind's files hold the rows of its report; where it has none, a file with only the header."""
+    raw = ticks(spark).select(*sinks.TICK_SCHEMA.fieldNames())
+    other = raw.limit(1).withColumns({"underlying": F.lit("ZZZ"), "product": F.lit("ZZZ1"), "c2": F.lit("unreadable")})
+    path, out = os.path.join(scratch_dir, "ticks"), os.path.join(scratch_dir, "out")
+    sinks.replace_ticks(raw.unionByName(other), path)
+    runner.run_all(spark, path, out)
+    counts = {(r.kind, r.underlying): r.rows for r in runner.run_all(spark, path, out).collect()}
+    assert set(kind for kind, _ in counts) == set(runner.REPORTS)
+    for kind in runner.REPORTS:
+        whole = runner.report(sinks.read_ticks(spark, path), kind)
+        assert sum(n for (k, _), n in counts.items() if k == kind) == whole.count()
+        assert counts[kind, "ZZZ"] == 0
+        folder = os.path.join(sinks.current(spark, os.path.join(out, kind)), "date=" + other.first().date, "underlying=ZZZ")
+        (name,) = [f for f in os.listdir(folder) if f.startswith("part-")]
+        with open(os.path.join(folder, name)) as file:
+            assert [len(line.split(",")) for line in file] == [len(set(whole.columns) - {"date", "underlying"})]
+
+
 def test_runner_writes_every_kind_and_rejects_bad_calls(spark, scratch_dir):
     tick_path = os.path.join(scratch_dir, "ticks")
     sinks.write_ticks(ticks(spark), tick_path)
@@ -163,8 +214,8 @@ def test_command_line_ingest_then_report(spark, scratch_dir):
     main(["ingest", feed_path, table])
     main(["report", table, out, "count"])
     assert sinks.read_ticks(spark, table).count() == 2
-    assert spark.read.parquet(table + "_quarantine").count() == 1
-    counts = spark.read.option("header", True).csv(out).collect()
+    assert spark.read.parquet(sinks.current(spark, table + "_quarantine")).count() == 1
+    counts = spark.read.option("header", True).csv(sinks.current(spark, out)).collect()
     assert [(r.A, r.B, r.underlying) for r in counts] == [("1", "1", "ABC")]
 
 
@@ -192,7 +243,7 @@ def test_fetch_from_text_feed_with_whitelist_then_report_on_archive(spark, scrat
     stored.drop("date", "underlying", "product").toPandas().to_parquet(_made(archive, "20240102", "ABC") + "/ABC240119C10.parquet.gzip")
     assert _rows(sinks.read_tick_archive(spark, archive)) == _rows(stored)
     main(["report", archive, out, "count", "--archive"])
-    assert [(r.A, r.underlying) for r in spark.read.option("header", True).csv(out).collect()] == [("1", "ABC")]
+    assert [(r.A, r.underlying) for r in spark.read.option("header", True).csv(sinks.current(spark, out)).collect()] == [("1", "ABC")]
 
 
 def _made(*parts):

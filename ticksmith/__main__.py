@@ -46,7 +46,7 @@ def main(argv: list[str] | None = None) -> None:
         return
     lines = feed.read_text_feed(spark, args.feed) if args.text else spark.read.parquet(args.feed).select("date", "line")
     if args.command == "ingest":
-        sinks.write_ticks(feed.feed_records(lines), args.table)
+        sinks.replace_ticks(feed.feed_records(lines), args.table)
         sinks.write_table(feed.feed_quarantine(lines), args.table.rstrip("/") + "_quarantine", partitions=["date"])
     else:
         request = spark.createDataFrame(

@@ -10,6 +10,7 @@ they wrote, read back.
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -38,6 +39,11 @@ def _work_dir(spark: SparkSession, name: str) -> str:
     return os.path.join(checkpoint_dir(spark), "ticksmith", f"{name}-{uuid.uuid4().hex}")
 
 
+def _output_dir(spark: SparkSession, folder: str, name: str) -> str:
+    """Where a job over the tables of ``folder`` keeps its output: the same place in each run, so a rerun replaces it."""
+    return os.path.join(checkpoint_dir(spark), "ticksmith", f"{name}-{hashlib.sha256(folder.encode()).hexdigest()[:16]}")
+
+
 # Typed ticks and quality ---------------------------------------------------
 
 def prep_quotes(spark: SparkSession, folder: str) -> DataFrame:
@@ -47,7 +53,7 @@ def prep_quotes(spark: SparkSession, folder: str) -> DataFrame:
     unreadable rows with their reason beside it as a quarantine table; the
     stored typed table is returned.
     """
-    work = _work_dir(spark, "prep-quotes")
+    work = _output_dir(spark, folder, "prep-quotes")
     # Both outputs read the same distinct rows: keep them once instead of shuffling the ticks twice.
     raw = prep.distinct_ticks(_ticks(spark, folder)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -109,22 +115,19 @@ def trade_side(spark: SparkSession, folder: str) -> DataFrame:
 
 # Count report -----------------------------------------------------------------
 
-def _written_report(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    """Report ``kind`` written by the runner as CSV per date and underlying, read back.
+def _written_report(spark: SparkSession, folder: str, kind: str, added: tuple[str, ...] = ("underlying",)) -> DataFrame:
+    """Report ``kind`` written by the runner as CSV per date and underlying, read back without the ``added`` columns.
 
-    The runner replaces the partitions it writes, so a rerun never appends
-    a second copy. Only the report's own columns are returned.
+    A rerun over the same tables takes the place of the output before.
     """
-    ticks_path = f"{folder.rstrip('/')}/option_ticks.parquet"
-    columns = runner.REPORTS[kind](sinks.read_ticks(spark, ticks_path)).columns
-    out = os.path.join(_work_dir(spark, f"{kind}-report"), kind)
-    written = runner.run(spark, ticks_path, out, kind)
-    return sinks.read_report_csv(spark, out, written.schema).select(*columns)
+    out = os.path.join(_output_dir(spark, folder, "reports"), kind)
+    written = runner.run(spark, f"{folder.rstrip('/')}/option_ticks.parquet", out, kind)
+    return sinks.read_report_csv(spark, out, written.schema).drop(*added)
 
 
 def count_cc(spark: SparkSession, folder: str) -> DataFrame:
     """The count report over all contracts and days, written as CSV and read back."""
-    return _written_report(spark, folder, "count")
+    return _written_report(spark, folder, "count", added=())
 
 
 def condition_counts_long(spark: SparkSession, folder: str) -> DataFrame:
@@ -304,9 +307,9 @@ def tick_parse(spark: SparkSession, folder: str) -> DataFrame:
 
 def feed_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """Feed records stored as the tick table, then read back from it; other lines are stored beside it with the reason."""
-    work = _work_dir(spark, "feed-ingest")
+    work = _output_dir(spark, folder, "feed-ingest")
     out, lines = os.path.join(work, "ticks"), tables.feed_lines(spark, folder)
-    sinks.write_ticks(feed.feed_records(lines), out)
+    sinks.replace_ticks(feed.feed_records(lines), out)
     sinks.write_table(feed.feed_quarantine(lines), os.path.join(work, "quarantine"), partitions=["date"])
     return sinks.read_ticks(spark, out)
 
@@ -355,7 +358,7 @@ def fetch_request_ingest(spark: SparkSession, folder: str) -> DataFrame:
     records = requests.fetch_request_ingest(
         tables.fetch_requests(spark, folder), tables.feed_lines(spark, folder), tables.symbol_lists(spark, folder)
     )
-    out = os.path.join(_work_dir(spark, "fetch-requests"), "ticks")
+    out = os.path.join(_output_dir(spark, folder, "fetch-requests"), "ticks")
     levels = ["request_id", *sinks.PARTITIONS]
     sinks.write_table(records, out, partitions=levels)
     return sinks.read_table(spark, out, records.schema, partitions=levels)
@@ -375,6 +378,9 @@ def whitelist_semi(spark: SparkSession, folder: str) -> DataFrame:
 
 def report_runner(spark: SparkSession, folder: str) -> DataFrame:
     """The count report written as CSV per date and underlying by the runner, read back."""
-    out = os.path.join(_work_dir(spark, "reports"), "count")
-    written = runner.run(spark, f"{folder.rstrip('/')}/option_ticks.parquet", out, "count")
-    return sinks.read_report_csv(spark, out, written.schema)
+    return _written_report(spark, folder, "count", added=())
+
+
+def report_runner_all(spark: SparkSession, folder: str) -> DataFrame:
+    """All kinds of report written in one run, with the rows of each written file."""
+    return runner.run_all(spark, f"{folder.rstrip('/')}/option_ticks.parquet", _output_dir(spark, folder, "all-reports"))

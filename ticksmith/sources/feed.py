@@ -31,7 +31,7 @@ def read_text_feed(spark: SparkSession, path: str) -> DataFrame:
 
 def clean_text(line: Column) -> Column:
     """The line without trailing blanks and carriage returns."""
-    return F.regexp_replace(line, r"[ \r]+$", "")
+    return F.regexp_replace(line, r"[ \r]+\z", "")
 
 
 def underlying_of(c6: Column) -> Column:
@@ -66,8 +66,8 @@ def _reason() -> Column:
         F.when(F.col("n_fields").isNull(), F.lit("blank"))
         .when(~F.coalesce(F.col("c1").isin(*RECORD_TYPES), F.lit(False)), F.lit("not_tick"))
         .when((n < MIN_FIELDS) | (n > MAX_FIELDS), F.lit("field_count"))
-        .when(~F.coalesce(F.col("c2").rlike(r"^[0-9]{11}$"), F.lit(False)), F.lit("bad_time"))
-        .when(~F.coalesce(F.col("c3").rlike(r"^[0-9]+$"), F.lit(False)), F.lit("bad_seq"))
+        .when(~F.coalesce(F.col("c2").rlike(r"^[0-9]{11}\z"), F.lit(False)), F.lit("bad_time"))
+        .when(~F.coalesce(F.col("c3").rlike(r"^[0-9]+\z"), F.lit(False)), F.lit("bad_seq"))
         .when(~F.coalesce(F.col("c6").contains("_"), F.lit(False)), F.lit("bad_symbol"))
         .when(~is_trading_day(F.col("date")), F.lit("bad_date"))
     )
