@@ -117,9 +117,12 @@ def test_odd_tables(spark, data_root, name):
 @pytest.mark.parametrize("name", ["quote_pairs", "mbm", "nbbo", "equity_q5", "index_sweep", "index_level_start",
                                   "equity_report", "index_report", "ticks_head_tail", "trade_side"])
 def test_streams_split_into_many_chunks(spark, data_root, name):
-    """With a few rows per chunk every stream spans many chunks, as a very large contract would."""
-    spark.conf.set("spark.ticksmith.rowsPerChunk", "3")
+    """With a few rows per chunk and batch every stream spans many, as a very large contract would."""
+    few = {"spark.ticksmith.rowsPerChunk": "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}
+    for key, value in few.items():
+        spark.conf.set(key, value)
     try:
         compare(spark, os.path.join(data_root, "sf0.001"), name)
     finally:
-        spark.conf.unset("spark.ticksmith.rowsPerChunk")
+        for key in few:
+            spark.conf.unset(key)

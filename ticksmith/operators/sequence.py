@@ -68,12 +68,14 @@ def add_chunks(
     bucket: str,
     rows_per_chunk: int | None = None,
     null_safe: bool = False,
+    deal: bool = True,
 ) -> DataFrame:
     """Add ``_chunk``: a range of ``bucket`` values within each stream.
 
     Chunks are contiguous in ``bucket``, so when ``bucket`` leads the order
     every chunk is a contiguous run of the stream. The width is set per
-    stream from its row count and its bucket range.
+    stream from its row count and its bucket range. Rows are dealt out by
+    chunk, unless the caller does so (``deal=False``).
     """
     target = _rows_per_chunk(df, rows_per_chunk)
     stats = df.groupBy(*part).agg(
@@ -86,8 +88,9 @@ def add_chunks(
     stats = stats.select(*part, "_lo", width.alias("_width"))
     out = join_keys(df, stats, part, null_safe=null_safe)
     chunk = F.floor((F.col(bucket) - F.col("_lo")) / F.col("_width")).cast("long")
+    out = out.withColumn(CHUNK, chunk).drop("_lo", "_width")
     # Dealt out by chunk on purpose: rows that lie together by stream would otherwise stay in one task for the window.
-    return out.withColumn(CHUNK, chunk).drop("_lo", "_width").repartition(*part, CHUNK)
+    return out.repartition(*part, CHUNK) if deal else out
 
 
 def _order_exprs(order: Sequence[str], reverse: bool) -> list[Column]:
@@ -224,6 +227,32 @@ def lookup(
     return l.join(r, cond, how).drop(*tmp, *left_tmp)
 
 
+def as_of(
+    left: DataFrame,
+    right: DataFrame,
+    part: Sequence[str],
+    on: str,
+    columns: Sequence[str],
+    prefix: str = "",
+) -> DataFrame:
+    """Attach to each ``left`` row the ``columns`` of the latest ``right`` row of its stream before it.
+
+    Both tables carry the ``part`` keys and the number ``on`` that orders
+    them; the match is the row with the greatest ``on`` below that of the left
+    row, null when there is none. ``right`` must be unique on ``part`` and
+    ``on``. Both are read as one stream, cut into chunks, so neither a hot
+    stream nor many rows between two matches end up in one task.
+    """
+    own = [c for c in left.columns if c not in (*part, on)]
+    rows = left.select(*part, on, F.struct(*own).alias("_left"), F.lit(None).cast(right.select(F.struct(*columns)).schema[0].dataType).alias("_right"))
+    found = right.select(*part, on, F.lit(None).cast(rows.schema["_left"].dataType).alias("_left"), F.struct(*columns).alias("_right"))
+    both = add_chunks(rows.unionByName(found), part, on)
+    # Of equal places the left row comes first, so it doesn't see a right row beside it.
+    both = both.withColumn("_side", F.col("_right").isNotNull())
+    both = running(both, part, [on, "_side"], F.col("_right"), "_found", how="last", inclusive=False)
+    return both.where("NOT _side").select(*part, on, *[F.col(f"_left.{c}").alias(c) for c in own], *[F.col(f"_found.{c}").alias(prefix + c) for c in columns])
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Write ``df`` to the session's checkpoint folder and continue from the written copy.
 

@@ -21,7 +21,7 @@ from ticksmith.operators.prep import (
     PREPARED_COLUMNS, PREPARED_CTE_SQL, QUOTE, STREAM, STREAM_ORDER, STREAM_ORDER_SQL, TRADE,
 )
 from ticksmith.operators.sequence import Run, add_chunks, lookup, materialize, running_many
-from ticksmith.plans.nbbo import NBBO_SQL, nbbo, nbbo_before
+from ticksmith.plans.nbbo import NBBO_SQL, nbbo_before
 
 # Trade conditions the report keeps.
 ELIGIBLE_CONDITIONS = ["I", "S", "a", "j"]
@@ -149,7 +149,7 @@ def equity_q5_nbbo(prepared: DataFrame) -> DataFrame:
     scope = _scope_chunked(prepared)
     t = _q5(scope).filter(F.col("q5_seq").isNotNull())
     t = t.select(*STREAM, F.col("seq").alias("trade_seq"), "q5_seq")
-    out = nbbo_before(_nbbo_of_scope(scope), t, "q5_seq", steps=2)
+    out = nbbo_before(_quotes_for_nbbo(scope), t, "q5_seq", steps=2)
     return out.select(*STREAM, "trade_seq", "q5_seq", "nbb", "nbo", "nbb_ex", "nbo_ex")
 
 
@@ -209,9 +209,9 @@ def equity_fill_rate(prepared: DataFrame) -> DataFrame:
     )
 
 
-def _nbbo_of_scope(scope: DataFrame) -> DataFrame:
-    """Best prices from the scope's quotes: every quote with an exchange is in scope, so no second scan."""
-    return nbbo(_quotes_of(scope).select(*PREPARED_COLUMNS))
+def _quotes_for_nbbo(scope: DataFrame) -> DataFrame:
+    """The scope's quotes as typed ticks: every quote with an exchange is in scope, so best prices need no second scan."""
+    return _quotes_of(scope).select(*PREPARED_COLUMNS)
 
 
 # Report slots fetched by position on the trade's exchange: the level start, the quote before it,
@@ -243,7 +243,7 @@ def equity_report(prepared: DataFrame) -> DataFrame:
     fields = F.struct(*[F.col(f"x_{f}").alias(f) for f in ["seq", *REPORT_FIELDS]])
     wide = got.groupBy(*EXCHANGE_STREAM, "_xn").pivot("slot", SLOTS).agg(F.first(fields))
     t = t.join(wide, [*EXCHANGE_STREAM, "_xn"], "left").withColumn("q5_seq", F.col("q5.seq"))
-    t = nbbo_before(_nbbo_of_scope(scope), t, "q5_seq", steps=2)
+    t = nbbo_before(_quotes_for_nbbo(scope), t, "q5_seq", steps=2)
     context_cols = [
         F.col(f"`q_t{o:+d}`.{f}").alias(f"q_t{o:+d}_{f}") for o in CONTEXT_OFFSETS for f in REPORT_FIELDS
     ]

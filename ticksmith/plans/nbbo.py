@@ -1,19 +1,27 @@
 """National best bid and offer with the exchanges that set it.
 
 The state after each quote step of a stream is every exchange's latest quote
-so far. It is built in long form, one row per (step, exchange), so each
-exchange is its own running value over a chunked stream; the best prices
-then come from a group of at most one row per exchange per step. The set of
-exchanges is read from the data of each stream, never fixed in the plan.
+so far. Best prices need only its best ends, so each chunk of a stream is read
+once in order, with the latest quote of each exchange at hand: one row in, one
+row out, for any number of exchanges. What a chunk starts from, the latest
+quotes of the chunks before it, comes from a small table with a row for each
+chunk and exchange. The exchanges are read from the data of each stream, never
+fixed in the plan.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import itertools
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticksmith.operators.prep import PREPARED_CTE_SQL, STREAM, STREAM_ORDER, STREAM_ORDER_SQL, quotes
-from ticksmith.operators.sequence import add_chunks, lookup, materialize, positions, running
+from ticksmith.operators.sequence import CHUNK, add_chunks, lookup, materialize, running
 
 INF = float("inf")
 PRICE_FIELDS = ["bid_size", "bid_price", "ask_size", "ask_price"]
@@ -72,6 +80,102 @@ def exchange_quote_carry(prepared: DataFrame, pivot: DataFrame | None = None) ->
     )
 
 
+#: Place of the rows that say what a chunk starts from, before every quote.
+START = -1
+
+
+def _starts(quotes: DataFrame) -> DataFrame:
+    """A row for each chunk and exchange of its stream: the exchange's latest quote before the chunk.
+
+    ``after`` is where the next chunk starts and ``base`` counts the steps before this one.
+    """
+    last = quotes.groupBy(*STREAM, CHUNK, "exchange").agg(F.max_by(F.struct("bid_price", "ask_price"), "seq").alias("last"))
+    chunks = quotes.groupBy(*STREAM, CHUNK).agg(F.min("seq").alias("first"), F.count_distinct("seq").alias("steps"))
+    in_stream = Window.partitionBy(*STREAM).orderBy(CHUNK)
+    before = in_stream.rowsBetween(Window.unboundedPreceding, -1)
+    chunks = chunks.select(
+        *STREAM, CHUNK, F.coalesce(F.lead("first").over(in_stream), F.lit(START)).alias("after"), F.coalesce(F.sum("steps").over(before), F.lit(0)).alias("base")
+    )
+    every = chunks.join(last.select(*STREAM, "exchange").distinct(), STREAM).join(last, [*STREAM, CHUNK, "exchange"], "left")
+    by_exchange = Window.partitionBy(*STREAM, "exchange").orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    known = every.withColumn("known", F.last("last", ignorenulls=True).over(by_exchange))
+    return known.select(
+        *STREAM, CHUNK, F.lit(START).cast("long").alias("seq"), "exchange",
+        F.coalesce("known.bid_price", F.lit(0.0)).alias("bid_price"), F.coalesce("known.ask_price", F.lit(INF)).alias("ask_price"), "after", "base",
+    )
+
+
+def _latest(rank: np.ndarray, place: int) -> np.ndarray:
+    """For each row the last row so far whose exchange has this place in its stream."""
+    return np.maximum.accumulate(np.where(rank == place, np.arange(len(rank)), 0))
+
+
+def _flagged(best: np.ndarray, prices: np.ndarray, known: np.ndarray) -> np.ndarray:
+    """A '1' for each exchange at the best price, '0' for the others, as text."""
+    letters = np.where(known, np.where(prices == best, 49, 48), 0).astype(np.uint8)
+    return np.ascontiguousarray(letters.T).view(f"S{len(letters)}").ravel().astype(str)
+
+
+def _best_prices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Best prices after each step, from quotes sorted by stream, chunk and place, each chunk after its starting rows."""
+    held = None
+    for batch in itertools.chain(batches, [None]):
+        rows = held if batch is None else batch.to_pandas() if held is None else pd.concat([held, batch.to_pandas()], ignore_index=True)
+        if rows is None or not len(rows):
+            continue
+        seq = rows["seq"].to_numpy()
+        new = np.ones(len(rows), dtype=bool)
+        new[1:] = False
+        for key in (*STREAM, CHUNK):
+            values = rows[key].to_numpy()
+            new[1:] |= values[1:] != values[:-1]
+        group, first = np.cumsum(new) - 1, np.flatnonzero(new)
+        start = seq == START
+        code, names = pd.factorize(rows["exchange"])
+        places = np.full((len(first), len(names)), -1)
+        places[group[start], code[start]] = np.flatnonzero(start) - first[group[start]]
+        rank, exchanges = places[group, code], np.bincount(group[start], minlength=len(first))
+        step = np.flatnonzero(new | np.concatenate(([True], seq[1:] != seq[:-1])))
+        last = np.append(step[1:], len(rows)) - 1
+        after = np.append(np.where(group[step[1:]] == group[last[:-1]], seq[step[1:]], rows["after"].to_numpy()[first[group[last[:-1]]]]), rows["after"].to_numpy()[first[group[-1]]])
+        number = rows["base"].to_numpy()[first[group[last]]] + np.arange(len(step)) - np.searchsorted(step, first)[group[last]]
+        if batch is not None:  # the last step may go on in the next batch
+            last, after, number, rest = last[:-1], after[:-1], number[:-1], step[-1]
+        told = last[~start[last]]
+        bids, asks, known = (np.empty((max(1, exchanges.max(initial=0)), len(told)), dtype=t) for t in (float, float, bool))
+        bid, ask = rows["bid_price"].to_numpy(), rows["ask_price"].to_numpy()
+        latest = [_latest(rank, k) for k in range(len(bids))]
+        for k, at in enumerate(latest):
+            known[k] = k < exchanges[group[told]]
+            bids[k], asks[k] = np.where(known[k], bid[at[told]], -INF), np.where(known[k], ask[at[told]], INF)
+        if len(told):
+            nbb, nbo, shown = bids.max(axis=0), asks.min(axis=0), ~start[last]
+            yield pa.record_batch([
+                *[pa.array(rows[c].to_numpy()[told], pa.string()) for c in STREAM], pa.array(seq[told]), pa.array(after[shown], mask=after[shown] == START),
+                pa.array(nbb), pa.array(nbo), pa.array(_flagged(nbb, bids, known)), pa.array(_flagged(nbo, asks, known)), pa.array(number[shown]),
+            ], [*STREAM, "seq", "next_seq", "nbb", "nbo", "nbb_ex", "nbo_ex", "_step"])
+        if batch is None:
+            return
+        held = rows.iloc[rest:]
+        if not new[rest]:  # its chunk goes on from the state reached so far
+            own = first[-1]
+            state = rows.iloc[own : own + exchanges[-1]].copy()
+            at = [x[rest - 1] for x in latest[: exchanges[-1]]]
+            state["bid_price"], state["ask_price"] = bid[at], ask[at]
+            state["base"] += len(step) - 1 - np.searchsorted(step, own) - 1
+            held = pd.concat([state, held], ignore_index=True)
+
+
+def _numbered(prepared: DataFrame) -> DataFrame:
+    """The rows of :func:`nbbo` with ``_step``, their number in the stream."""
+    quotes = quote_pivot(prepared).select(*STREAM, "seq", "exchange", "bid_price", "ask_price")
+    quotes = materialize(add_chunks(quotes, STREAM, "seq", deal=False))
+    nothing = F.lit(START).cast("long")
+    rows = quotes.select(*STREAM, CHUNK, "seq", "exchange", "bid_price", "ask_price", nothing.alias("after"), nothing.alias("base"))
+    rows = rows.unionByName(_starts(quotes)).repartition(*STREAM, CHUNK).sortWithinPartitions(*STREAM, CHUNK, "seq", "exchange")
+    return rows.mapInArrow(_best_prices, "date string, product string, seq long, next_seq long, nbb double, nbo double, nbb_ex string, nbo_ex string, _step long")
+
+
 def nbbo(prepared: DataFrame) -> DataFrame:
     """Best bid and offer after every quote step, with flags of the exchanges at the best prices.
 
@@ -79,42 +183,16 @@ def nbbo(prepared: DataFrame) -> DataFrame:
     in code-point order: '1' where that exchange's price equals the best.
     ``next_seq`` is the following step, under which the state takes effect.
     """
-    carry = exchange_quote_carry(prepared, materialize(quote_pivot(prepared)))
-    state = carry.groupBy(*STREAM, "seq").agg(
-        F.array_sort(F.collect_list(F.struct("exchange", "bid_price", "ask_price"))).alias("_x"),
-    )
-    return _flags(state)
-
-
-def _flags(state: DataFrame) -> DataFrame:
-    nbb = F.array_max(F.transform("_x", lambda x: x["bid_price"]))
-    nbo = F.array_min(F.transform("_x", lambda x: x["ask_price"]))
-    state = state.withColumn("nbb", nbb).withColumn("nbo", nbo)
-    flags_b = F.array_join(
-        F.transform("_x", lambda x: F.when(x["bid_price"] == F.col("nbb"), "1").otherwise("0")), ""
-    )
-    flags_o = F.array_join(
-        F.transform("_x", lambda x: F.when(x["ask_price"] == F.col("nbo"), "1").otherwise("0")), ""
-    )
-    carried = [c for c in ("next_seq",) if c in state.columns]
-    state = state.select(*STREAM, "seq", *carried, "nbb", "nbo", flags_b.alias("nbb_ex"), flags_o.alias("nbo_ex"))
-    if "next_seq" not in carried:
-        state = add_chunks(state, STREAM, "seq")
-        state = running(state, STREAM, ["seq"], F.col("seq"), "next_seq", how="last", inclusive=False, reverse=True)
-    return materialize(state.select(*STREAM, "seq", "next_seq", "nbb", "nbo", "nbb_ex", "nbo_ex"))
+    return _numbered(prepared).drop("_step")
 
 
-def nbbo_before(nbbo_rows: DataFrame, targets: DataFrame, seq_col: str, steps: int = 2) -> DataFrame:
+def nbbo_before(prepared: DataFrame, targets: DataFrame, seq_col: str, steps: int = 2) -> DataFrame:
     """Attach to each target row the best-price state ``steps`` quote steps before ``seq_col``.
 
     ``targets`` carries the stream keys and ``seq_col``; the result adds
-    ``nbb, nbo, nbb_ex, nbo_ex`` (null when fewer steps precede it). Rows
-    that already carry ``_step`` are not numbered again.
+    ``nbb, nbo, nbb_ex, nbo_ex`` (null when fewer steps precede it).
     """
-    if "_step" in nbbo_rows.columns:
-        numbered = nbbo_rows
-    else:
-        numbered = positions(nbbo_rows, STREAM, ["seq"], "seq", out="_step")
+    numbered = materialize(_numbered(prepared))
     at = lookup(targets, numbered, [F.col(c) for c in STREAM] + [F.col(seq_col)],
                 [*STREAM, "seq"], ["_step"], "t")
     return lookup(
