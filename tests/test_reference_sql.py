@@ -19,7 +19,7 @@ import pytest
 from ticksmith import jobs
 from ticksmith.functions import scalars
 from ticksmith.operators import prep, streams
-from ticksmith.plans import count, equity, index, mbm, nbbo, turning
+from ticksmith.plans import count, equity, index, mbm, nbbo, trading, turning
 from ticksmith.sources import feed, requests, whitelist
 
 CASES = {
@@ -45,6 +45,10 @@ CASES = {
     "nbbo_exchanges": (jobs.nbbo_exchanges, nbbo.NBBO_EXCHANGES_SQL),
     "exchange_quote_carry": (jobs.exchange_quote_carry, nbbo.EXCHANGE_QUOTE_CARRY_SQL),
     "nbbo": (jobs.best_bid_offer, nbbo.NBBO_SQL),
+    "execution_quality": (jobs.execution_quality, trading.EXECUTION_QUALITY_SQL),
+    "best_price_presence": (jobs.best_price_presence, trading.BEST_PRICE_PRESENCE_SQL),
+    "trade_minute_bars": (jobs.trade_minute_bars, trading.TRADE_MINUTE_BARS_SQL),
+    "option_chain_close": (jobs.option_chain_close, trading.OPTION_CHAIN_CLOSE_SQL),
     "equity_scope": (jobs.equity_scope, equity.EQUITY_SCOPE_SQL),
     "equity_q1": (jobs.equity_q1, equity.EQUITY_Q1_SQL),
     "equity_q5": (jobs.equity_q5, equity.EQUITY_Q5_SQL),
@@ -88,7 +92,8 @@ def _norm(v):
 def _duck(folder: str):
     con = duckdb.connect()
     for t in TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
+        # Read into memory: the stored files' own dictionaries trip up some plans.
+        con.execute(f"CREATE TABLE {t} AS SELECT * FROM read_parquet('{folder}/{t}.parquet')")
     return con
 
 
@@ -115,7 +120,8 @@ def test_odd_tables(spark, data_root, name):
 
 
 @pytest.mark.parametrize("name", ["quote_pairs", "mbm", "nbbo", "equity_q5", "index_sweep", "index_level_start",
-                                  "equity_report", "index_report", "ticks_head_tail", "trade_side"])
+                                  "equity_report", "index_report", "ticks_head_tail", "trade_side",
+                                  "execution_quality", "best_price_presence"])
 def test_streams_split_into_many_chunks(spark, data_root, name):
     """With a few rows per chunk and batch every stream spans many, as a very large contract would."""
     few = {"spark.ticksmith.rowsPerChunk": "3", "spark.sql.execution.arrow.maxRecordsPerBatch": "7"}

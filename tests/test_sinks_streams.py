@@ -104,6 +104,16 @@ def test_all_reports_in_one_run(spark, scratch_dir):
             assert [len(line.split(",")) for line in file] == [len(set(whole.columns) - {"date", "underlying"})]
 
 
+@pytest.mark.parametrize("kind", ["mbm", "index"])
+def test_equal_contracts_of_two_underlyings_stay_apart(spark, scratch_dir, kind):
+    one = ticks(spark)
+    # Made up: the same contract under another underlying, quoted a minute later and a step higher.
+    two = one.withColumns({"underlying": F.lit("OTHER \n"), "c2": (F.col("c2").cast("long") + 60_000_000).cast("string"), "c8": F.concat(F.lit("1"), "c8")})
+    both = runner.run_apart(spark, one.unionByName(two), os.path.join(scratch_dir, "out"), kind, ["underlying"])
+    alone = [runner.report(x, kind).select(*both.columns) for x in (one, two)]
+    assert _rows(both) == _rows(alone[0]) + _rows(alone[1])
+
+
 def test_runner_writes_every_kind_and_rejects_bad_calls(spark, scratch_dir):
     tick_path = os.path.join(scratch_dir, "ticks")
     sinks.write_ticks(ticks(spark), tick_path)

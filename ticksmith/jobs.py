@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from ticksmith.functions.scalars import clock_text
 from ticksmith.operators import prep, streams
-from ticksmith.plans import count, equity, index, mbm, nbbo, runner, turning
+from ticksmith.operators.sequence import materialize
+from ticksmith.plans import count, equity, index, mbm, nbbo, runner, trading, turning
 from ticksmith.session import checkpoint_dir
 from ticksmith.sources import feed, requests, sinks, tables, whitelist
 from ticksmith.streaming import count_stream, feed_stream
@@ -199,6 +200,26 @@ def best_bid_offer(spark: SparkSession, folder: str) -> DataFrame:
     return nbbo.nbbo(_prepared(spark, folder))
 
 
+def execution_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """Trades of each exchange against the best prices just before them."""
+    return trading.execution_quality(_prepared(spark, folder))
+
+
+def best_price_presence(spark: SparkSession, folder: str) -> DataFrame:
+    """How long each exchange stood at the best bid and offer."""
+    return trading.best_price_presence(_ticks(spark, folder), _prepared(spark, folder))
+
+
+def trade_minute_bars(spark: SparkSession, folder: str) -> DataFrame:
+    """Prices and volume of each contract's trades by the minute."""
+    return trading.trade_minute_bars(_prepared(spark, folder))
+
+
+def option_chain_close(spark: SparkSession, folder: str) -> DataFrame:
+    """Closing quotes and volume of calls and puts by expiry and strike."""
+    return trading.option_chain_close(_prepared(spark, folder))
+
+
 # Equity trade report -----------------------------------------------------------------
 
 def equity_scope(spark: SparkSession, folder: str) -> DataFrame:
@@ -384,3 +405,25 @@ def report_runner(spark: SparkSession, folder: str) -> DataFrame:
 def report_runner_all(spark: SparkSession, folder: str) -> DataFrame:
     """All kinds of report written in one run, with the rows of each written file."""
     return runner.run_all(spark, f"{folder.rstrip('/')}/option_ticks.parquet", _output_dir(spark, folder, "all-reports"))
+
+
+def requested_reports(spark: SparkSession, folder: str, kind: str = "mbm") -> DataFrame:
+    """A report on the ticks of each valid ingest request, as if each had a tick table of its own.
+
+    The requests that are not valid are stored beside it with the reason.
+    """
+    asked = tables.fetch_requests(spark, folder)
+    records = requests.fetch_request_ingest(asked, tables.feed_lines(spark, folder), tables.symbol_lists(spark, folder))
+    out = _output_dir(spark, folder, f"requested-{kind}")
+    refused = requests.fetch_request_validation(asked).where("NOT ok").select("request_id", "reason")
+    sinks.write_table(refused, os.path.join(out, "refused"), partitions=[])
+    return runner.run_apart(spark, materialize(records), os.path.join(out, "report"), kind, ["request_id"])
+
+
+def archive_report(spark: SparkSession, archive: str, out: str, kind: str = "mbm") -> DataFrame:
+    """A report on an archive of tick files by day, underlying and contract; equal contract names under two underlyings stay apart.
+
+    It is written as CSV per date and underlying below ``out`` and read back.
+    Fails on an unknown kind, and on a folder that is missing or has no files.
+    """
+    return runner.run_apart(spark, sinks.read_tick_archive(spark, archive), out, kind, ["underlying"])
