@@ -31,6 +31,9 @@ TRUSTED = 5
 #: The number of the end of a text among the word hashes.
 END = np.uint64(0x454E44)
 RARE, START = 0, 1
+#: Rows that a scored text gives: one for the whole, and one for each bigram and rare word to look up.
+WHOLE, PAIR, WORD = 0, 1, 2
+ROWS_AT_ONCE = 200_000
 
 
 @dataclass
@@ -180,8 +183,7 @@ def score(docs: DataFrame, model: Katz, id_column: str = "doc_id", text_column:
         own = shared.value
         keys, counts = own.frequent
         for batch in batches:
-            ids = batch.column("id")
-            row, kind, key, number, value, base = [], [], [], [], [], []
+            ids, found, size = batch.column("id"), [], 0
             for i, words in _tokens(batch.column("text")):
                 classes = own.classes(words)
                 pairs, times = np.unique(_keys(classes), return_counts=True)
@@ -190,38 +192,44 @@ def score(docs: DataFrame, model: Katz, id_column: str = "doc_id", text_column:
                 known = keys[at] == pairs if len(keys) else np.zeros(len(pairs), dtype=bool)
                 frequent = classes[classes >= 2]
                 rare, rare_times = np.unique(words[classes == RARE], return_counts=True)
-                row.append(np.full(1 + (~known).sum() + len(rare), i))
-                kind += [np.array([0]), np.full((~known).sum(), 1), np.full(len(rare), 2)]
-                key += [np.array([len(words)]), pairs[~known], rare.view(np.int64)]
-                number += [np.array([len(frequent)]), times[~known], rare_times]
-                value.append(np.append(times[known] @ own.seen_log(pairs[known], counts[at[known]]) if known.any() else 0.0, np.zeros(len(row[-1]) - 1)))
-                base.append(np.append(np.log10((own.counts[frequent - 2] + 0.5) / unit).sum(), np.zeros(len(row[-1]) - 1)))
-            if row:
-                row = np.concatenate(row)
-                yield pa.record_batch(
-                    [ids.take(pa.array(row)), *(pa.array(np.concatenate(x)) for x in (kind, key, number, value, base))], ["id", "kind", "key", "n", "value", "base"]
-                )
+                value = times[known] @ own.seen_log(pairs[known], counts[at[known]]) if known.any() else 0.0
+                rows = 1 + (~known).sum() + len(rare)
+                # The first row of a text tells what needs no table; its key only spreads such rows.
+                first = np.zeros((4, rows))
+                first[:, 0] = len(words), len(frequent), value, np.log10((own.counts[frequent - 2] + 0.5) / unit).sum()
+                kind = np.concatenate(([WHOLE], np.full((~known).sum(), PAIR), np.full(len(rare), WORD)))
+                key = np.concatenate(([i], pairs[~known], rare.view(np.int64)))
+                found.append((np.full(rows, i), kind, key, np.concatenate(([0], times[~known], rare_times)), *first))
+                size += rows
+                if size >= ROWS_AT_ONCE:
+                    yield _looked_for(ids, found)
+                    found, size = [], 0
+            if found:
+                yield _looked_for(ids, found)
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    read_rows = rows.mapInArrow(read, f"id {rows.schema['id'].dataType.simpleString()}, kind long, key long, n long, value double, base double")
-    local = read_rows.where("kind = 0").select("id", F.col("key").alias("n_tokens"), F.col("n").alias("n_known"), "base", "value")
-    zero = F.lit(0).cast("long")
-
-    rare = read_rows.where("kind = 2").select("id", "key", "n").join(model.unigrams.withColumnRenamed("n", "c"), "key", "left")
-    c = F.coalesce("c", zero) + 0.5
-    rare = rare.select(
-        "id", zero.alias("n_tokens"), F.when(F.col("c").isNotNull(), F.col("n")).otherwise(0).alias("n_known"),
-        (F.col("n") * F.log10(c / unit)).alias("base"), (F.col("n") * F.log10(c / rare_unit)).alias("value"),
-    )
+    kind = rows.schema["id"].dataType.simpleString()
+    asked = rows.mapInArrow(read, f"id {kind}, kind long, key long, n long, n_tokens double, n_known double, value double, base double")
+    tables = model.bigrams.select(F.lit(PAIR).cast("long").alias("kind"), "key", F.col("n").alias("c"))
+    tables = tables.union(model.unigrams.select(F.lit(WORD).cast("long"), "key", "n"))
+    answered = asked.join(tables, ["kind", "key"], "left").select("id", "kind", "key", "n", F.coalesce("c", F.lit(0)).alias("c"), "n_tokens", "n_known", "value", "base")
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            value = shared.value.seen_log(batch.column("key").to_numpy(), batch.column("c").to_numpy()) * batch.column("n").to_numpy()
-            yield pa.record_batch([batch.column("id"), pa.array(value)], ["id", "value"])
-
-    pairs = read_rows.where("kind = 1").select("id", "key", "n").join(model.bigrams.withColumnRenamed("n", "c"), "key", "left")
-    pairs = pairs.select("id", "key", "n", F.coalesce("c", zero).alias("c")).mapInArrow(looked_up, f"id {rows.schema['id'].dataType.simpleString()}, value double")
-    pairs = pairs.select("id", zero.alias("n_tokens"), zero.alias("n_known"), F.lit(0.0).alias("base"), "value")
-    return local.union(rare).union(pairs).groupBy(F.col("id").alias(id_column)).agg(
-        F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.sum("base").alias("base_score"), F.sum("value").alias("score")
+            of, key, n, c, tokens, seen, value, base = (batch.column(i).to_numpy() for i in range(1, 9))
+            pair, word = of == PAIR, of == WORD
+            value = value.copy()
+            value[pair] = shared.value.seen_log(key[pair], c[pair]) * n[pair]
+            value[word] = n[word] * np.log10((c[word] + 0.5) / rare_unit)
+            columns = [tokens, seen + np.where(word & (c > 0), n, 0), base + np.where(word, n * np.log10((c + 0.5) / unit), 0), value]
+            yield pa.record_batch([batch.column("id"), *map(pa.array, columns)], ["id", "n_tokens", "n_known", "base", "value"])
+
+    summed = answered.mapInArrow(looked_up, f"id {kind}, n_tokens double, n_known double, base double, value double")
+    return summed.groupBy(F.col("id").alias(id_column)).agg(
+        F.sum("n_tokens").cast("long").alias("n_tokens"), F.sum("n_known").cast("long").alias("n_known"), F.sum("base").alias("base_score"), F.sum("value").alias("score")
     )
+
+
+def _looked_for(ids: pa.Array, found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
+    row, *columns = (np.concatenate(x) for x in zip(*found))
+    return pa.record_batch([ids.take(pa.array(row)), *map(pa.array, columns)], ["id", "kind", "key", "n", "n_tokens", "n_known", "value", "base"])
