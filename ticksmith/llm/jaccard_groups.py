@@ -338,7 +338,11 @@ def similar_groups(
     held = members.groupBy("key", "group", "linked").agg(F.min("root").alias("low"), F.max("root").alias("high"), F.count(F.lit(1)).alias("n"))
     # The root that most sets of a key have; its groups needn't meet each other.
     main = held.groupBy("key").agg(F.min("low").alias("lowest"), F.max("high").alias("highest"), F.max_by("linked", F.struct(F.col("linked").isNotNull(), "n", "linked")).alias("main"))
-    held = keep(held.join(main.where("lowest <> highest").select("key", "main"), "key").select("key", "group", "linked", "main"), "apart")
+    held = held.join(main.where("lowest <> highest").select("key", "main"), "key").select("key", "group", "linked", "main")
+    # Near copies share many keys; of those that bring the same groups together, one is enough.
+    together = held.groupBy("key").agg(*[F.bit_xor(F.xxhash64("group", F.lit(i))).alias(f"mark_{i}") for i in (1, 2)], F.count(F.lit(1)).alias("groups"), F.first("main").alias("main"))
+    one = together.groupBy("mark_1", "mark_2", "groups", "main").agg(F.min("key").alias("key")).select("key")
+    held = keep(held.join(one, "key"), "apart")
     rest = held.where("NOT linked <=> main OR linked IS NULL").select("key", "group", "linked")
     asked = rest.join(held.select("key", F.col("group").alias("other"), F.col("linked").alias("theirs")), "key").where("linked IS NULL OR NOT linked <=> theirs")
     asked = asked.select(F.least("group", "other").alias("group"), F.greatest("group", "other").alias("other")).distinct()

@@ -31,8 +31,9 @@ TRUSTED = 5
 #: The number of the end of a text among the word hashes.
 END = np.uint64(0x454E44)
 RARE, START = 0, 1
-#: Rows that a scored text gives: one for the whole, and one for each bigram and rare word to look up.
-WHOLE, PAIR, WORD = 0, 1, 2
+#: Kinds of rows that a scored text gives: 0 to 3 for its tokens, known tokens, base score and score
+#: as far as they need no table, and one for each bigram and rare word to look up.
+PAIR, WORD = 4, 5
 ROWS_AT_ONCE = 200_000
 
 
@@ -193,14 +194,12 @@ def score(docs: DataFrame, model: Katz, id_column: str = "doc_id", text_column:
                 frequent = classes[classes >= 2]
                 rare, rare_times = np.unique(words[classes == RARE], return_counts=True)
                 value = times[known] @ own.seen_log(pairs[known], counts[at[known]]) if known.any() else 0.0
-                rows = 1 + (~known).sum() + len(rare)
-                # The first row of a text tells what needs no table; its key only spreads such rows.
-                first = np.zeros((4, rows))
-                first[:, 0] = len(words), len(frequent), value, np.log10((own.counts[frequent - 2] + 0.5) / unit).sum()
-                kind = np.concatenate(([WHOLE], np.full((~known).sum(), PAIR), np.full(len(rare), WORD)))
-                key = np.concatenate(([i], pairs[~known], rare.view(np.int64)))
-                found.append((np.full(rows, i), kind, key, np.concatenate(([0], times[~known], rare_times)), *first))
-                size += rows
+                base = np.log10((own.counts[frequent - 2] + 0.5) / unit).sum()
+                # What needs no table comes in rows of its own kinds; their key only spreads them.
+                kind = np.concatenate((range(4), np.full((~known).sum(), PAIR), np.full(len(rare), WORD)))
+                key = np.concatenate((np.full(4, i), pairs[~known], rare.view(np.int64)))
+                found.append((np.full(len(key), i), key, kind, np.concatenate(((len(words), len(frequent), base, value), times[~known], rare_times))))
+                size += len(key)
                 if size >= ROWS_AT_ONCE:
                     yield _looked_for(ids, found)
                     found, size = [], 0
@@ -209,19 +208,21 @@ def score(docs: DataFrame, model: Katz, id_column: str = "doc_id", text_column:
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    asked = rows.mapInArrow(read, f"id {kind}, kind long, key long, n long, n_tokens double, n_known double, value double, base double")
+    asked = rows.mapInArrow(read, f"id {kind}, key long, kind long, n double")
     tables = model.bigrams.select(F.lit(PAIR).cast("long").alias("kind"), "key", F.col("n").alias("c"))
     tables = tables.union(model.unigrams.select(F.lit(WORD).cast("long"), "key", "n"))
-    answered = asked.join(tables, ["kind", "key"], "left").select("id", "kind", "key", "n", F.coalesce("c", F.lit(0)).alias("c"), "n_tokens", "n_known", "value", "base")
+    # The key comes first, so that sorting tells most rows apart by one number.
+    answered = asked.join(tables, ["key", "kind"], "left").select("id", "key", "kind", "n", F.coalesce("c", F.lit(0)).alias("c"))
 
     def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            of, key, n, c, tokens, seen, value, base = (batch.column(i).to_numpy() for i in range(1, 9))
+            key, of, n, c = (batch.column(i).to_numpy() for i in range(1, 5))
             pair, word = of == PAIR, of == WORD
-            value = value.copy()
-            value[pair] = shared.value.seen_log(key[pair], c[pair]) * n[pair]
-            value[word] = n[word] * np.log10((c[word] + 0.5) / rare_unit)
-            columns = [tokens, seen + np.where(word & (c > 0), n, 0), base + np.where(word, n * np.log10((c + 0.5) / unit), 0), value]
+            columns = [np.where(of == i, n, 0) for i in range(4)]
+            columns[1][word & (c > 0)] = n[word & (c > 0)]
+            columns[2][word] = n[word] * np.log10((c[word] + 0.5) / unit)
+            columns[3][word] = n[word] * np.log10((c[word] + 0.5) / rare_unit)
+            columns[3][pair] = shared.value.seen_log(key[pair], c[pair]) * n[pair]
             yield pa.record_batch([batch.column("id"), *map(pa.array, columns)], ["id", "n_tokens", "n_known", "base", "value"])
 
     summed = answered.mapInArrow(looked_up, f"id {kind}, n_tokens double, n_known double, base double, value double")
@@ -232,4 +233,4 @@ def score(docs: DataFrame, model: Katz, id_column: str = "doc_id", text_column:
 
 def _looked_for(ids: pa.Array, found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     row, *columns = (np.concatenate(x) for x in zip(*found))
-    return pa.record_batch([ids.take(pa.array(row)), *map(pa.array, columns)], ["id", "kind", "key", "n", "n_tokens", "n_known", "value", "base"])
+    return pa.record_batch([ids.take(pa.array(row)), *map(pa.array, columns)], ["id", "key", "kind", "n"])
