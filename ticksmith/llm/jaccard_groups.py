@@ -32,7 +32,7 @@ from ticksmith.llm.store import keep
 from ticksmith.llm.words import blocks, mixed, shingle_sets
 
 #: Members of a group of the matrix; larger groups are dealt into several.
-GROUP_ROWS = 64
+GROUP_ROWS = 256
 GROUP_BYTES = 1 << 20
 #: Distinct sets that a task remembers so as not to send their keys again.
 REMEMBERED = 200_000
@@ -344,7 +344,9 @@ def similar_groups(
     one = together.groupBy("mark_1", "mark_2", "groups", "main").agg(F.min("key").alias("key")).select("key")
     held = keep(held.join(one, "key"), "apart")
     rest = held.where("NOT linked <=> main OR linked IS NULL").select("key", "group", "linked")
-    asked = rest.join(held.select("key", F.col("group").alias("other"), F.col("linked").alias("theirs")), "key").where("linked IS NULL OR NOT linked <=> theirs")
+    others = held.select("key", F.col("group").alias("other"), F.col("linked").alias("theirs"), "main")
+    # Two groups of the rest meet once, not from both sides.
+    asked = rest.join(others, "key").where("(group <= other OR theirs <=> main AND theirs IS NOT NULL) AND (linked IS NULL OR NOT linked <=> theirs)")
     asked = asked.select(F.least("group", "other").alias("group"), F.greatest("group", "other").alias("other")).distinct()
     matrix = grouped.join(nodes.select("node", "n", "bits"), "node").groupBy("group").agg(F.collect_list(F.struct("root", "n", "bits")).alias("x"))
     matrix = keep(matrix, "matrix")
