@@ -23,7 +23,7 @@ from ticksmith.operators import prep, streams
 from ticksmith.operators.sequence import materialize
 from ticksmith.plans import count, equity, index, mbm, nbbo, runner, trading, turning
 from ticksmith.session import checkpoint_dir
-from ticksmith.sources import feed, requests, sinks, tables, whitelist
+from ticksmith.sources import backfill, feed, loose, requests, sinks, tables, whitelist
 from ticksmith.streaming import count_stream, feed_stream
 
 
@@ -220,6 +220,11 @@ def option_chain_close(spark: SparkSession, folder: str) -> DataFrame:
     return trading.option_chain_close(_prepared(spark, folder))
 
 
+def implied_volatility(spark: SparkSession, folder: str) -> DataFrame:
+    """Implied volatility of each strike and expiry at the end of each day."""
+    return trading.implied_volatility(trading.option_chain_close(_prepared(spark, folder)))
+
+
 # Equity trade report -----------------------------------------------------------------
 
 def equity_scope(spark: SparkSession, folder: str) -> DataFrame:
@@ -350,6 +355,40 @@ def feed_stream_ingest(spark: SparkSession, folder: str) -> DataFrame:
     return feed_stream.read_ingested(spark, table)
 
 
+def live_feed_ingest(spark: SparkSession, feed_files: str, out: str, lists: DataFrame | None = None) -> DataFrame:
+    """The text files of a live feed that arrived so far, followed as a stream, and all records stored until now.
+
+    Each file holds lines of the day that its name or folder gives. Run it
+    again (or after a stop) with the same ``out`` to go on where it was.
+    ``lists`` (date, symbol) keeps the contracts listed for their day.
+    """
+    names = ("ticks", "quarantine", "checkpoint")
+    feed_stream.ingest_feed_stream(spark, feed_files, *(os.path.join(out, name) for name in names), text=True, lists=lists)
+    return feed_stream.read_ingested(spark, os.path.join(out, "ticks"))
+
+
+def symbol_ingest(spark: SparkSession, feed_files: str, out: str, symbol: str, date_range: str, list_template: str | None = None) -> DataFrame:
+    """The records of one underlying on the trading days of a range (``YYYYMMDD-YYYYMMDD``), from text files, stored as a table of their own.
+
+    ``list_template`` names CSV files of the contracts to keep, with ``{}`` for
+    the day. Fails before anything is written if symbol or range isn't valid.
+    A rerun takes the place of what ``out`` held.
+    """
+    request = requests.single_request(spark, symbol, date_range, list_template)
+    first, last = date_range.split("-")
+    # A condition on the files' names: other days' files aren't opened.
+    lines = feed.read_text_feed(spark, feed_files).where(F.col("date").between(first, last))
+    lists = whitelist.read_list_files(spark, list_template) if list_template else spark.createDataFrame([], "date string, symbol string")
+    sinks.replace_ticks(requests.fetch_request_ingest(request, lines, lists), out)
+    return sinks.read_ticks(spark, out)
+
+
+def tick_backfill(spark: SparkSession, ticks: str, lines: DataFrame) -> DataFrame:
+    """The stored tick table at ``ticks`` after the records that it lacked were added from a fresh copy of the feed."""
+    backfill.backfill(spark, ticks, lines)
+    return sinks.read_ticks(spark, ticks)
+
+
 def fetch_request_validation(spark: SparkSession, folder: str) -> DataFrame:
     """Each ingest request checked, with its range ends and count of trading days."""
     return requests.fetch_request_validation(tables.fetch_requests(spark, folder))
@@ -420,6 +459,19 @@ def requested_reports(spark: SparkSession, folder: str, kind: str = "mbm") -> Da
     return runner.run_apart(spark, materialize(records), os.path.join(out, "report"), kind, ["request_id"])
 
 
+def loose_file_best_prices(spark: SparkSession, files: str, out: str) -> DataFrame:
+    """Best prices over tick files from elsewhere, whose columns are told by position.
+
+    They are stored as Parquet by day below ``out``, the equity trade report of
+    the same ticks beside them; the stored best prices are returned.
+    """
+    prepared = materialize(prep.prepare(loose.read_loose_ticks(spark, files)))
+    best, trades = nbbo.nbbo(prepared), equity.equity_report(prepared)
+    sinks.write_table(best, os.path.join(out, "best-prices"), partitions=["date"])
+    sinks.write_table(trades, os.path.join(out, "equity-report"), partitions=["date"])
+    return sinks.read_table(spark, os.path.join(out, "best-prices"), best.schema, partitions=["date"])
+
+
 def archive_report(spark: SparkSession, archive: str, out: str, kind: str = "mbm") -> DataFrame:
     """A report on an archive of tick files by day, underlying and contract; equal contract names under two underlyings stay apart.
 

@@ -2,14 +2,16 @@
 
 Execution quality holds each trade against the best prices just before it,
 presence tells how long exchanges stand at them, minute bars sum up the trades
-of a contract, and the option chain lays out an underlying's closing quotes.
+of a contract, the option chain lays out an underlying's closing quotes, and
+implied volatilities are read from these.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ticksmith.functions import volatility
 from ticksmith.functions.scalars import at_time, day_of, minute_floor_us
 from ticksmith.operators.prep import PREPARED_CTE_SQL, QUOTE, STREAM, STREAM_ORDER, STREAM_ORDER_SQL, TRADE, trades
 from ticksmith.operators.sequence import as_of, materialize
@@ -104,6 +106,30 @@ def option_chain_close(prepared: DataFrame) -> DataFrame:
     return chain.select("date", "underlying", "expiry", "strike", *quote("call"), "call_volume", *quote("put"), "put_volume")
 
 
+def implied_volatility(chain: DataFrame) -> DataFrame:
+    """The implied volatility of each strike, from the closing quotes of an option chain (see :func:`option_chain_close`).
+
+    A quote counts if it has a bid and isn't crossed; its price is the middle.
+    An expiry's forward comes from the strike at which call and put prices are
+    closest (the lower one of two), and each strike is priced by the option
+    that is out of the money there. Expiries that have no such strike, or are
+    over on the day, are left out.
+    """
+    bid, ask = (lambda name: F.col(f"{name}_bid")), (lambda name: F.col(f"{name}_ask"))
+    middle = lambda name: F.when((bid(name) > 0) & (ask(name) >= bid(name)), (bid(name) + ask(name)) / 2)
+    days = F.date_diff("expiry", day_of("date"))
+    rows = chain.where(days > 0).select("date", "underlying", "expiry", "strike", middle("call").alias("call"), middle("put").alias("put"), (days / 365).alias("years"))
+    apart = F.col("call") - F.col("put")
+    # An expiry has as many rows as strikes, however many ticks these had.
+    expiry = Window.partitionBy("date", "underlying", "expiry")
+    nearest = F.when(apart.isNotNull(), F.struct(F.round(F.abs(apart), 6), "strike"))
+    rows = rows.withColumn("forward", F.min_by(F.round(F.col("strike") + apart, 6), nearest).over(expiry))
+    side = F.when(F.col("strike") < F.col("forward"), "P").otherwise("C")
+    priced = rows.where("forward IS NOT NULL").withColumn("side", side).withColumn("price", F.when(F.col("side") == "P", F.col("put")).otherwise(F.col("call")))
+    iv = volatility.implied_volatility("forward", "strike", F.col("side") == "C", "price", "years")
+    return priced.where("price IS NOT NULL").select("date", "underlying", "expiry", "strike", "forward", "side", "price", iv.alias("iv"))
+
+
 # Reference SQL (DuckDB) over ``option_ticks``.
 _NBBO_CTE = f"WITH best AS ({NBBO_SQL}), prepared AS ({PREPARED_CTE_SQL} SELECT * FROM prep)"
 EXECUTION_QUALITY_SQL = _NBBO_CTE + """,

@@ -22,11 +22,26 @@ MIN_FIELDS = 12
 MAX_FIELDS = 15
 
 
-def read_text_feed(spark: SparkSession, path: str) -> DataFrame:
-    """Feed lines (date, line) from text files; the day is the last run of eight digits in a file's path."""
-    lines = spark.read.option("lineSep", "\n").text(path)
-    day = F.regexp_extract(F.col("_metadata.file_path"), r"^.*(?<![0-9])([0-9]{8})(?![0-9])", 1)
-    return lines.select(day.alias("date"), F.col("value").alias("line"))
+#: The number that Spark gives each file it writes; its digits are no day.
+_FILE_NUMBER = "[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}"
+
+
+def file_day() -> Column:
+    """The day of the file a row comes from: the last run of eight digits in the file's name, or else in its folder's."""
+    name = F.regexp_replace(F.substring_index(F.col("_metadata.file_path"), "/", -2), _FILE_NUMBER, "")
+    return F.regexp_extract(name, r"^.*(?<![0-9])([0-9]{8})(?![0-9])", 1)
+
+
+def read_text_feed(spark: SparkSession, path: str, stream: bool = False, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Feed lines (date, line) from text files, each of one day (see :func:`file_day`); only a line feed ends a line.
+
+    ``path`` is a folder of files or a pattern; give the folders of days as a
+    pattern (``feed/*``). With ``stream`` the files are followed as they arrive.
+    """
+    reader = (spark.readStream if stream else spark.read).option("lineSep", "\n")
+    if stream and max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.text(path).select(file_day().alias("date"), F.col("value").alias("line"))
 
 
 def clean_text(line: Column) -> Column:

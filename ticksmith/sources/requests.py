@@ -9,7 +9,7 @@ where a whitelist is named, semi-join the cleaned list of that day.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ticksmith.functions.scalars import day_of, is_weekday
@@ -62,6 +62,15 @@ def require_valid(requests: DataFrame) -> None:
         raise InvalidRequests(f"requests that are not valid: {listing}{more}")
 
 
+def single_request(spark: SparkSession, underlying: str, date_range: str, list_template: str | None = None) -> DataFrame:
+    """A table of one request, which has to be valid."""
+    request = spark.createDataFrame(
+        [(1, underlying, date_range, list_template)], "request_id long, underlying string, date_range string, list_template string"
+    )
+    require_valid(request)
+    return request
+
+
 def trading_days(requests: DataFrame) -> DataFrame:
     """One row per valid request and Monday-to-Friday day of its inclusive range."""
     v = fetch_request_validation(requests).filter(F.col("ok"))

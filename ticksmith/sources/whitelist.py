@@ -20,9 +20,12 @@ def listed_product(symbol: F.Column) -> F.Column:
 
 
 def read_list_files(spark: SparkSession, template: str) -> DataFrame:
-    """Lists (date, symbol) from CSV files with a ``symbol`` column, named by ``template`` with the day in place of ``{}``."""
+    """Lists (date, symbol) from CSV files with a ``symbol`` column, named by ``template`` with the day in place of ``{}``.
+
+    The name may be that of a folder with the day's files.
+    """
     before, after = template.split("{}")
-    day = re.escape(before.rsplit("/", 1)[-1]) + "([0-9]{8})" + re.escape(after) + r"\z"
+    day = re.escape(before.rsplit("/", 1)[-1]) + "([0-9]{8})" + re.escape(after) + r"(?:/[^/]*)?\z"
     rows = spark.read.option("header", True).csv(f"{before}{'[0-9]' * 8}{after}")
     return rows.select(F.regexp_extract(F.col("_metadata.file_path"), day, 1).alias("date"), "symbol")
 

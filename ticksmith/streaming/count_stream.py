@@ -2,8 +2,8 @@
 
 Tick files are read as a stream, which only tells the contracts and days that
 new files touch. Each micro-batch counts these anew from the tick table
-itself, so repeated rows in later files count once and nothing has to be
-remembered between batches. The counts are upserted into a result table
+itself, reading only the touched days of it, so repeated rows in later files
+count once and nothing has to be remembered between batches. The counts are upserted into a result table
 partitioned by date, replacing only the dates they touch. The merged rows
 are checkpointed before they overwrite their partitions, so a batch that is
 replayed after a failure writes the same result again.
@@ -15,6 +15,7 @@ import os
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ticksmith.operators.prep import STREAM, prepare
@@ -39,7 +40,11 @@ def _upserter(source: str, path: str):
     def upsert(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         touched = batch.distinct().persist()
-        ticks = join_keys(spark.read.schema(RAW_SCHEMA).parquet(source), touched, STREAM, "left_semi", null_safe=True)
+        # The days are few. As constants they reach the scan, which skips other days' folders and row groups.
+        days = [row.date for row in touched.select("date").distinct().collect()]
+        named = [day for day in days if day is not None]
+        of_days = F.col("date").isin(named) if len(named) == len(days) else F.col("date").isin(named) | F.col("date").isNull()
+        ticks = join_keys(spark.read.schema(RAW_SCHEMA).parquet(source).where(of_days), touched, STREAM, "left_semi", null_safe=True)
         merged = count_cc(prepare(ticks))
         old = _read_result(spark, path)
         if old is not None:
