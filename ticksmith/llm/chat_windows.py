@@ -1,7 +1,9 @@
 """Conversations as marked-up training windows of bounded length.
 
 Turns are laid end to end by their estimated tokens, and prefix sums cut this
-line into windows that hold whole turns. The line starts anew after every 256
+line into windows that hold whole turns: those that begin in the same half
+budget share a window, but a turn longer than that has one of its own. So new
+turns never exceed the budget, unless a single one does. The line starts anew after every 256
 turn numbers, so no task has to see a very long conversation whole. Each window starts with the
 conversation's system turn and repeats a little of what came just before, so
 the model sees context; only the assistant turns that are new in a window are
@@ -60,18 +62,24 @@ def chat_windows(
 
     rows = rows.withColumn("tokens", F.ceil(F.length("text") / 4) + 4).withColumn("stretch", F.floor(F.col("turn") / STRETCH))
     until = Window.partitionBy("id", "stretch").orderBy("turn", "role", "text").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    rows = rows.withColumn("start", F.sum("tokens").over(until) - F.col("tokens")).withColumn("window", F.floor(F.col("start") / budget))
+    rows = rows.withColumn("start", F.sum("tokens").over(until) - F.col("tokens"))
+    # A turn longer than the half budget in which it begins is the last to begin there.
+    half = budget // 2
+    rows = rows.withColumn("window", 2 * F.floor(F.col("start") / half) + (F.col("tokens") > half).cast("long"))
+    later = Window.partitionBy("id", "stretch").orderBy(F.desc("window")).rangeBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumn("next", F.min(F.struct("window", "start")).over(later))
     mark = F.concat(F.lit(START), _role(F.col("role")), F.lit("\n"))
     turn = F.struct(
         "start", F.concat(mark, escaped(F.col("text")), F.lit(END + "\n")).alias("part"), F.length(mark).alias("head"),
         (F.col("role") == TARGET).alias("target"), F.when(F.col("role") == "system", F.col("turn")).alias("system"),
     )
-    again = (F.col("role") != "system") & ((F.col("window") + 1) * budget - F.col("start") <= history) & (F.col("tokens") <= history)
-    placed = rows.select("id", "stretch", "window", turn.alias("entry"), F.explode(F.when(again, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))).alias("later"))
-    listed = lambda later: F.array_sort(F.collect_list(F.when(F.col("later") == later, F.col("entry"))))
-    windows = placed.groupBy("id", "stretch", (F.col("window") + F.col("later")).alias("window")).agg(listed(1).alias("old"), listed(0).alias("fresh"))
+    again = F.coalesce((F.col("role") != "system") & (F.col("next.start") - F.col("start") <= history), F.lit(False))
+    here, repeated = F.struct("window", F.lit(False).alias("old")), F.struct(F.col("next.window").alias("window"), F.lit(True).alias("old"))
+    placed = rows.select("id", "stretch", turn.alias("entry"), F.explode(F.when(again, F.array(here, repeated)).otherwise(F.array(here))).alias("place"))
+    listed = lambda old: F.array_sort(F.collect_list(F.when(F.col("place.old") == old, F.col("entry"))))
+    windows = placed.groupBy("id", "stretch", F.col("place.window").alias("window")).agg(listed(True).alias("old"), listed(False).alias("fresh"))
 
-    windows = windows.where(F.size("fresh") > 0).join(system, "id", "left")
+    windows = windows.join(system, "id", "left")
     own = F.exists("fresh", lambda x: F.coalesce(x["system"] == F.col("system.turn"), F.lit(False)))
     opening = F.concat(F.lit(START + "system\n"), escaped(F.col("system.text")), F.lit(END + "\n"))
     prefix = F.concat(F.when(own | F.col("system").isNull(), F.lit("")).otherwise(opening), F.array_join("old.part", ""))
