@@ -1,4 +1,4 @@
-"""Quotes carried over chunk edges, and minute reports of streams that are cut or not."""
+"""Quotes are carried over chunk edges, and whole streams need no shuffle to be told apart from cut ones."""
 
 from __future__ import annotations
 
