@@ -63,6 +63,22 @@ def test_similar_texts_without_id_are_linked(spark):
     assert {r.doc_id: r.component_id for r in found} == {None: 7, 7: 7, 9: 7, 8: 8}
 
 
+def test_only_the_texts_of_chosen_ids_are_shuffled(spark):
+    rows = spark.createDataFrame([(i, f"text {i}") for i in range(2000)] + [(None, "unnamed")], "id long, text string")
+    ids = spark.createDataFrame([(3,), (3,), (None,), (1999,), (5000,)], "chosen long")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        found = jaccard_groups.texts_of(rows, ids)
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert sorted(r.text for r in found.collect()) == ["text 1999", "text 3", "unnamed"]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    # The plan is printed from its end to its start: texts are sorted out before they are dealt to the join by id.
+    assert plan.index("SortMergeJoin") < plan.index("Exchange hashpartitioning") < plan.index("BroadcastHashJoin")
+
+
+
 def test_tree_roots(spark):
     links = [(i, i - 1) for i in range(1, 20)] + [(30, 5), (41, 40)]
     found = components.tree_roots(spark.createDataFrame(links, "a long, b long"), "a", "b").collect()

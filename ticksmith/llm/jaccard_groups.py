@@ -36,6 +36,8 @@ GROUP_ROWS = 256
 GROUP_BYTES = 1 << 20
 #: Distinct sets that a task remembers so as not to send their keys again.
 REMEMBERED = 200_000
+#: Into how many buckets ids fall when texts are picked by id; this bounds what is sent to every task.
+ID_BUCKETS = 1 << 22
 
 
 def _signed(x: np.ndarray) -> np.ndarray:
@@ -163,6 +165,18 @@ def _keys(docs: DataFrame, words: int, percent: int) -> DataFrame:
     return docs.mapInArrow(keys, "key long, node long")
 
 
+def texts_of(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The (id, text) of ``rows`` whose id is in the column ``chosen`` of ``ids``.
+
+    Texts whose id falls into no bucket of a chosen one are left out where they
+    lie, so a few texts are shuffled to meet their ids and not all.
+    """
+    bucket = lambda c: F.pmod(F.xxhash64(c), F.lit(ID_BUCKETS))
+    buckets = ids.select(bucket("chosen").alias("bucket")).distinct()
+    near = rows.join(F.broadcast(buckets), bucket("id") == F.col("bucket"), "left_semi")
+    return near.join(ids.select("chosen").distinct(), F.col("id").eqNullSafe(F.col("chosen"))).select("id", "text")
+
+
 def _tokens(docs: DataFrame, words: int) -> DataFrame:
     """(node, tokens) for each row of (id, text)."""
 
@@ -303,9 +317,8 @@ def similar_groups(
 
     def tokens_for(some: DataFrame) -> DataFrame:
         """The tokens of these sets, from a text that has them."""
-        chosen = nodes.join(some.distinct(), "node").select("node", F.col("id").alias("chosen"))
-        texts = rows.join(chosen.select("chosen").distinct(), F.col("id").eqNullSafe(F.col("chosen")))
-        found = _tokens(texts.select("id", "text"), words).join(chosen.select("node"), "node")
+        chosen = keep(nodes.join(some.distinct(), "node").select("node", F.col("id").alias("chosen")), "chosen")
+        found = _tokens(texts_of(rows, chosen), words).join(chosen.select("node"), "node")
         return keep(found.groupBy("node").agg(F.first("tokens").alias("tokens")), "tokens")
 
     nearest = keep(
