@@ -132,3 +132,22 @@ def test_streams_split_into_many_chunks(spark, data_root, name):
     finally:
         for key in few:
             spark.conf.unset(key)
+
+
+@pytest.mark.parametrize("name", ["index_trade_summary"])
+def test_long_and_ordinary_streams_together(spark, data_root, name):
+    """A table where some streams are cut and others are read whole."""
+    folder = os.path.join(data_root, "sf0.001")
+    rows = sorted(r["count"] for r in jobs.tables.option_ticks(spark, folder).groupBy("date", "product").count().collect())
+    assert rows[0] < rows[-1]
+    spark.conf.set("spark.ticksmith.rowsPerChunk", str((rows[0] + rows[-1]) // 2))
+    try:
+        assert compare(spark, folder, name)
+    finally:
+        spark.conf.unset("spark.ticksmith.rowsPerChunk")
+
+
+@pytest.mark.parametrize("job", [jobs.index_trade_summary])
+def test_index_jobs_shuffle_ordinary_streams_once(spark, data_root, job):
+    plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange") == 1
