@@ -134,7 +134,7 @@ def test_streams_split_into_many_chunks(spark, data_root, name):
             spark.conf.unset(key)
 
 
-@pytest.mark.parametrize("name", ["fill_check", "index_match", "index_q2_q4_q5", "index_trade_summary"])
+@pytest.mark.parametrize("name", ["fill_check", "index_match", "index_context", "index_q2_q4_q5", "index_trade_summary"])
 def test_long_and_ordinary_streams_together(spark, data_root, name):
     """A table where some streams are cut and others are read whole."""
     folder = os.path.join(data_root, "sf0.001")
@@ -147,7 +147,7 @@ def test_long_and_ordinary_streams_together(spark, data_root, name):
         spark.conf.unset("spark.ticksmith.rowsPerChunk")
 
 
-@pytest.mark.parametrize("job", [jobs.index_trade_summary, jobs.index_q2_q4_q5, jobs.index_level_start, jobs.index_sweep, jobs.index_match_rate, jobs.index_match, jobs.fill_check])
+@pytest.mark.parametrize("job", [jobs.index_trade_summary, jobs.index_q2_q4_q5, jobs.index_level_start, jobs.index_sweep, jobs.index_match_rate, jobs.index_match, jobs.fill_check, jobs.index_context])
 def test_index_jobs_shuffle_ordinary_streams_once(spark, data_root, job):
     plan = job(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
