@@ -134,7 +134,7 @@ def test_streams_split_into_many_chunks(spark, data_root, name):
             spark.conf.unset(key)
 
 
-@pytest.mark.parametrize("name", ["equity_q5", "fill_check", "index_match", "index_context", "index_q2_q4_q5", "index_trade_summary"])
+@pytest.mark.parametrize("name", ["equity_context", "equity_q5", "fill_check", "index_match", "index_context", "index_q2_q4_q5", "index_trade_summary"])
 def test_long_and_ordinary_streams_together(spark, data_root, name):
     """A table where some streams are cut and others are read whole."""
     folder = os.path.join(data_root, "sf0.001")
