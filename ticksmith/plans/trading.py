@@ -15,7 +15,7 @@ from ticksmith.functions import volatility
 from ticksmith.functions.scalars import at_time, day_of, minute_floor_us
 from ticksmith.operators.prep import PREPARED_CTE_SQL, QUOTE, STREAM, STREAM_ORDER, STREAM_ORDER_SQL, TRADE, trades
 from ticksmith.operators.sequence import as_of, materialize
-from ticksmith.plans.nbbo import EXCHANGE_QUOTE_CARRY_SQL, INF, NBBO_SQL, exchange_quote_carry, nbbo, quote_pivot
+from ticksmith.plans.nbbo import EXCHANGE_QUOTE_CARRY_SQL, INF, NBBO_SQL, exchange_names, nbbo, timed_steps
 
 
 def _order() -> Column:
@@ -30,6 +30,7 @@ def execution_quality(prepared: DataFrame) -> DataFrame:
     them. ``effective_spread`` is twice the distance from the midpoint,
     weighted by size.
     """
+    prepared = materialize(prepared)
     t = trades(prepared).where("exchange IS NOT NULL").select(*STREAM, "seq", "underlying", "exchange", "bid_size", "bid_price")
     t = as_of(t, nbbo(prepared).select(*STREAM, "seq", "nbb", "nbo"), STREAM, "seq", ["nbb", "nbo"])
     priced = F.coalesce((F.col("nbb") > 0) & (F.col("nbo") < INF), F.lit(False))
@@ -51,18 +52,14 @@ def best_price_presence(ticks: DataFrame, prepared: DataFrame) -> DataFrame:
     A state lasts from its step's time, the latest of its quotes, to that of
     the next step; the last one of a day lasts no time. Steps that go back in
     time count as none. A contract with several underlyings on a day belongs
-    to the least.
+    to the least. Repeats needn't be taken out of ``prepared``.
     """
-    prepared = materialize(prepared)
-    timed = prepared.where((F.col("type") == QUOTE) & F.col("exchange").isNotNull()).groupBy(*STREAM, "seq").agg(F.max("time").alias("time"))
-    best = nbbo(prepared).select(*STREAM, "seq", "next_seq", "nbb", "nbo", "nbb_ex", "nbo_ex")
-    until = timed.select(*STREAM, F.col("seq").alias("next_seq"), F.col("time").alias("until"))
-    best = best.join(timed, [*STREAM, "seq"]).join(until, [*STREAM, "next_seq"], "left")
+    best = timed_steps(prepared)
     lasts = F.greatest(F.coalesce(F.col("until") - F.col("time"), F.lit(0)), F.lit(0))
     alone = lambda flags: F.length(F.replace(flags, F.lit("0"), F.lit(""))) == 1
     # The flags tell who stands at the best prices, so states sum up by their flags before any row is made for an exchange.
     states = best.groupBy(*STREAM, F.when(F.col("nbb") > 0, F.col("nbb_ex")).alias("bids"), F.when(F.col("nbo") < INF, F.col("nbo_ex")).alias("offers")).agg(F.sum(lasts).alias("us"))
-    exchanges = quote_pivot(prepared).groupBy(*STREAM).agg(F.array_sort(F.collect_set("exchange")).alias("names"))
+    exchanges = exchange_names(prepared)
     each = states.join(exchanges, STREAM).select(*STREAM, "bids", "offers", "us", F.posexplode("names").alias("place", "exchange"))
     at = lambda flags: F.coalesce(F.substr(flags, F.col("place") + 1, F.lit(1)) == "1", F.lit(False))
     total = lambda found: F.sum(F.when(found, F.col("us")).otherwise(0))
