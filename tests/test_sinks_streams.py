@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from fixture_ticks import ticks
+from ticksmith import jobs
 from ticksmith.operators import prep
 from ticksmith.plans import count, runner
 from ticksmith.sources import feed, requests, sinks
@@ -268,3 +269,11 @@ def test_quotes_are_counted_under_their_own_underlying(spark):
     other = one.withColumn("underlying", F.concat("underlying", F.lit("Z")))
     twice = count.underlying_condition_counts(one.unionByName(other)).collect()
     assert [(r.contracts, r.quotes) for r in twice] == [(1, quotes)]
+
+
+def test_typed_table_is_stored_without_a_copy_of_the_ticks_in_memory(spark, sf001, monkeypatch):
+    def persist(self, *level):
+        raise AssertionError("ticks kept in memory")
+
+    monkeypatch.setattr(type(spark.range(1)), "persist", persist)
+    assert jobs.prep_quotes(spark, sf001).count()
