@@ -135,7 +135,7 @@ def test_streams_split_into_many_chunks(spark, data_root, name):
             spark.conf.unset(key)
 
 
-@pytest.mark.parametrize("name", ["best_price_presence", "equity_q5_nbbo", "equity_report", "equity_context", "equity_q5", "fill_check", "index_match", "index_context", "index_q2_q4_q5", "index_trade_summary"])
+@pytest.mark.parametrize("name", ["best_price_presence", "equity_q5_nbbo", "equity_report", "index_report", "equity_context", "equity_q5", "fill_check", "index_match", "index_context", "index_q2_q4_q5", "index_trade_summary"])
 def test_long_and_ordinary_streams_together(spark, data_root, name):
     """A table where some streams are cut and others are read whole."""
     folder = os.path.join(data_root, "sf0.001")
@@ -159,3 +159,8 @@ def test_best_prices_shuffle_ordinary_streams_once(spark, data_root, report):
     typed = materialize(prep.prepare(jobs.tables.option_ticks(spark, os.path.join(data_root, "sf0.001"))))
     plan = report(typed)._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange") == 1
+
+
+def test_index_report_stores_no_steps_for_ordinary_streams(spark, data_root):
+    plan = jobs.index_report(spark, os.path.join(data_root, "sf0.001"))._jdf.queryExecution().executedPlan().toString()
+    assert "ticksmith/steps" not in plan and "Join" not in plan
