@@ -100,3 +100,13 @@ def test_files_with_other_names_are_read_by_position(spark, scratch_dir):
     one.select(RAW_FIELDS[:14]).write.parquet(os.path.join(files, "20240111"))
     with pytest.raises(ValueError, match="14 columns"):
         loose.read_loose_ticks(spark, files)
+
+
+def test_ticks_of_other_files_are_stored_once_for_both_outputs(spark, scratch_dir):
+    one, files = ticks(spark), os.path.join(scratch_dir, "files")
+    one.select(RAW_FIELDS).write.parquet(os.path.join(files, one.first().date))
+    steps = os.path.join(spark.conf.get("spark.checkpoint.dir"), "ticksmith", "steps")
+    before = set(os.listdir(steps)) if os.path.isdir(steps) else set()
+    jobs.loose_file_best_prices(spark, files, os.path.join(scratch_dir, "out"))
+    new = set(os.listdir(steps)) - before
+    assert sum(not spark.read.parquet(os.path.join(steps, name)).isEmpty() for name in new) == 1
