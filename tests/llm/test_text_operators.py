@@ -7,6 +7,7 @@ import math
 import os
 import random
 import re
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -136,18 +137,63 @@ def test_benchmark_hits(spark, docs):
         assert (found[i].n_words, found[i].n_hit, found[i]["items"]) == (len(words), len(hit), sorted(named))
 
 
-def test_language_model_is_normalised(spark, docs):
-    model = katz.train(docs, share=0.01)
+class PlainKatz:
+    """The same model by its definition, with dictionaries; None ends a text and "" starts it."""
+
+    def __init__(self, texts: list[list[str | None]]) -> None:
+        self.words = Counter(w for text in texts for w in text)
+        self.pairs = Counter(p for text in texts for p in zip(["", *text], text))
+        self.unit = self.words.total() + 0.5 * (len(self.words) + 1)
+        discounts = katz.good_turing(Counter(self.pairs.values()))
+        self.kept = {p: n * (discounts[n] if n <= katz.TRUSTED else 1) for p, n in self.pairs.items()}
+        self.after: dict[str, list[str | None]] = {}
+        for a, b in self.pairs:
+            self.after.setdefault(a, []).append(b)
+
+    def below(self, b: str | None) -> float:
+        return (self.words[b] + 0.5) / self.unit
+
+    def chance(self, a: str, b: str | None) -> float:
+        if a not in self.after:
+            return self.below(b)
+        n, kept = (sum(of[a, x] for x in self.after[a]) for of in (self.pairs, self.kept))
+        total = n + 1 if kept > n - 1e-6 else n
+        if (a, b) in self.pairs:
+            return self.kept[a, b] / total
+        return (1 - kept / total) * self.below(b) / (1 - sum(map(self.below, self.after[a])))
+
+
+@pytest.mark.parametrize("share", [0.01, 0.2, 1e-9])
+def test_language_model_is_normalised(spark, docs, share):
+    model = katz.train(docs, share=share)
     texts = texts_of(docs)
-    tokens = [w for t in texts.values() for w in [*lowered(t).split(), None]]
-    assert model.tokens == len(tokens)
-    seen = {r.key: r.n for r in model.bigrams.collect()}
-    for context in {k >> 32 for k in seen}:
-        # Every class but the start of a text can follow.
-        keys = np.array([context << 32 | c for c in range(len(model.below)) if c != katz.START])
-        assert math.isclose((10 ** model.seen_log(keys, np.array([seen.get(k, 0) for k in keys]))).sum(), 1, abs_tol=1e-6)
+    split = {i: [*lowered(t).split(), None] for i, t in texts.items()}
+    plain = PlainKatz(list(split.values()))
+    assert model.tokens == plain.words.total()
+    for context in plain.after:
+        # Every known word, the end, and one unknown word can follow.
+        assert math.isclose(sum(plain.chance(context, b) for b in [*plain.words, "unknown"]), 1, abs_tol=1e-6)
     rows = katz.score(docs, model).collect()
     assert {r.doc_id for r in rows} == set(texts) and all(r.score < 0 and r.n_known == r.n_tokens for r in rows)
+    for r in rows:
+        words = split[r.doc_id]
+        assert math.isclose(r.score, sum(math.log10(plain.chance(*p)) for p in zip(["", *words], words)), rel_tol=1e-9)
+
+
+def test_rare_words_have_bigrams_of_their_own(spark):
+    pick = random.Random(5)
+    vocabulary = [f"w{int(pick.paretovariate(0.7))}" for _ in range(3000)]
+    texts = [" ".join(vocabulary[k : k + 30]) for k in range(0, 3000, 30)] + ["north pole", "south sea"] * 3
+    model = katz.train(spark.createDataFrame([(t,) for t in texts], "text string"), share=0.01)
+    plain = PlainKatz([[*t.split(), None] for t in texts])
+    asked = ["north pole", "north sea", "south sea", "never met north never", *texts[:5], ""]
+    found = {r.doc_id: r for r in katz.score(spark.createDataFrame(list(enumerate(asked)), "doc_id long, text string"), model).collect()}
+    for i, text in enumerate(asked):
+        words = [*text.split(), None]
+        assert math.isclose(found[i].score, sum(math.log10(plain.chance(*p)) for p in zip(["", *words], words)), rel_tol=1e-9)
+        assert math.isclose(found[i].base_score, sum(math.log10(plain.below(w)) for w in words), rel_tol=1e-9)
+        assert found[i].n_known == sum(w in plain.words for w in words)
+    assert found[0].score > found[1].score + 1
 
 
 def test_encoding_is_that_of_the_library(docs):

@@ -2,159 +2,182 @@
 
 Bigram counts are discounted by Good-Turing, and what this frees in a context
 goes to the words not seen after it, in proportion to their unigram chance, by
-a weight that makes all chances of the context sum to one. Words too rare to be
-a context of their own form a class; inside it a word's chance follows its
-count, so the model stays exactly normalised over all words.
-
-Counts live in tables. Only words and bigrams that make up at least a given
-share of all tokens are sent to every task, which bounds their number whatever
-the size of the corpus; all others are joined.
+a weight that makes all chances of the context sum to one. Every word has its
+own bigrams, however rare it is; all words that training never saw count as one
+more word.
+
+A text's score is what it would be if none of its bigrams had been seen, plus a
+gain for each one that was. Both parts lie in one table by word and bigram.
+Those that make up at least a given share of all tokens are also sent to every
+task, which spares looking them up and changes no score.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ticksmith.llm.store import keep
-from ticksmith.llm.words import blocks, word_hashes
+from ticksmith.llm.words import blocks, mixed, word_hashes
 
-#: Words and bigrams of at least this share of all tokens are known to every task: at most a million of each.
-SHARE = 1e-6
+#: Words and bigrams of at least this share of all tokens are known to every task: at most five million of each.
+SHARE = 2e-7
 #: Counts above this aren't discounted.
 TRUSTED = 5
-#: The number of the end of a text among the word hashes.
-END = np.uint64(0x454E44)
-RARE, START = 0, 1
-#: Kinds of rows that a scored text gives: 0 to 3 for its tokens, known tokens, base score and score
-#: as far as they need no table, and one for each bigram and rare word to look up.
+#: Words are numbered from 1 if every task knows them; others have their hash with the highest bit set, so a negative number.
+HIGHEST = np.uint64(1 << 63)
+#: The end of a text among the word hashes, and the start of a text among the numbers.
+END, START = np.uint64(0x454E44) | HIGHEST, 0
+#: Kinds of rows that a scored text gives: 0 to 3 for its tokens, known tokens, base score and what the model adds to it
+#: as far as they need no table, and one for each bigram and word to look up.
 PAIR, WORD = 4, 5
 ROWS_AT_ONCE = 200_000
+#: Tokens whose bigrams are counted at once.
+TOKENS_AT_ONCE = 2 << 20
 
 
 @dataclass
-class Katz:
-    """A trained model; classes are 0 for rare words, 1 for a text's start, then the frequent words by hash."""
+class Known:
+    """What every task knows of a model: the frequent words by hash, and the gains of the frequent bigrams by key."""
 
-    unigrams: DataFrame
-    bigrams: DataFrame
-    tokens: int
-    types: int
     words: np.ndarray
-    counts: np.ndarray
-    rare_tokens: int = 0
-    rare_types: int = 0
-    discounts: np.ndarray = field(default_factory=lambda: np.ones(TRUSTED + 1))
-    below: np.ndarray | None = None
-    context_log: np.ndarray | None = None
+    chance_log: np.ndarray | None = None
     backoff_log: np.ndarray | None = None
-    frequent: tuple[np.ndarray, np.ndarray] | None = None
+    pairs: np.ndarray | None = None
+    gains: np.ndarray | None = None
 
-    def classes(self, words: np.ndarray) -> np.ndarray:
+    def numbers(self, words: np.ndarray) -> np.ndarray:
         if not len(self.words):
-            return np.full(len(words), RARE)
+            return words.view(np.int64)
         at = np.searchsorted(self.words, words)
         at[at == len(self.words)] = 0
-        return np.where(self.words[at] == words, at + 2, RARE)
+        return np.where(self.words[at] == words, at + 1, words.view(np.int64))
+
+
+@dataclass
+class Katz:
+    """A trained model over ``tokens`` tokens of ``types`` words.
+
+    ``table`` has (key, n, value): for a bigram its count and its gain, and for
+    a word that isn't in ``known`` its count and its backoff weight (log10).
+    """
+
+    table: DataFrame
+    known: Known
+    tokens: int
+    types: int
 
-    def seen_log(self, keys: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        """log10 chance of bigrams that occur ``counts`` times in training; 0 falls back to the unigram."""
-        first, second = keys >> 32, keys & 0xFFFFFFFF
-        seen = np.log10(np.maximum(counts, 1) * self.discounts[np.minimum(counts, TRUSTED + 1) % (TRUSTED + 1)]) - self.context_log[first]
-        return np.where(counts > 0, seen, self.backoff_log[first] + np.log10(self.below[second]))
+    @property
+    def unit(self) -> float:
+        """What a smoothed unigram count is divided by."""
+        return self.tokens + 0.5 * (self.types + 1)
 
 
 def _tokens(column: pa.Array) -> Iterator[tuple[int, np.ndarray]]:
     """(row, word hashes and one end) of each text."""
     for block in blocks(column):
         words, at = word_hashes(block)
+        words = words | HIGHEST
         for row, (a, b) in enumerate(zip(at[:-1], at[1:]), block.first):
             yield row, np.append(words[a:b], END)
 
 
-def _keys(classes: np.ndarray) -> np.ndarray:
-    """Each bigram of a text as one number, the first after the start of the text."""
-    return (np.concatenate(([START], classes[:-1])) << 32) | classes
+def pair_keys(first: np.ndarray, second: np.ndarray) -> np.ndarray:
+    """One number for each bigram of numbered words."""
+    hashed = mixed(first.view(np.uint64) + mixed(second.view(np.uint64))) | HIGHEST
+    return np.where((first >= 0) & (second >= 0), first << 32 | second, hashed.view(np.int64))
 
 
-def _summed(found: list[np.ndarray]) -> pa.RecordBatch:
-    key, n = np.unique(np.concatenate(found), return_counts=True)
-    return pa.record_batch([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
+def _counted_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for words in _held(batches):
+        key, n = np.unique(words, return_counts=True)
+        yield pa.record_batch([pa.array(key.view(np.int64)), pa.array(n)], ["key", "n"])
 
 
-def _counted(docs: DataFrame, of) -> DataFrame:
-    """(key, n): how often each number that ``of`` gives for a text's tokens occurs."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for batch in batches:
-            for _, words in _tokens(batch.column("text")):
-                held.append(of(words))
-                size += len(words)
-                if size >= 4 << 20:
-                    yield _summed(held)
-                    held, size = [], 0
-        if held:
-            yield _summed(held)
-
-    return docs.mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
+def _held(batches: Iterator[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """The tokens of whole texts, many at once."""
+    held, size = [], 0
+    for batch in batches:
+        for _, words in _tokens(batch.column("text")):
+            held.append(words)
+            size += len(words)
+            if size >= TOKENS_AT_ONCE:
+                yield np.concatenate(held)
+                held, size = [], 0
+    if held:
+        yield np.concatenate(held)
 
 
 def train(docs: DataFrame, text_column: str = "text", share: float = SHARE) -> Katz:
     """Count all texts of ``docs`` and fit the model. A null text is an empty one; it still has an end."""
     rows = docs.select(F.col(text_column).cast("string").alias("text"))
     spark = docs.sparkSession
-    unigrams = keep(_counted(rows, lambda words: words), "unigrams")
+    unigrams = keep(rows.mapInArrow(_counted_words, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")), "unigrams")
     tokens, types = unigrams.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count(F.lit(1))).first()
-    # At most 1 / share rows.
-    common = unigrams.where(F.col("n") >= max(2, share * tokens)).toArrow()
+    often = F.col("n") >= max(2, share * tokens)
+    # At most 1 / share rows, and the end of a text.
+    common = unigrams.where(often | (F.col("key") == int(END.view(np.int64)))).toArrow()
     words, counts = common.column("key").to_numpy().view(np.uint64), common.column("n").to_numpy()
     order = np.argsort(words)
-    model = Katz(unigrams, unigrams, tokens, types, words[order], counts[order])
-    model.rare_tokens, model.rare_types = int(tokens - counts.sum()), types - len(words)
-    every = np.concatenate(([model.rare_tokens + 0.5 * (model.rare_types + 1), 0], counts[order]))
-    model.below = np.maximum(every / every.sum(), 1e-300)
-
-    shared = spark.sparkContext.broadcast(model_parts(model))
-    model.bigrams = keep(_counted(rows, lambda words: _keys(shared.value.classes(words))), "bigrams")
-    of_count = {n: k for n, k in model.bigrams.where(F.col("n") <= TRUSTED + 1).groupBy("n").count().collect()}
-    model.discounts = good_turing(of_count)
-
-    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        below, discounts = shared.value.below, model_discounts
-        for batch in batches:
-            key, n = batch.column("key").to_numpy(), batch.column("n").to_numpy()
-            context, place = np.unique(key >> 32, return_inverse=True)
-            kept = n * discounts[np.minimum(n, TRUSTED + 1) % (TRUSTED + 1)]
-            of = lambda x: pa.array(np.bincount(place, weights=x, minlength=len(context)))
-            yield pa.record_batch([pa.array(context), of(n), of(kept), of(below[key & 0xFFFFFFFF])], ["context", "n", "kept", "below"])
-
-    model_discounts = model.discounts
-    # One row for each frequent word at most.
-    contexts = model.bigrams.mapInArrow(sums, "context long, n double, kept double, below double").groupBy("context").agg(
-        F.sum("n").alias("n"), F.sum("kept").alias("kept"), F.sum("below").alias("below")
-    ).toArrow()
-    at, n, kept, below = (contexts.column(c).to_numpy() for c in ("context", "n", "kept", "below"))
-    total = np.where(kept > n - 1e-6, n + 1, n)  # a context without discounts still leaves something for new words
-    total = np.where(1 - below < 1e-9, kept, total)  # every word was seen here: nothing is to be left over
-    free, left = np.maximum(1 - kept / total, 1e-300), np.maximum(1 - below, 1e-12)
-    model.context_log, model.backoff_log = np.zeros(len(words) + 2), np.zeros(len(words) + 2)
-    model.context_log[at], model.backoff_log[at] = np.log10(total), np.log10(free / left)
-    often = model.bigrams.where(F.col("n") >= max(2, share * tokens)).toArrow()
-    key, n = often.column("key").to_numpy(), often.column("n").to_numpy()
-    order = np.argsort(key)
-    model.frequent = key[order], n[order]
+    known = Known(words[order])
+    model = Katz(unigrams, known, tokens, types)
+    known.chance_log = np.log10((np.concatenate(([0], counts[order])) + 0.5) / model.unit)
+
+    shared = spark.sparkContext.broadcast(known)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for words in _held(batches):
+            second = shared.value.numbers(words)
+            first = np.concatenate(([START], np.where(words[:-1] == END, START, second[:-1])))
+            _, at, n = np.unique(pair_keys(first, second), return_index=True, return_counts=True)
+            yield pa.record_batch([pa.array(first[at]), pa.array(second[at]), pa.array(n)], ["a", "b", "n"])
+
+    pairs = keep(rows.mapInArrow(count, "a long, b long, n long").groupBy("a", "b").agg(F.sum("n").alias("n")), "bigrams")
+    of_count = {n: k for n, k in pairs.where(F.col("n") <= TRUSTED + 1).groupBy("n").count().collect()}
+    discounts = good_turing(of_count)
+
+    # Each token stands in one bigram as its second word, so these add up to the word's own count.
+    numbered = spark.createDataFrame(pa.table({"b": np.arange(1, len(words) + 1), "c": counts[order]}), "b long, c long")
+    followed = pairs.where("b >= 0").join(F.broadcast(numbered), "b").select("a", "b", "n", "c")
+    followed = followed.union(pairs.where("b < 0").select("a", "b", "n", F.sum("n").over(Window.partitionBy("b")).alias("c")))
+    kept = F.col("n") * F.element_at(F.array(*map(F.lit, [*discounts[1:].tolist(), 1.0])), F.least("n", F.lit(TRUSTED + 1)).cast("int"))
+    followed = followed.select("a", "b", "n", kept.alias("kept"), ((F.col("c") + 0.5) / model.unit).alias("chance"))
+    contexts = keep(_contexts(followed, 0.5 / model.unit), "contexts")
+
+    frequent = contexts.where("a >= 0")
+    of_frequent = frequent.toArrow()
+    known.backoff_log = np.zeros(len(words) + 1)
+    known.backoff_log[of_frequent.column("a").to_numpy()] = of_frequent.column("backoff").to_numpy()
+    gain = F.log10(F.col("kept") / F.col("total")) - F.col("backoff") - F.log10("chance")
+    seen = followed.where("a >= 0").join(F.broadcast(frequent.drop("n")), "a").select("a", "b", "n", gain.alias("value"))
+    seen = seen.union(followed.where("a < 0").join(contexts.where("a < 0").drop("n"), "a").select("a", "b", "n", gain))
+    model.table = keep(seen.mapInArrow(_keyed, "key long, n long, value double").union(contexts.where("a < 0").select("a", "n", "backoff")), "gains")
+    # Words in the table are rarer than that.
+    gains = model.table.where(often).toArrow()
+    order = np.argsort(gains.column("key").to_numpy())
+    known.pairs, known.gains = gains.column("key").to_numpy()[order], gains.column("value").to_numpy()[order]
     return model
 
 
-def model_parts(model: Katz) -> Katz:
-    """The model without its tables, to send to tasks."""
-    return Katz(None, None, **{k: v for k, v in vars(model).items() if k not in ("unigrams", "bigrams")})
+def _contexts(followed: DataFrame, unseen: float) -> DataFrame:
+    """(a, n, total, backoff): each word's count as a context, what its counts are divided by, and the log10 weight of words not seen after it."""
+    sums = followed.groupBy("a").agg(F.sum("n").alias("n"), F.sum("kept").alias("kept"), F.sum("chance").alias("chance"))
+    # A context without discounts still leaves something for new words.
+    total = F.when(F.col("kept") > F.col("n") - 1e-6, F.col("n") + 1).otherwise(F.col("n")).cast("double")
+    # Words unknown to the model are never seen, so their chance is always left.
+    left = F.greatest(1 - F.col("chance"), F.lit(unseen))
+    return sums.withColumn("total", total).select("a", "n", "total", F.log10((1 - F.col("kept") / F.col("total")) / left).alias("backoff"))
+
+
+def _keyed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        keys = pair_keys(batch.column("a").to_numpy(), batch.column("b").to_numpy())
+        yield pa.record_batch([pa.array(keys), batch.column("n"), batch.column("value")], ["key", "n", "value"])
 
 
 def good_turing(of_count: dict[int, int], trusted: int = TRUSTED) -> np.ndarray:
@@ -176,29 +199,28 @@ def score(docs: DataFrame, model: Katz, id_column: str = "doc_id", text_column:
     the whole text: base_score by smoothed unigrams, score by the model. Rows
     are told apart by id.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model_parts(model))
-    unit, rare_unit = model.tokens + 0.5 * (model.types + 1), model.rare_tokens + 0.5 * (model.rare_types + 1)
+    shared = docs.sparkSession.sparkContext.broadcast(model.known)
+    unseen = float(np.log10(0.5 / model.unit))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """What the frequent words and bigrams of a text give, and a row for each that must be looked up."""
         own = shared.value
-        keys, counts = own.frequent
         for batch in batches:
             ids, found, size = batch.column("id"), [], 0
             for i, words in _tokens(batch.column("text")):
-                classes = own.classes(words)
-                pairs, times = np.unique(_keys(classes), return_counts=True)
-                at = np.searchsorted(keys, pairs)
-                at[at == len(keys)] = 0
-                known = keys[at] == pairs if len(keys) else np.zeros(len(pairs), dtype=bool)
-                frequent = classes[classes >= 2]
-                rare, rare_times = np.unique(words[classes == RARE], return_counts=True)
-                value = times[known] @ own.seen_log(pairs[known], counts[at[known]]) if known.any() else 0.0
-                base = np.log10((own.counts[frequent - 2] + 0.5) / unit).sum()
+                numbers = own.numbers(words)
+                pairs, times = np.unique(pair_keys(np.concatenate(([START], numbers[:-1])), numbers), return_counts=True)
+                at = np.searchsorted(own.pairs, pairs)
+                at[at == len(own.pairs)] = 0
+                frequent = own.pairs[at] == pairs if len(own.pairs) else np.zeros(len(pairs), dtype=bool)
+                common = numbers[numbers >= 0]
+                rare, rare_times = np.unique(numbers[numbers < 0], return_counts=True)
+                base = own.chance_log[common].sum() + unseen * (len(words) - len(common))
+                value = own.backoff_log[START] + own.backoff_log[common].sum() + times[frequent] @ own.gains[at[frequent]]
                 # What needs no table comes in rows of its own kinds; their key only spreads them.
-                kind = np.concatenate((range(4), np.full((~known).sum(), PAIR), np.full(len(rare), WORD)))
-                key = np.concatenate((np.full(4, i), pairs[~known], rare.view(np.int64)))
-                found.append((np.full(len(key), i), key, kind, np.concatenate(((len(words), len(frequent), base, value), times[~known], rare_times))))
+                kind = np.concatenate((range(4), np.full((~frequent).sum(), PAIR), np.full(len(rare), WORD)))
+                key = np.concatenate((np.full(4, i), pairs[~frequent], rare))
+                found.append((np.full(len(key), i), key, kind, np.concatenate(((len(words), len(common), base, value), times[~frequent], rare_times))))
                 size += len(key)
                 if size >= ROWS_AT_ONCE:
                     yield _looked_for(ids, found)
@@ -208,29 +230,22 @@ def score(docs: DataFrame, model: Katz, id_column: str = "doc_id", text_column:
 
     rows = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
     kind = rows.schema["id"].dataType.simpleString()
-    asked = rows.mapInArrow(read, f"id {kind}, key long, kind long, n double")
-    tables = model.bigrams.select(F.lit(PAIR).cast("long").alias("kind"), "key", F.col("n").alias("c"))
-    tables = tables.union(model.unigrams.select(F.lit(WORD).cast("long"), "key", "n"))
-    # The key comes first, so that sorting tells most rows apart by one number.
-    answered = asked.join(tables, ["key", "kind"], "left").select("id", "key", "kind", "n", F.coalesce("c", F.lit(0)).alias("c"))
-
-    def looked_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            key, of, n, c = (batch.column(i).to_numpy() for i in range(1, 5))
-            pair, word = of == PAIR, of == WORD
-            columns = [np.where(of == i, n, 0) for i in range(4)]
-            columns[1][word & (c > 0)] = n[word & (c > 0)]
-            columns[2][word] = n[word] * np.log10((c[word] + 0.5) / unit)
-            columns[3][word] = n[word] * np.log10((c[word] + 0.5) / rare_unit)
-            columns[3][pair] = shared.value.seen_log(key[pair], c[pair]) * n[pair]
-            yield pa.record_batch([batch.column("id"), *map(pa.array, columns)], ["id", "n_tokens", "n_known", "base", "value"])
-
-    summed = answered.mapInArrow(looked_up, f"id {kind}, n_tokens double, n_known double, base double, value double")
-    return summed.groupBy(F.col("id").alias(id_column)).agg(
-        F.sum("n_tokens").cast("long").alias("n_tokens"), F.sum("n_known").cast("long").alias("n_known"), F.sum("base").alias("base_score"), F.sum("value").alias("score")
+    asked = rows.mapInArrow(read, f"id {kind}, key long, kind long, times double")
+    answered = asked.join(model.table, "key", "left")
+
+    def summed(of: int, looked_up: Column) -> Column:
+        return F.sum(F.when(F.col("kind") == of, F.col("times")).when(F.col("n").isNotNull(), looked_up).otherwise(0.0))
+
+    word = F.col("kind") == WORD
+    sums = answered.groupBy(F.col("id").alias(id_column)).agg(
+        summed(0, F.lit(0.0)).cast("long").alias("n_tokens"),
+        summed(1, F.when(word, F.col("times")).otherwise(0.0)).cast("long").alias("n_known"),
+        summed(2, F.when(word, F.col("times") * F.log10(2 * F.col("n") + 1)).otherwise(0.0)).alias("base_score"),
+        summed(3, F.when(F.col("kind") >= PAIR, F.col("times") * F.col("value")).otherwise(0.0)).alias("more"),
     )
+    return sums.select(id_column, "n_tokens", "n_known", "base_score", (F.col("base_score") + F.col("more")).alias("score"))
 
 
 def _looked_for(ids: pa.Array, found: list[tuple[np.ndarray, ...]]) -> pa.RecordBatch:
     row, *columns = (np.concatenate(x) for x in zip(*found))
-    return pa.record_batch([ids.take(pa.array(row)), *map(pa.array, columns)], ["id", "key", "kind", "n"])
+    return pa.record_batch([ids.take(pa.array(row)), *map(pa.array, columns)], ["id", "key", "kind", "times"])
