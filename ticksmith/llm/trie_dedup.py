@@ -87,12 +87,14 @@ class PatriciaTrie:
 
     def ends(self, start: tuple[bytes, Node] | None = None) -> Iterator[tuple[bytes, int | None, int]]:
         """(text, smallest id, count) of every text below ``start``."""
-        stack = [start or (b"", self.root)]
+        stack = [(b"", *(start or (b"", self.root)))]
         while stack:
-            text, node = stack.pop()
+            # Joined only now, so that waiting branches don't hold copies of their texts.
+            before, label, node = stack.pop()
+            text = before + label
             if node.count:
                 yield text, node.owner, node.count
-            stack.extend((text + label, below) for label, below in node.branches.values())
+            stack.extend((text, label, below) for label, below in node.branches.values())
 
     def spill(self) -> Iterator[tuple[bytes, int | None, int]]:
         """Give away the texts of the root's subtree that holds most bytes."""
