@@ -207,6 +207,8 @@ def test_encoding_is_that_of_the_library(docs):
     codec = piece_codec.PieceCodec(own.serialized_model_proto())
     odd = ["a\0b", " " * 40 + "x", "=" * 70, "😀 ▁ <s>", "\r\n\r\n"]
     assert [x.tolist() for x in codec.encode(odd)] == own.encode(odd)
+    # A letter is taken where no longer piece fits, without asking what may follow what.
+    assert codec.follows and all(codec.sizes[pair & 0xFFFFFFFF] > 1 for pair in codec.follows)
 
 
 def test_chat_windows_hold_each_turn_once(spark):

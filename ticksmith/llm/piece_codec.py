@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import os
 import re
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -56,6 +57,7 @@ class PieceCodec:
         # Pieces by id, and after them the letters that are no piece; 0, the unknown piece, stands for the start of a word.
         self.names, self.numbers = list(self.pieces), dict(self.ids)
         self.sizes = [len(x) for x in self.names]
+        self.lengths = np.array(self.sizes)
         self.splits: dict[str, tuple[str, str]] = {}
 
     def merged(self, text: str) -> list[str]:
@@ -137,43 +139,39 @@ class PieceCodec:
         """Encode new words together and remember them."""
         text = "\0".join(words)
         starts, pieces = self._edges(text)
-        cut = np.searchsorted(starts, np.cumsum([0] + [len(w) + 1 for w in words]))
-        starts, pieces, base = starts.tolist(), pieces.tolist(), 0
+        bases = np.cumsum([0] + [len(w) + 1 for w in words])
+        cut = np.searchsorted(starts, bases)
+        starts = starts - np.repeat(bases[:-1], np.diff(cut))
+        ends, starts, pieces, cut = (starts + self.lengths[pieces]).tolist(), starts.tolist(), pieces.tolist(), cut.tolist()
         if len(self.follows) >= 4 * REMEMBERED:
             self.follows.clear()
-        names, sizes, follows = self.names, self.sizes, self.follows
-        for word, a, b in zip(words, cut[:-1].tolist(), cut[1:].tolist()):
-            n = len(word)
-            last = [-1] * (n + 1)  # the piece that ends at each position
+        names, sizes, follows, numbers = self.names, self.sizes, self.follows, self.numbers
+        for word, a, b in zip(words, cut[:-1], cut[1:]):
+            # The piece that ends at each position. Where no longer one can, it is the letter before.
+            last = [-1] * (len(word) + 1)
             last[0] = 0
-            for i, letter in enumerate(word):
-                before = last[i]
-                edges = []
-                while a < b and starts[a] == base + i:
-                    edges.append(pieces[a])
-                    a += 1
-                edges.append(self.numbers.get(letter) or self._number(letter))
-                for piece in edges:
-                    end = i + sizes[piece]
-                    if last[end] < 0:
-                        pair = before << 32 | piece
-                        fits = follows.get(pair)
-                        if fits is None:
-                            fits = follows[pair] = self._can_follow(names[before] if i else "", names[piece])
-                        if fits:
-                            last[end] = piece
-            out, i = [], n
+            for i, end, piece in zip(starts[a:b], ends[a:b], pieces[a:b]):
+                if last[end] < 0:
+                    before = last[i]
+                    if before < 0:
+                        before = last[i] = numbers.get(word[i - 1]) or self._number(word[i - 1])
+                    pair = before << 32 | piece
+                    fits = follows.get(pair)
+                    if fits is None:
+                        fits = follows[pair] = self._can_follow(names[before] if i else "", names[piece])
+                    if fits:
+                        last[end] = piece
+            out, i = [], len(word)
             while i:
-                out.append(last[i])
-                i -= sizes[last[i]]
-            ids: list[int] = []
-            for piece in reversed(out):
-                if piece < len(self.pieces):
-                    ids.append(piece)
-                else:
-                    ids.extend(self.bytes[x] for x in names[piece].encode("utf-8", "replace"))
-            self.words[word] = np.array(ids, dtype=np.int32).tobytes()
-            base += n + 1
+                piece = last[i]
+                if piece < 0:
+                    piece = numbers.get(word[i - 1]) or self._number(word[i - 1])
+                out.append(piece)
+                i -= sizes[piece]
+            out.reverse()
+            if out and max(out) >= len(self.pieces):
+                out = [x for piece in out for x in ([piece] if piece < len(self.pieces) else map(self.bytes.__getitem__, names[piece].encode("utf-8", "replace")))]
+            self.words[word] = array("i", out).tobytes()
 
     def _number(self, letter: str) -> int:
         """A number for a letter that is no piece."""
