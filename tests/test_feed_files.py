@@ -14,7 +14,7 @@ from fixture_ticks import ticks
 from ticksmith import jobs
 from ticksmith.operators import prep
 from ticksmith.plans import nbbo
-from ticksmith.sources import backfill, loose, requests, sinks
+from ticksmith.sources import backfill, feed, loose, requests, sinks
 from ticksmith.sources.tables import RAW_FIELDS
 
 LINE = "F@ {t} {s} 0 0 {symbol} 3 1.05 0 0 4 1.10 0 Q A"
@@ -110,3 +110,9 @@ def test_ticks_of_other_files_are_stored_once_for_both_outputs(spark, scratch_di
     jobs.loose_file_best_prices(spark, files, os.path.join(scratch_dir, "out"))
     new = set(os.listdir(steps)) - before
     assert sum(not spark.read.parquet(os.path.join(steps, name)).isEmpty() for name in new) == 1
+
+
+def test_each_line_is_split_once(spark):
+    lines = spark.createDataFrame([("20310303", "F@ 1")], "date string, line string")
+    plan = feed.feed_records(lines)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("split(") == 1

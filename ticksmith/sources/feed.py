@@ -91,8 +91,10 @@ def _reason() -> Column:
 def judged_lines(lines: DataFrame) -> DataFrame:
     """Every feed line, parsed, with ``reason`` null for record lines."""
     text = clean_text(F.col("line"))
-    parts = lines.select("date", "line", text.alias("_text"))
-    parts = parts.withColumn("_f", F.when(F.col("_text") != "", F.split(F.col("_text"), " ", -1)))
+    split = F.when(text != "", F.split(text, " ", -1))
+    # Unpacked from an array, the day and the split line are made once. As plain columns they would be
+    # put into each condition of a filter on the reason, and made again for each.
+    parts = lines.select(F.inline(F.array(F.struct("date", "line", split.alias("_f")))))
     fields = [F.get(F.col("_f"), i).alias(name) for i, name in enumerate(RAW_FIELDS)]
     parsed = parts.select("date", "line", F.size("_f").alias("_n"), *fields)
     parsed = parsed.withColumn("n_fields", F.when(F.col("_n") >= 0, F.col("_n").cast("int"))).drop("_n")
